@@ -1,0 +1,106 @@
+"""The task of the settings search: boost on one shard of rows and predict its other fold.
+
+It follows MLlib's rule (a first tree at full weight, then shrunken trees on the residuals, with
+features drawn per split) but keeps no model. The module is sent to the workers by value, so they
+need nothing installed but NumPy.
+"""
+
+import math
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LEAST_GAIN = 1e-9
+
+
+def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values, thinned out to ranges of about equal size."""
+    distinct, repeats = np.unique(values, return_counts=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) <= bins:
+        return midpoints
+    places = np.searchsorted(np.cumsum(repeats), np.arange(1, bins) * len(values) / bins)
+    return np.unique(midpoints[np.minimum(places, len(midpoints) - 1)])
+
+
+class Trial:
+    """One setting on one fold. The bins of all features are numbered in a single sequence."""
+
+    def __init__(self, features: np.ndarray, is_training: np.ndarray, bins: int, seed: int):
+        self._training = np.flatnonzero(is_training)
+        self._random = np.random.default_rng(seed)
+        cuts = [_cut_points(column[self._training], bins) for column in features.T]
+        self._feature_of_bin = np.repeat(np.arange(len(cuts)), [len(cut) + 1 for cut in cuts])
+        first_bins = np.searchsorted(self._feature_of_bin, np.arange(len(cuts)))
+        self._binned = first_bins + np.column_stack(list(map(np.searchsorted, cuts, features.T)))
+
+    def boost(
+        self, labels: np.ndarray, trees: int, learning_rate: float, row_share: float, **shape
+    ) -> np.ndarray:
+        """Predictions for all rows. Only the labels of the training rows influence them."""
+        predictions = np.zeros(len(labels))
+        for tree in range(trees):
+            sample = self._training[self._random.random(len(self._training)) < row_share]
+            residuals = labels - predictions
+            leaf = self._grow(residuals, sample, **shape)
+            totals = np.bincount(leaf[sample], residuals[sample], leaf.max() + 1)
+            sizes = np.bincount(leaf[sample], minlength=len(totals))
+            predictions += (learning_rate if tree else 1.0) * (totals / sizes.clip(1))[leaf]
+        return predictions
+
+    def _grow(
+        self,
+        residuals: np.ndarray,
+        sample: np.ndarray,
+        max_depth: int,
+        feature_share: float,
+        min_leaf_rows: int,
+    ) -> np.ndarray:
+        """Grow a tree on the sample, level by level, and return the leaf of every row."""
+        rows, last_bin = np.arange(len(residuals)), len(self._feature_of_bin) - 1
+        node, growing = np.zeros(len(rows), dtype=int), np.zeros(1, dtype=int)
+        totals = self._totals_up_to_bin(residuals, sample, node, growing)
+        for level in range(max_depth):
+            gains = self._gains(totals, feature_share, min_leaf_rows)
+            splits = gains.max(axis=1) > _LEAST_GAIN
+            parents = growing[splits]
+            last_left_bin = np.full(2**level, last_bin)
+            last_left_bin[parents] = gains.argmax(axis=1)[splits]
+            limit = last_left_bin[node]
+            node = 2 * node + (self._binned[rows, self._feature_of_bin[limit]] > limit)
+            if level + 1 == max_depth or not len(parents):
+                break
+            # Only the smaller child is counted; its sibling is the rest of their parent.
+            sizes = np.bincount(node[sample], minlength=2 ** (level + 1))
+            smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
+            counted = self._totals_up_to_bin(residuals, sample, node, smaller)
+            totals = np.concatenate([counted, totals[:, splits] - counted], axis=1)
+            growing = np.concatenate([smaller, smaller ^ 1])
+        return node
+
+    def _totals_up_to_bin(
+        self, residuals: np.ndarray, sample: np.ndarray, node: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """Per wanted node and bin: the rows at or below that bin, and their residuals' sum."""
+        width, features = len(self._feature_of_bin), self._binned.shape[1]
+        slot_of_node = np.full(node.max() + 1, -1)
+        slot_of_node[wanted] = np.arange(len(wanted))
+        rows = sample[slot_of_node[node[sample]] >= 0]
+        cells = (self._binned[rows] + width * slot_of_node[node[rows], None]).ravel()
+        weights = (None, np.repeat(residuals[rows], features))
+        counted = np.array([np.bincount(cells, each, len(wanted) * width) for each in weights])
+        running = counted.reshape(2, len(wanted), width).cumsum(axis=2)
+        return running - self._feature_of_bin * (running[:, :, -1:] / features)
+
+    def _gains(self, totals: np.ndarray, feature_share: float, min_leaf_rows: int) -> np.ndarray:
+        """Per node and bin: how much a split after that bin lowers the squared error."""
+        (left, left_sum), features = totals, self._binned.shape[1]
+        size, total = left[:, -1:], left_sum[:, -1:]
+        right = size - left
+        shuffled = self._random.random((len(left), features)).argsort(axis=1)
+        is_drawn = (shuffled < math.ceil(feature_share * features))[:, self._feature_of_bin]
+        is_allowed = is_drawn & (np.minimum(left, right) >= min_leaf_rows)
+        return is_allowed * (left_sum * size - total * left) ** 2 / (left * right * size).clip(1)
