@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import month_of
 from blotter.operators import features
 from blotter.operators.panel import daily_rates, with_rates
 from blotter.schemas import AREA, COUNT
 from blotter.session import cached
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table
+from blotter.sources.table import Table, by_month
 
 
 def feature_table(lake: Lake) -> Table:
     """The lake's table of training rows."""
-    return lake.table("training_features", partition=month_of("date"))
+    return lake.table("training_features", partition=by_month("date"))
 
 
 def _new_days_with_context(counts: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from blotter.functions.dates import month_of
 from blotter.operators.cleaning import stored_columns
 from blotter.operators.revisions import winning_versions
 from blotter.schemas import BATCH, INCIDENTS
 from blotter.session import cached
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table
+from blotter.sources.table import Table, by_month
 
 # Both extra columns are null in the rows that the table started with.
 LATEST_INCIDENTS = (
@@ -20,7 +19,7 @@ LATEST_INCIDENTS = (
 
 def latest_incidents(lake: Lake) -> Table:
     """The table that holds each incident's most recently updated version."""
-    return lake.table("latest_incidents", schema=LATEST_INCIDENTS, partition=month_of("date"))
+    return lake.table("latest_incidents", schema=LATEST_INCIDENTS, partition=by_month("date"))
 
 
 def merge_versions(table: Table, silver: DataFrame) -> None:

@@ -37,7 +37,7 @@ def dashboard_refresh(
     """Replace the rows behind all of the dashboard's charts at once, so that they always agree."""
     counts, incidents = inputs.stored_tables(spark, data_dir)
     tiles = dashboard.dashboard_tiles(incidents, counts)
-    return Lake.at(spark, output_dir).publish("dashboard", tiles, partition=F.col("tile"))
+    return Lake.at(spark, output_dir).publish("dashboard", tiles, partition="tile")
 
 
 def incident_summary_cube(

@@ -101,6 +101,19 @@ FROM raw_crimes WHERE block IS NOT NULL
 WINDOW place AS (PARTITION BY community_area, block ORDER BY date)
 """
 
+# What the two estimating jobs approximate.
+EXACT_DISTINCT_COUNTS = """
+SELECT month, primary_type, count(*) AS incidents, count(DISTINCT case_number) AS cases,
+    count(DISTINCT (community_area, block)) FILTER (block IS NOT NULL) AS blocks
+FROM (SELECT *, date_trunc('month', date)::DATE AS month FROM raw_crimes)
+GROUP BY ROLLUP (month, primary_type)
+"""
+
+ALL_UPDATE_DELAYS = """
+SELECT primary_type, list(date_diff('microsecond', date, updated_on) / 1e6) AS delays
+FROM raw_crimes WHERE updated_on IS NOT NULL GROUP BY ROLLUP (primary_type)
+"""
+
 FREQUENT_PLACES = """
 SELECT community_area, block, count(*) AS incidents,
     (sum(count(*)) OVER ())::BIGINT AS total_incidents

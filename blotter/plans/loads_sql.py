@@ -27,12 +27,15 @@ def _day_before(as_of: str) -> str:
     return f"{as_time('date')} >= {as_of} - INTERVAL 24 HOURS AND {as_time('date')} < {as_of}"
 
 
+def _cleaned_run(window: str) -> str:
+    batch = f"(SELECT * REPLACE ({_AS_OF}::DATE AS run_date) FROM records WHERE {window})"
+    return f"{RECORDS}, silver AS ({cleaned(batch, 'page_id, record_index')})"
+
+
+BACKFILL_SILVER = _cleaned_run(_LAST_150_DAYS)
+
 BACKFILLED_COUNTS = f"""
-WITH {RECORDS},
-bronze AS (SELECT * FROM records WHERE {_LAST_150_DAYS}),
-silver AS (
-    {cleaned("(SELECT * REPLACE (0 AS run_date) FROM bronze)", "page_id, record_index")}
-), {INSERTED}, {_INSERTED_COUNTS},
+WITH {BACKFILL_SILVER}, {INSERTED}, {_INSERTED_COUNTS},
 totals AS (
     SELECT date::DATE AS date, community_area, count(*) AS incident_rows
     FROM (
@@ -46,11 +49,8 @@ LEFT JOIN totals USING (date, community_area)
 """
 
 DAILY_RUN_TOTALS = f"""
-WITH {RECORDS},
-bronze AS (SELECT * FROM records WHERE {_day_before(_AS_OF)}),
-silver AS (
-    {cleaned("(SELECT * REPLACE (0 AS run_date) FROM bronze)", "page_id, record_index")}
-), batch AS (
+WITH {_cleaned_run(_day_before(_AS_OF))},
+batch AS (
     SELECT date::DATE AS date, community_area, count(*) AS batch_rows,
         count(id) FILTER (id NOT IN (SELECT id FROM raw_crimes)) AS inserted_rows
     FROM silver GROUP BY 1, 2

@@ -42,7 +42,7 @@ def quarantine_rejected_rows(
 ) -> DataFrame:
     """Store the raw rows that never become incidents, batch by batch, and list their reasons."""
     bronze = inputs.BRONZE.read(spark, data_dir)
-    quarantine = Lake.at(spark, output_dir).table("quarantined_rows", partition=F.col(BATCH))
+    quarantine = Lake.at(spark, output_dir).table("quarantined_rows", partition=BATCH)
     quarantine.replace_partitions(cleaning.rejected_rows(bronze), quarantine.partitions_of(bronze))
     return quarantine.read().select("seq", BATCH, "id", "reason", "recoverable")
 

@@ -30,6 +30,11 @@ SELECT page_id,
 FROM arrays LEFT JOIN (SELECT page_id, count(*) AS size FROM records GROUP BY 1) USING (page_id)
 """
 
+BAD_PAGES = f"""
+SELECT feed_pages.*, verdict FROM feed_pages JOIN ({PAGE_VERDICTS}) USING (page_id)
+WHERE verdict NOT IN ('ok', 'empty')
+"""
+
 FIELD_TYPES = f"""
 WITH {RECORDS},
 fields AS (

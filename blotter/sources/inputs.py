@@ -1,4 +1,7 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+The root of a lake serves as well, for the tables that the loads maintain.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter import schemas
+from blotter.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table in that folder."""
+        if (stored := Table(spark, f"{data_dir}/{self.name}")).exists:
+            return stored.read()
         reader = spark.read.schema(self.schema) if self.schema else spark.read
         return reader.parquet(self.path(data_dir))
 

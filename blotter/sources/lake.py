@@ -3,16 +3,14 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter import schemas
-from blotter.functions.dates import month_of
 from blotter.schedule import Mode
 from blotter.session import scratch_folder
 from blotter.sources import inputs
-from blotter.sources.table import Snapshot, Table
+from blotter.sources.table import Snapshot, Table, by_month
 
 
 @dataclass(frozen=True)
@@ -32,12 +30,12 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(
-        self, name: str, *, schema: StructType | None = None, partition: Column | None = None
+        self, name: str, *, schema: StructType | None = None, partition: str | None = None
     ) -> Table:
         """Any table of the lake."""
         return Table(self.spark, self.path(name), schema=schema, partition=partition)
 
-    def publish(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace a derived table and return it as stored."""
         table = self.table(name, partition=partition)
         table.replace(rows)
@@ -76,7 +74,7 @@ class Lake:
 
     def _batches(self, layer: str, mode: Mode) -> Table:
         kind = Snapshot if mode is Mode.INITIAL else Table
-        return kind(self.spark, self.path(f"{layer}_{mode}"), partition=F.col(schemas.BATCH))
+        return kind(self.spark, self.path(f"{layer}_{mode}"), partition=schemas.BATCH)
 
     def _by_month(self, source: inputs.InputTable) -> Table:
-        return self.table(source.name, schema=source.schema, partition=month_of("date"))
+        return self.table(source.name, schema=source.schema, partition=by_month("date"))

@@ -31,6 +31,7 @@ class _Contents:
     """What one version consists of.
 
     Attributes:
+        partition: The SQL expression that the table is partitioned by, if any.
         schema: Every column written so far, in Spark's JSON form.
         base: Adopted Parquet data outside the table, which is only ever read.
         superseded: The partitions whose rows in ``base`` no longer count.
@@ -39,6 +40,7 @@ class _Contents:
         progress: How far writers have got in their sources.
     """
 
+    partition: str | None
     schema: dict | None = None
     base: str | None = None
     superseded: list[str] = field(default_factory=list)
@@ -47,6 +49,11 @@ class _Contents:
     progress: dict[str, str | int] = field(default_factory=dict)
 
 
+def by_month(column: str) -> str:
+    """The partitioning of a table by the month of a date or time column."""
+    return f"trunc(CAST(`{column}` AS DATE), 'month')"
+
+
 def _names(partitions: Iterable) -> list[str]:
     return sorted({str(partition) for partition in partitions})
 
@@ -59,7 +66,8 @@ class Table:
 
     Args:
         schema: Lets the table be read, as empty, before its first write.
-        partition: A never-null expression with few values, such as a day or a month.
+        partition: A never-null SQL expression with few values, such as a day or a month.
+            A table that exists keeps the one that it was created with.
     """
 
     def __init__(
@@ -68,18 +76,17 @@ class Table:
         path: str,
         *,
         schema: StructType | None = None,
-        partition: Column | None = None,
+        partition: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._is_partitioned = partition is not None
-        self._partition = partition if self._is_partitioned else F.lit(WHOLE_TABLE)
         self._versions = Versions(spark, path)
         self.version = self._versions.latest()
         if self.exists:
             self._contents = _Contents(**self._versions.read(self.version))
         else:
-            self._contents = _Contents(schema=schema.jsonValue() if schema else None)
+            self._contents = _Contents(partition, schema.jsonValue() if schema else None)
+        self._partition = F.expr(self._contents.partition or f"'{WHOLE_TABLE}'")
 
     @property
     def name(self) -> str:
@@ -142,7 +149,8 @@ class Table:
         if self.exists:
             return
         schema = self._contents.schema or self.spark.read.parquet(parquet_path).schema.jsonValue()
-        self._publish(_Contents(schema=schema, base=Location(self.spark, parquet_path).uri))
+        base = Location(self.spark, parquet_path).uri
+        self._publish(replace(self._contents, schema=schema, base=base))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
@@ -150,7 +158,7 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap all rows for these. ``table.replace(table.read())`` compacts small files."""
-        self._commit(_Contents(progress=self._contents.progress), rows, progress)
+        self._commit(_Contents(self._contents.partition, progress=self.progress), rows, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None
@@ -203,7 +211,7 @@ class Table:
         """Write to a new folder and tell where each partition went."""
         folder = uuid.uuid4().hex
         target = f"{self.path}/{folder}"
-        if not self._is_partitioned:
+        if self._contents.partition is None:
             rows.write.parquet(target)
             return {WHOLE_TABLE: folder}
         # Rebalancing splits a large partition over many tasks and merges small ones.
@@ -248,4 +256,5 @@ class Snapshot(Table):
         self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None
     ) -> None:
         """Swap the whole table for the named partitions."""
-        self._commit(_Contents(folders={name: [] for name in _names(partitions)}), rows, progress)
+        emptied = {name: [] for name in _names(partitions)}
+        self._commit(_Contents(self._contents.partition, folders=emptied), rows, progress)

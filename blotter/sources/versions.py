@@ -17,7 +17,7 @@ class Versions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self.path = path
         self._folder = Location(spark, f"{path}/_versions")
 
     def _is_free(self, version: int) -> bool:
@@ -37,4 +37,4 @@ class Versions:
     def publish(self, version: int, content: dict) -> None:
         """Add a marker, unless another writer has taken its number."""
         if not self._folder.publish_text(f"{version}.json", json.dumps(content)):
-            raise ConcurrentWriteError(f"Version {version} of {self._path} exists already")
+            raise ConcurrentWriteError(f"Version {version} of {self.path} exists already")

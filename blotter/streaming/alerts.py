@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from blotter.functions.dates import month_of
 from blotter.reports.run_health import bursts, failure_slots
 from blotter.schemas import STAGE_ATTEMPTS
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table
+from blotter.sources.table import Table, by_month
 from blotter.streaming.arrivals import Arrivals, for_each_batch
 
 ALERTS = "failure_bursts"
@@ -21,7 +20,7 @@ def track_failure_bursts(lake: Lake, arrivals: Arrivals) -> DataFrame:
     updates = failure_slots(arrivals.read(lake.spark, STAGE_ATTEMPTS))
 
     def slots() -> Table:
-        partition = month_of("first_failed_at")
+        partition = by_month("first_failed_at")
         return lake.table("failure_slots", schema=updates.schema, partition=partition)
 
     def apply(changed: DataFrame) -> None:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.dates import day_of, month_of
+from blotter.functions.dates import day_of
 from blotter.operators import cleaning
 from blotter.operators.keys import last_per_key
 from blotter.operators.panel import RATES, flag_rates
 from blotter.schemas import AREA, BATCH, BRONZE_BATCHES, DAY_AND_AREA, INCIDENTS
 from blotter.session import cached
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table
+from blotter.sources.table import Table, by_month
 from blotter.streaming.arrivals import Arrivals, for_each_batch
 
 WINDOW_DAYS = 7
@@ -41,14 +41,14 @@ def track_trailing_weeks(lake: Lake, arrivals: Arrivals, days: int = WINDOW_DAYS
     )
 
     def table() -> Table:
-        return lake.table("trailing_weeks", schema=totals.schema, partition=month_of("window_end"))
+        return lake.table("trailing_weeks", schema=totals.schema, partition=by_month("window_end"))
 
     arrivals.run(lake, trailing_weeks=for_each_batch(totals, lambda rows: table().upsert(rows, key)))
     return table().read()
 
 
 def _monthly_table(lake: Lake, name: str, columns: str) -> Table:
-    return lake.table(name, schema=StructType.fromDDL(columns), partition=month_of("date"))
+    return lake.table(name, schema=StructType.fromDDL(columns), partition=by_month("date"))
 
 
 def _ledger_entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:

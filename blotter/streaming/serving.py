@@ -28,7 +28,7 @@ _FORECASTS = (
 
 
 def _area_table(lake: Lake, name: str, columns: str) -> Table:
-    bucket = F.pmod(F.xxhash64(AREA), F.lit(AREA_BUCKETS))
+    bucket = f"pmod(xxhash64({AREA}), {AREA_BUCKETS})"
     return lake.table(name, schema=StructType.fromDDL(columns), partition=bucket)
 
 
