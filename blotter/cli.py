@@ -34,6 +34,7 @@ logger = logging.getLogger(__name__)
 
 DATABASE_URL_VARIABLE = "BLOTTER_JDBC_URL"
 SCHEDULED_RETRY_DELAY_SEC = 300
+KEPT_VERSIONS = 10
 SHOWN_ROWS = 50
 
 
@@ -144,6 +145,12 @@ def _compact(lake: Lake, args: argparse.Namespace) -> None:
     table.replace(table.read())
 
 
+def _superseded(lake: Lake, args: argparse.Namespace) -> None:
+    """Print the folders of a table that none of its newest versions uses. Nothing is deleted."""
+    for folder in lake.table(args.table).superseded_folders(args.keep_versions):
+        print(folder)
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job and store its result as the table "results/<job>"."""
     job = ready_made_jobs()[args.job]
@@ -206,6 +213,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=jobs, metavar="job", help=", ".join(jobs))
     command.add_argument("--data", help="folder of input tables; by default, the lake")
 
+    command = add("superseded", _superseded)
+    command.add_argument("table")
+    command.add_argument("--keep-versions", type=int, default=KEPT_VERSIONS)
+
     add("export", _export)
     add("compact", _compact).add_argument("table")
     return parser

@@ -7,10 +7,9 @@ Each reader therefore checks the shape first and leaves only the range check to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.arithmetic import finite_or_null
-
 TIMESTAMP_SHAPE = r"(?!0000)\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?"
-DECIMAL_SHAPE = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+# More than 308 digits before the point could overflow a double.
+DECIMAL_SHAPE = r"[+-]?(?:\d{1,308}(?:\.\d*)?|\.\d+)"
 WHOLE_NUMBER_SHAPE = r"[+-]?(?:\d+(?:\.0*)?|\.0+)"
 
 
@@ -26,7 +25,7 @@ def parse_timestamp(value: Column) -> Column:
 
 def parse_decimal(value: Column) -> Column:
     """A finite number in plain decimal notation."""
-    return finite_or_null(_cast_if_shaped(value, DECIMAL_SHAPE, "double"))
+    return _cast_if_shaped(value, DECIMAL_SHAPE, "double")
 
 
 def parse_whole_number(value: Column) -> Column:

@@ -21,8 +21,8 @@ class Setting:
         feature_share: The share of the features that each split chooses between.
     """
 
-    trees: int = 20
-    learning_rate: float = 0.1
+    trees: int = 10
+    learning_rate: float = 0.3
     max_depth: int = 4
     row_share: float = 1.0
     feature_share: float = 1.0

@@ -10,7 +10,7 @@ from blotter.functions.parsing import parse_decimal, parse_timestamp, parse_whol
 from blotter.operators.keys import absent_from, first_per_key
 from blotter.operators.skew import join_lookup
 from blotter.operators.validation import ABSENT
-from blotter.schemas import AREA, BATCH, INCIDENTS
+from blotter.schemas import AREA, BATCH, FEED_RECORD, INCIDENTS
 
 _PARSER_OF_TYPE = {
     TimestampNTZType(): parse_timestamp,
@@ -36,6 +36,12 @@ def input_order(bronze: DataFrame) -> list[str]:
     return order
 
 
+def with_all_columns(bronze: DataFrame) -> DataFrame:
+    """Add, as nulls, the incident columns that a batch came without."""
+    absent = [name for name in INCIDENTS.names if name not in bronze.columns]
+    return bronze.withColumns({name: F.lit(None).cast(FEED_RECORD[name].dataType) for name in absent})
+
+
 def typed(bronze: DataFrame) -> DataFrame:
     """Parse whichever of the time, coordinate and code columns are present."""
     return bronze.withColumns(
@@ -52,7 +58,7 @@ def clean(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Args:
         keep: If given, the only columns to carry besides the batch, id and essential ones.
     """
-    order = input_order(bronze)
+    order, bronze = input_order(bronze), with_all_columns(bronze)
     if keep is not None:
         bronze = bronze.select(*order, *COPY_KEY, *ESSENTIAL_COLUMNS, *keep)
     first_copies = first_per_key(bronze.drop("location", ABSENT), COPY_KEY, order)

@@ -4,6 +4,9 @@ A page is usable if its status is 200 and its whole body is one valid JSON array
 the elements of that array that are objects. Other pages give nothing, and never fail a job.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from blotter.operators.ordering import newest_first
 from blotter.operators.skew import use_all_cores
 from blotter.operators.validation import ABSENT, absent_required
 from blotter.schedule import Mode
-from blotter.schemas import BATCH, FEED_PAGES, FEED_RECORD
+from blotter.schemas import BATCH, FEED_PAGES, FEED_RECORD, REQUIRED_COLUMNS
 
 HTTP_OK = 200
 BAD_VERDICTS = ("no_answer", "http_error", "malformed")
@@ -23,16 +26,18 @@ _END_MARK = "end-of-page-7f3c9a51"
 
 
 def _elements(body: Column) -> Column:
-    """The text of each element of a JSON array, then the end mark; null if it cannot be read.
+    """The text of each element, if the whole body is one JSON array; else null.
 
-    Spark stops at the bracket that closes the array and ignores the rest. The mark is put before
-    the body's last bracket, so it is read only if the array really ends there.
+    Spark stops at the bracket that closes a value and ignores the rest. The body is therefore read
+    as the first of a pair, whose second half is found only if nothing else comes in between.
     """
-    text = F.btrim(body, F.lit(" \t\r\n"))
-    marked = F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{_END_MARK}"]'))
-    return F.when(text.rlike(r"\A\[[ \t\r\n]*\]\z"), F.array(F.lit(_END_MARK))).when(
-        text.endswith("]"), F.from_json(marked, "array<string>", _STRICT_JSON)
-    )
+    wrapped = F.concat(F.lit("["), body, F.lit(f',["{_END_MARK}"]]'))
+
+    def first_half(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1) == F.lit([_END_MARK])), pair[0])
+
+    parsed_once = F.array(F.from_json(wrapped, "array<array<string>>", _STRICT_JSON))
+    return F.transform(parsed_once, first_half)[0]
 
 
 def _with_objects(pages: DataFrame) -> DataFrame:
@@ -43,18 +48,17 @@ def _with_objects(pages: DataFrame) -> DataFrame:
     body, elements = F.col("body"), F.col("_elements")
     # A string element loses its quotes, so one that starts with a brace would pass for an object.
     # The rare page that may hold one is read once more with those braces masked.
-    may_mislead = body.contains('"{') | body.contains('"\\u007')
+    may_mislead = body.contains('"{') | body.contains("\\u007")
     masked = _elements(F.regexp_replace(body, r'"(?:\{|\\u007[bB])', '"_'))
     objects = F.zip_with(
         elements,
         F.when(may_mislead, masked).otherwise(elements),
         lambda element, probe: F.when(probe.startswith("{"), element),
     )
-    is_whole = F.try_element_at(elements, F.lit(-1)) == _END_MARK
     return (
         use_all_cores(pages, "page_id")
         .withColumn("_elements", F.when(F.col("http_status") == HTTP_OK, _elements(body)))
-        .withColumn("objects", F.when(is_whole, F.slice(objects, 1, F.size(elements) - 1)))
+        .withColumn("objects", objects)
         .drop("_elements")
     )
 
@@ -111,12 +115,12 @@ def records(pages: DataFrame) -> DataFrame:
 
     Keys match case-sensitively. A number becomes text, and a flag that is no JSON boolean null.
     """
-    return record_texts(pages).select(
-        "page_id",
-        "record_index",
-        BATCH,
-        _unpacked(F.from_json("text", FEED_RECORD)),
-        absent_required(F.json_object_keys("text")).alias(ABSENT),
+    has_gap = reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS))
+    return (
+        record_texts(pages)
+        .select("*", _unpacked(F.from_json("text", FEED_RECORD)))
+        .withColumn(ABSENT, F.when(has_gap, absent_required(F.json_object_keys("text"))))
+        .drop("text")
     )
 
 

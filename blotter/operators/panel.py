@@ -9,6 +9,7 @@ from blotter.functions.dates import day_of
 from blotter.operators.keys import absent_from
 from blotter.schemas import AREA, BATCH, COUNT, DAY_AND_AREA
 
+FLAG_TOTALS = ["incidents", "arrests", "domestics"]
 RATES = ["arrest_rate", "domestic_rate"]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of, month_of, season
 from blotter.operators.ordering import with_rank
-from blotter.operators.panel import RATES, flag_rates, flag_totals
+from blotter.operators.panel import FLAG_TOTALS, RATES, flag_rates, flag_totals
 from blotter.operators.skew import join_lookup
 from blotter.schemas import AREA
 from blotter.session import materialize
@@ -20,14 +20,24 @@ def summary_cube(incidents: DataFrame) -> DataFrame:
 
     ``level`` has a bit per dimension that is left out: 4 for the month, 2 for the type and 1 for
     the kind of place. It tells a total from the group whose kind of place is null.
+
+    Nearly every case lies in one cell of the finest level, and such cases simply add up. Only the
+    others are repeated for the eight subsets to be counted distinctly.
     """
+    totals = [F.sum(name).alias(name) for name in FLAG_TOTALS]
+    case, is_spread = F.col("case_number"), F.col("cells") > 1
     return (
         incidents.withColumn("month", month_of("date"))
+        .groupBy(case, *CUBE_DIMENSIONS)
+        .agg(*flag_totals())
+        .withColumn("cells", F.count("*").over(Window.partitionBy(case)))
+        .groupBy(*CUBE_DIMENSIONS, F.when(is_spread, case).alias("spread_case"))
+        .agg(*totals, F.count(F.when(~is_spread, case)).alias("own_cases"))
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.count_distinct("case_number").alias("cases"),
-            *flag_totals(),
+            (F.sum("own_cases") + F.count_distinct("spread_case")).alias("cases"),
+            *totals,
         )
         .withColumns(flag_rates())
         .select("level", *CUBE_DIMENSIONS, "incidents", "cases", *RATES)

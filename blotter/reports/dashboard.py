@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import is_finite
 from blotter.functions.dates import day_of, month_of
-from blotter.operators.panel import flag_rates, flag_totals
+from blotter.operators.panel import FLAG_TOTALS, flag_rates, flag_totals
 from blotter.schemas import AREA, COUNT
 
 # What each chart is grouped by.
@@ -76,9 +76,9 @@ def dashboard_tiles(incidents: DataFrame, counts: DataFrame) -> DataFrame:
         from_incidents.unionByName(from_counts, allowMissingColumns=True)
         .groupBy("tile", *DIMENSIONS)
         .agg(
-            *(F.max(name).alias(name) for name in ("incidents", "arrests", "domestics")),
+            *(F.max(name).alias(name) for name in FLAG_TOTALS),
             *(F.max(name).alias(name) for name in ("counted_incidents", "latitude", "longitude")),
         )
         .withColumns(flag_rates())
-        .fillna(0, ["incidents", "arrests", "domestics"])
+        .fillna(0, FLAG_TOTALS)
     )

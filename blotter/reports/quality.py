@@ -66,23 +66,26 @@ def _json_type(value: Column) -> Column:
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per run, key and JSON type, how many records have that key with that type.
 
-    Each record also adds to a group without a key, so the runs' sizes need no second parse.
+    Records are first counted by their shape, and only one example of each is taken apart.
     """
-    fields = F.transform(
-        F.map_entries(F.from_json("text", "map<string, variant>")),
-        lambda entry: F.struct(entry.key.alias("field"), _json_type(entry.value).alias("json_type")),
-    )
-    entries = F.array_append(F.coalesce(F.array_distinct(fields), F.array()), F.lit(None))
-    tallies = materialize(
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("text")), "text")
+    shapes = materialize(
         feed.record_texts(pages)
-        .select(BATCH, F.inline(entries))
-        .groupBy(BATCH, "field", "json_type")
-        .agg(F.count("*").alias("records"))
+        .withColumn("shape", shape)
+        .groupBy(F.xxhash64("shape"), BATCH, "shape")
+        .agg(F.count("*").alias("records"), F.first("text").alias("example"))
+        .select(BATCH, "records", "example")
     )
-    is_size = F.col("field").isNull()
-    sizes = tallies.where(is_size).select(BATCH, F.col("records").alias("run_records"))
+
+    def describe(entry: Column) -> Column:
+        return F.struct(entry.key.alias("field"), _json_type(entry.value).alias("json_type"))
+
+    fields = F.transform(F.map_entries(F.from_json("example", "map<string, variant>")), describe)
+    sizes = shapes.groupBy(BATCH).agg(F.sum("records").alias("run_records"))
     return (
-        tallies.where(~is_size)
+        shapes.select(BATCH, "records", F.inline(F.array_distinct(fields)))
+        .groupBy(BATCH, "field", "json_type")
+        .agg(F.sum("records").alias("records"))
         .join(sizes, BATCH)
         .withColumn("is_stored", F.col("field").isin(INCIDENTS.names))
     )
@@ -115,7 +118,8 @@ def coercion_losses(bronze: DataFrame) -> DataFrame:
             readable.alias("readable"),
         )
 
-    tallies = bronze.groupBy(BATCH).agg(F.array(*map(tally, cleaning.PARSERS)).alias("tallies"))
+    batches = cleaning.with_all_columns(bronze).groupBy(BATCH)
+    tallies = batches.agg(F.array(*map(tally, cleaning.PARSERS)).alias("tallies"))
     return tallies.select(BATCH, F.inline("tallies"))
 
 

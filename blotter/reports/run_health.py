@@ -106,11 +106,12 @@ def failure_slots(attempts: DataFrame) -> DataFrame:
     """A stage's failures per slot of ten minutes. It works on a stream as well.
 
     The failures of one slot are close enough to be in the same burst, so the first, the last and
-    their number stand for all of them.
+    their number stand for all of them. Messages are hashed so that a stream's state stays small.
     """
     slot = floor_divide(epoch_micros(F.col("run_date")), BURST_GAP_MICROS)
     return (
         attempts.where(_failed())
+        .withColumn("error_message", F.sha2("error_message", 256))
         .dropDuplicates()
         .groupBy("process", slot.alias("slot"))
         .agg(

@@ -80,7 +80,9 @@ FEED_PAGES = _schema(
     body=StringType(),
 )
 
-BRONZE_BATCHES = StructType([*_schema(seq=LongType(), run_date=DateType()), *FEED_RECORD])
+_PLACE_IN_BATCH = _schema(seq=LongType(), run_date=DateType())
+BRONZE_BATCHES = StructType([*_PLACE_IN_BATCH, *FEED_RECORD])
+SILVER_BATCHES = StructType([*_PLACE_IN_BATCH, *INCIDENTS, FEED_RECORD["intake_channel"]])
 
 DAILY_COUNTS = _schema(date=DateType(), community_area=LongType(), crime_count=LongType())
 

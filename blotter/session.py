@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from blotter.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(name: str = "blotter") -> SparkSession:
@@ -21,6 +22,8 @@ def build_session(name: str = "blotter") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # The streams never expire their state, so it has to be able to outgrow the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .getOrCreate()
     )
 

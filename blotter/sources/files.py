@@ -1,6 +1,7 @@
 """Small-file access on any storage that Spark can reach. Nothing here deletes."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -34,18 +36,12 @@ class Location:
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
-        stream = self._storage.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._storage.open(self._child(name))) as stream:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole or not at all. False if the name is taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._storage.create(draft, False)
-        try:
+        with closing(self._storage.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         return not self.has(name) and self._storage.rename(draft, self._child(name))

@@ -47,7 +47,7 @@ class Lake:
 
     def silver(self, mode: Mode = Mode.INCREMENTAL) -> Table:
         """The cleaned counterpart of each bronze batch."""
-        return self._batches("silver", mode)
+        return self._batches("silver", mode, schemas.SILVER_BATCHES)
 
     def incidents(self) -> Table:
         """The stored incidents, one row per id."""
@@ -72,9 +72,10 @@ class Lake:
         self.bronze().adopt(inputs.BRONZE.path(data_dir))
         return self
 
-    def _batches(self, layer: str, mode: Mode) -> Table:
-        kind = Snapshot if mode is Mode.INITIAL else Table
-        return kind(self.spark, self.path(f"{layer}_{mode}"), partition=schemas.BATCH)
+    def _batches(self, layer: str, mode: Mode, schema: StructType | None = None) -> Table:
+        kind = Snapshot if mode == Mode.INITIAL else Table
+        path = self.path(f"{layer}_{mode}")
+        return kind(self.spark, path, schema=schema, partition=schemas.BATCH)
 
     def _by_month(self, source: inputs.InputTable) -> Table:
         return self.table(source.name, schema=source.schema, partition=by_month("date"))

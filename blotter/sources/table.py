@@ -82,10 +82,9 @@ class Table:
         self.path = path
         self._versions = Versions(spark, path)
         self.version = self._versions.latest()
-        if self.exists:
-            self._contents = _Contents(**self._versions.read(self.version))
-        else:
-            self._contents = _Contents(partition, schema.jsonValue() if schema else None)
+        blank = _Contents(partition, schema.jsonValue() if schema else None)
+        self._contents = self._contents_of(self.version) if self.exists else blank
+        self._blank = replace(blank, partition=self._contents.partition)
         self._partition = F.expr(self._contents.partition or f"'{WHOLE_TABLE}'")
 
     @property
@@ -124,8 +123,8 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that ``append`` has added after that version."""
-        later = map(self._versions.read, range(version + 1, self.version + 1))
-        return self._scan([folder for marker in later for folder in marker["appended"]])
+        later = map(self._contents_of, range(version + 1, self.version + 1))
+        return self._scan([folder for contents in later for folder in contents.appended])
 
     def partitions(self) -> list[str]:
         """The partitions that have rows or were explicitly written empty."""
@@ -141,6 +140,18 @@ class Table:
         """Text that changes whenever the partition's rows do."""
         return ",".join(self._contents.folders.get(str(partition), [self._contents.base or ""]))
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the newest so many use, for a retention job."""
+
+        def folders_of(versions: range) -> set[str]:
+            listed = (self._contents_of(version).folders.values() for version in versions)
+            return {folder for partitions in listed for folders in partitions for folder in folders}
+
+        versions = range(self.version, 0, -1)
+        keep = max(keep_versions, 1)
+        unused = folders_of(versions[keep:]) - folders_of(versions[:keep])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
     def adopt(self, parquet_path: str) -> None:
         """Start as a copy of Parquet data that is neither moved nor ever changed.
 
@@ -158,7 +169,7 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap all rows for these. ``table.replace(table.read())`` compacts small files."""
-        self._commit(_Contents(self._contents.partition, progress=self.progress), rows, progress)
+        self._commit(replace(self._blank, progress=self.progress), rows, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None
@@ -196,6 +207,9 @@ class Table:
                 merged = others.unionByName(merged, allowMissingColumns=True)
             self.replace_partitions(merged, touched, progress)
 
+    def _contents_of(self, version: int) -> _Contents:
+        return _Contents(**self._versions.read(version))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
@@ -257,4 +271,4 @@ class Snapshot(Table):
     ) -> None:
         """Swap the whole table for the named partitions."""
         emptied = {name: [] for name in _names(partitions)}
-        self._commit(_Contents(self._contents.partition, folders=emptied), rows, progress)
+        self._commit(replace(self._blank, folders=emptied), rows, progress)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from blotter.session import cached
 from blotter.sources.files import Location
 from blotter.sources.lake import Lake
 
@@ -75,9 +74,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> Dat
     """
 
     def handle(rows: DataFrame, _batch_id: int) -> None:
-        with cached(rows), _adaptive(rows.sparkSession):
-            # Counting consumes every partition, which commits the stream's state.
-            if rows.count():
-                apply(rows)
+        with _adaptive(rows.sparkSession):
+            apply(rows)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)

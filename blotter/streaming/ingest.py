@@ -1,11 +1,15 @@
 """Landing and loading by arrival, so that no incident is lost for being late."""
 
+from datetime import date
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.etl.loader import Loader
 from blotter.operators import feed
-from blotter.operators.validation import ABSENT, missing_from
+from blotter.operators.validation import missing_from
 from blotter.retries import Retries
 from blotter.schemas import BATCH, BRONZE_BATCHES, FEED_PAGES, REQUIRED_COLUMNS
 from blotter.sources.lake import Lake
@@ -23,18 +27,19 @@ def land_pages(lake: Lake, arrivals: Arrivals) -> DataFrame:
     pages = arrivals.read(lake.spark, FEED_PAGES)
     records = feed.records(pages)
     bad_pages = feed.bad_pages(feed.judge_pages(pages))
-    sinks = {
-        LANDED_RECORDS: records.writeStream.partitionBy(BATCH),
-        QUARANTINED_PAGES: bad_pages.writeStream,
-    }
+
+    def files(rows: DataFrame, name: str) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", lake.path(name))
+
     arrivals.run(
         lake,
-        **{name: sink.format("parquet").option("path", lake.path(name)) for name, sink in sinks.items()},
+        landed_records=files(records, LANDED_RECORDS).partitionBy(BATCH),
+        quarantined_pages=files(bad_pages, QUARANTINED_PAGES),
     )
     return lake.spark.read.schema(records.schema).parquet(lake.path(LANDED_RECORDS))
 
 
-def _missing_by_batch(rows: DataFrame) -> dict:
+def _missing_by_batch(rows: DataFrame) -> dict[date, list[str]]:
     """The required columns that each batch's files lack.
 
     The stream's schema shows such a column as all null. Only for a batch with an all-null column
@@ -44,7 +49,7 @@ def _missing_by_batch(rows: DataFrame) -> dict:
     files = F.when(is_suspect, F.collect_set("_file"))
     reader = rows.sparkSession.read.option("mergeSchema", "true")
     return {
-        batch: missing_from(reader.parquet(*paths).columns) if paths else []
+        batch: missing_from(reader.parquet(*map(unquote, paths)).columns) if paths else []
         for batch, paths in rows.groupBy(BATCH).agg(files).collect()
     }
 
@@ -58,13 +63,11 @@ def load_batches(lake: Lake, arrivals: Arrivals, retries: Retries = Retries()) -
 
     def load(rows: DataFrame) -> None:
         missing = _missing_by_batch(rows)
-        faults = [F.when(F.col(BATCH) == day, F.lit(names)) for day, names in missing.items() if names]
-        absent = F.coalesce(*faults, F.array().cast("array<string>"))
         batches = sorted(missing)
-        loader.transform_rows(rows.drop("_file").withColumn(ABSENT, absent), batches)
+        loader.transform_rows(rows.drop("_file"), missing)
         loader.load_incidents(batches)
         loader.load_counts(batches)
 
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file = F.col("_metadata.file_path")
     stream = arrivals.read(lake.spark, BRONZE_BATCHES).withColumn("_file", file)
     arrivals.run(lake, load_batches=for_each_batch(stream, load))

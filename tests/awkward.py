@@ -191,15 +191,23 @@ def _requests(chance: random.Random) -> list[dict]:
     ]
 
 
+_TABLES = {
+    "raw_crimes": (_incidents, schemas.INCIDENTS),
+    "daily_crimes_by_area": (_counts, schemas.DAILY_COUNTS),
+    "bronze_incidents": (_bronze, schemas.BRONZE_BATCHES),
+    "feed_pages": (_pages, schemas.FEED_PAGES),
+    "etl_logs": (_attempts, schemas.STAGE_ATTEMPTS),
+    "forecast_requests": (_requests, schemas.FORECAST_REQUESTS),
+}
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     """Write all six input tables into ``folder``."""
-    tables = {
-        "raw_crimes": (_incidents, schemas.INCIDENTS),
-        "daily_crimes_by_area": (_counts, schemas.DAILY_COUNTS),
-        "bronze_incidents": (_bronze, schemas.BRONZE_BATCHES),
-        "feed_pages": (_pages, schemas.FEED_PAGES),
-        "etl_logs": (_attempts, schemas.STAGE_ATTEMPTS),
-        "forecast_requests": (_requests, schemas.FORECAST_REQUESTS),
-    }
-    for name, (build, schema) in tables.items():
+    for name, (build, schema) in _TABLES.items():
         write_parquet(folder / f"{name}.parquet", build(random.Random(seed)), schema)
+
+
+def write_empty_tables(folder: Path) -> None:
+    """Write all six input tables into ``folder``, without any rows."""
+    for name, (_, schema) in _TABLES.items():
+        write_parquet(folder / f"{name}.parquet", [], schema)

@@ -11,7 +11,7 @@ from blotter.ml.training import ensure_model
 from blotter.operators.skew import HOT_ROWS_SETTING
 from blotter.sources import inputs
 from blotter.sources.lake import Lake
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def model_path(spark: SparkSession, sample_dir: str) -> str:
     """Where a model of the sample tables is saved."""

@@ -26,6 +26,8 @@ from blotter.plans import (
 )
 from tests.compare import assert_matches_sql
 
+TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
+
 SQL_OF_JOB = {
     features.area_day_panel: features_sql.PANEL_ROWS,
     features.rebuild_panel_from_incidents: features_sql.REBUILT_PANEL,
@@ -99,7 +101,7 @@ def name_of(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=name_of)
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
@@ -112,7 +114,7 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir), SQL_OF_JOB[job], awkward_dir)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 def test_stage_log_matches_its_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     log = loads.log_stage_runs(spark, data_dir)

@@ -87,6 +87,16 @@ def test_compaction_keeps_progress_and_does_not_count_as_an_append(lake, counts)
     assert_same_rows(table.appended_since(1), [(JANUARY, 2, 1)])
 
 
+def test_only_folders_that_no_kept_version_uses_are_superseded(lake, counts):
+    table = lake.daily_counts()
+    table.append(counts((JANUARY, 1, 1), (FEBRUARY, 1, 1)))
+    table.upsert(counts((FEBRUARY, 1, 2)), DAY_AND_AREA)
+    assert table.superseded_folders(keep_versions=2) == []
+    [folder] = table.superseded_folders(keep_versions=1)
+    assert folder.endswith(str(FEBRUARY)) and Path(folder).is_dir()
+    assert not any(folder in file for file in table.read().inputFiles())
+
+
 def test_a_later_write_may_bring_new_columns(lake, spark):
     table = lake.table("growing")
     table.append(small_frame(spark, [(1,)], "a int"))
