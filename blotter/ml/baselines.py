@@ -56,9 +56,8 @@ def smoothed_levels(counts: DataFrame, factors: tuple[float, ...] = SMOOTHING_FA
     whole series fits in a row.
     """
     series = F.sort_array(F.collect_list(F.struct("date", COUNT)), False)[COUNT]
-    fits = F.transform(
-        F.lit(sorted(factors)), lambda alpha: smooth(F.col("series"), alpha).withField("alpha", alpha)
-    )
+    alphas = F.lit(sorted(factors))
+    fits = F.transform(alphas, lambda a: smooth(F.col("series"), a).withField("alpha", a))
     good_enough = F.array_min("fits.sse") + SSE_TOLERANCE
     return (
         counts.groupBy(AREA)

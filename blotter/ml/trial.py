@@ -30,12 +30,13 @@ class Trial:
     """One setting on one fold. The bins of all features are numbered in a single sequence."""
 
     def __init__(self, features: np.ndarray, is_training: np.ndarray, bins: int, seed: int):
-        self._training = np.flatnonzero(is_training)
+        self._is_training = is_training
         self._random = np.random.default_rng(seed)
-        cuts = [_cut_points(column[self._training], bins) for column in features.T]
+        cuts = [_cut_points(column[is_training], bins) for column in features.T]
         self._feature_of_bin = np.repeat(np.arange(len(cuts)), [len(cut) + 1 for cut in cuts])
         first_bins = np.searchsorted(self._feature_of_bin, np.arange(len(cuts)))
-        self._binned = first_bins + np.column_stack(list(map(np.searchsorted, cuts, features.T)))
+        binned = first_bins + np.column_stack(list(map(np.searchsorted, cuts, features.T)))
+        self._binned = np.ascontiguousarray(binned, dtype=np.uint16)
 
     def boost(
         self, labels: np.ndarray, trees: int, learning_rate: float, row_share: float, **shape
@@ -43,53 +44,52 @@ class Trial:
         """Predictions for all rows. Only the labels of the training rows influence them."""
         predictions = np.zeros(len(labels))
         for tree in range(trees):
-            sample = self._training[self._random.random(len(self._training)) < row_share]
-            residuals = labels - predictions
-            leaf = self._grow(residuals, sample, **shape)
-            totals = np.bincount(leaf[sample], residuals[sample], leaf.max() + 1)
-            sizes = np.bincount(leaf[sample], minlength=len(totals))
-            predictions += (learning_rate if tree else 1.0) * (totals / sizes.clip(1))[leaf]
+            in_sample = self._is_training & (self._random.random(len(labels)) < row_share)
+            residuals = (labels - predictions) * in_sample
+            leaf = self._grow(residuals, in_sample, **shape)
+            means = np.bincount(leaf, residuals) / np.bincount(leaf, in_sample).clip(1)
+            predictions += (means * learning_rate if tree else means)[leaf]
         return predictions
 
     def _grow(
         self,
         residuals: np.ndarray,
-        sample: np.ndarray,
+        in_sample: np.ndarray,
         max_depth: int,
         feature_share: float,
         min_leaf_rows: int,
     ) -> np.ndarray:
         """Grow a tree on the sample, level by level, and return the leaf of every row."""
-        rows, last_bin = np.arange(len(residuals)), len(self._feature_of_bin) - 1
-        node, growing = np.zeros(len(rows), dtype=int), np.zeros(1, dtype=int)
-        totals = self._totals_up_to_bin(residuals, sample, node, growing)
+        row_starts = np.arange(0, self._binned.size, self._binned.shape[1])
+        node, growing = np.zeros(len(residuals), dtype=int), np.zeros(1, dtype=int)
+        totals = self._totals_up_to_bin(residuals, in_sample, node, growing)
         for level in range(max_depth):
             gains = self._gains(totals, feature_share, min_leaf_rows)
-            splits = gains.max(axis=1) > _LEAST_GAIN
-            parents = growing[splits]
-            last_left_bin = np.full(2**level, last_bin)
-            last_left_bin[parents] = gains.argmax(axis=1)[splits]
-            limit = last_left_bin[node]
-            node = 2 * node + (self._binned[rows, self._feature_of_bin[limit]] > limit)
+            splits = np.flatnonzero(gains.max(axis=1) > _LEAST_GAIN)
+            parents, best_bins = growing[splits], gains.argmax(axis=1)[splits]
+            # A node that does not split sends all of its rows to the left.
+            last_left_bin = np.full(2**level, len(self._feature_of_bin) - 1)
+            last_left_bin[parents] = best_bins
+            tested = self._binned.ravel()[row_starts + self._feature_of_bin[last_left_bin][node]]
+            node = 2 * node + (tested > last_left_bin[node])
             if level + 1 == max_depth or not len(parents):
                 break
             # Only the smaller child is counted; its sibling is the rest of their parent.
-            sizes = np.bincount(node[sample], minlength=2 ** (level + 1))
-            smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
-            counted = self._totals_up_to_bin(residuals, sample, node, smaller)
+            smaller = 2 * parents + (2 * totals[0, splits, best_bins] > totals[0, splits, -1])
+            counted = self._totals_up_to_bin(residuals, in_sample, node, smaller)
             totals = np.concatenate([counted, totals[:, splits] - counted], axis=1)
             growing = np.concatenate([smaller, smaller ^ 1])
         return node
 
     def _totals_up_to_bin(
-        self, residuals: np.ndarray, sample: np.ndarray, node: np.ndarray, wanted: np.ndarray
+        self, residuals: np.ndarray, in_sample: np.ndarray, node: np.ndarray, wanted: np.ndarray
     ) -> np.ndarray:
         """Per wanted node and bin: the rows at or below that bin, and their residuals' sum."""
         width, features = len(self._feature_of_bin), self._binned.shape[1]
         slot_of_node = np.full(node.max() + 1, -1)
         slot_of_node[wanted] = np.arange(len(wanted))
-        rows = sample[slot_of_node[node[sample]] >= 0]
-        cells = (self._binned[rows] + width * slot_of_node[node[rows], None]).ravel()
+        rows = np.flatnonzero((slot_of_node >= 0)[node] & in_sample)
+        cells = (self._binned.take(rows, axis=0) + width * slot_of_node[node[rows], None]).ravel()
         weights = (None, np.repeat(residuals[rows], features))
         counted = np.array([np.bincount(cells, each, len(wanted) * width) for each in weights])
         running = counted.reshape(2, len(wanted), width).cumsum(axis=2)

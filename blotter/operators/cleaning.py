@@ -38,8 +38,8 @@ def input_order(bronze: DataFrame) -> list[str]:
 
 def with_all_columns(bronze: DataFrame) -> DataFrame:
     """Add, as nulls, the incident columns that a batch came without."""
-    absent = [name for name in INCIDENTS.names if name not in bronze.columns]
-    return bronze.withColumns({name: F.lit(None).cast(FEED_RECORD[name].dataType) for name in absent})
+    absent = [FEED_RECORD[name] for name in INCIDENTS.names if name not in bronze.columns]
+    return bronze.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
 
 
 def typed(bronze: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def area_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_panel_from_incidents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store counts and rates taken from the incidents alone, free of counts frozen at first load."""
+    """Store counts and rates from the incidents alone, free of counts frozen at first load."""
     rebuilt = panel.daily_rates(inputs.INCIDENTS.read(spark, data_dir))
     return Lake.at(spark, output_dir).publish("rebuilt_panel", rebuilt)
 

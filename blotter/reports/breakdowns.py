@@ -90,7 +90,8 @@ def weekly_heatmap(incidents: DataFrame) -> DataFrame:
 
 def leading_types(incidents: DataFrame, top: int = 5) -> DataFrame:
     """Each area's most frequent types, with their share there and its ratio to the overall one."""
-    pairs = materialize(incidents.groupBy(AREA, "primary_type").agg(F.count("*").alias("incidents")))
+    size = F.count("*").alias("incidents")
+    pairs = materialize(incidents.groupBy(AREA, "primary_type").agg(size))
     in_area = Window.partitionBy(AREA).orderBy(F.desc("incidents"), "primary_type")
     whole_area = in_area.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaders = pairs.select(

@@ -43,7 +43,8 @@ def track_trailing_weeks(lake: Lake, arrivals: Arrivals, days: int = WINDOW_DAYS
     def table() -> Table:
         return lake.table("trailing_weeks", schema=totals.schema, partition=by_month("window_end"))
 
-    arrivals.run(lake, trailing_weeks=for_each_batch(totals, lambda rows: table().upsert(rows, key)))
+    writer = for_each_batch(totals, lambda changed: table().upsert(changed, key))
+    arrivals.run(lake, trailing_weeks=writer)
     return table().read()
 
 

@@ -73,7 +73,10 @@ def test_distances_ignore_the_clock_change_of_the_session_zone(spark):
     def since_midnight(moment):
         return dates.seconds_between(dates.wall_clock(datetime(2026, 3, 8)), moment)
 
-    expected = {datetime(2026, 3, 8, 2, 30): 9_000.0, datetime(2026, 3, 8, 4, 0, 0, 5): 14_400.000005}
+    expected = {
+        datetime(2026, 3, 8, 2, 30): 9_000.0,
+        datetime(2026, 3, 8, 4, 0, 0, 5): 14_400.000005,
+    }
     assert evaluate(spark, since_midnight, expected, "timestamp_ntz") == expected
 
 

@@ -61,7 +61,8 @@ def test_a_run_loads_both_tables_and_a_rerun_changes_neither(lake, feed_of):
 
 
 def test_a_key_that_no_record_has_fails_the_run_before_loading(lake, feed_of):
-    pages = feed_of(without(record("a"), "beat", "district"), without(record("b", Beat="1"), "beat"))
+    misspelled = without(record("b", Beat="1"), "beat")
+    pages = feed_of(without(record("a"), "beat", "district"), misspelled)
     with pytest.raises(MissingColumnsError, match="lacks beat$"):
         Loader(lake, retries=AT_ONCE).run(pages, RUN_TIME)
     assert not lake.silver().exists and not lake.incidents().exists

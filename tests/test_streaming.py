@@ -27,8 +27,8 @@ class Deliveries:
     """A copy of a folder of tables in which one table arrives in two halves."""
 
     def __init__(self, data_dir: str, table: inputs.InputTable, folder: Path, in_batches: bool):
-        self.data_dir = str(shutil.copytree(data_dir, folder, ignore=lambda *_: [self._name(table)]))
-        self._inbox = folder / self._name(table)
+        self.data_dir, self._inbox = str(folder), Path(table.path(folder))
+        shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(self._inbox.name))
         self._inbox.mkdir()
         rows = pq.read_table(table.path(data_dir))
         if in_batches:
@@ -38,10 +38,6 @@ class Deliveries:
             is_early = random.Random(3).choices([True, False], k=len(rows))
         self._halves = [rows.filter(is_early), rows.filter([not early for early in is_early])]
 
-    @staticmethod
-    def _name(table: inputs.InputTable) -> str:
-        return f"{table.name}.parquet"
-
     def deliver(self) -> None:
         """Let the next half arrive."""
         pq.write_table(self._halves.pop(0), self._inbox / f"{len(self._halves)}.parquet")
