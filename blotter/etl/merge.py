@@ -25,16 +25,16 @@ def latest_incidents(lake: Lake) -> Table:
 def merge_versions(table: Table, silver: DataFrame) -> None:
     """Insert new ids, and replace a known id's row by one with a strictly later ``updated_on``.
 
-    Only the months that gain or lose a row are rewritten.
+    Only the months that hold a replaced row are rewritten.
     """
     offered = silver.select(BATCH, *stored_columns(silver))
     winners = winning_versions(offered, table.read().select("id", "date", "updated_on", "outcome"))
     is_addition = F.col("replaces").isNull() | (F.col("replaces.outcome") == "inserted")
     with cached(winners):
-        replaced = winners.select("replaces.date").dropna()
+        replaced = winners.select("id", "replaces.date").dropna()
         rows = winners.select(
             *INCIDENTS.names,
             F.col(BATCH).alias("source_batch"),
             F.when(is_addition, "inserted").otherwise("updated").alias("outcome"),
         )
-        table.upsert(rows, ["id"], moved_from=table.partitions_of(replaced))
+        table.upsert(rows, ["id"], replacing=replaced)

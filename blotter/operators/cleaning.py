@@ -25,7 +25,8 @@ PARSERS = {
 
 # An incident cannot be counted without these.
 ESSENTIAL_COLUMNS = ["date", "primary_type", AREA]
-COPY_KEY = [BATCH, "id"]
+# The id comes first because Spark sorts fastest on a leading column with few ties.
+COPY_KEY = ["id", BATCH]
 
 
 def input_order(bronze: DataFrame) -> list[str]:

@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 
 from blotter.errors import MissingTableError
 from blotter.operators.keys import absent_from
-from blotter.session import cached, small_frame
+from blotter.session import cached, runs_in_one_process, settings, small_frame
 from blotter.sources.files import Location
 from blotter.sources.versions import Versions
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 Progress = Mapping[str, str | int]
 
@@ -165,47 +166,55 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
-        self._commit(self._contents, rows, progress, is_append=True)
+        self._commit(self._contents, self._gathered(rows), progress, is_append=True)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap all rows for these. ``table.replace(table.read())`` compacts small files."""
-        self._commit(replace(self._blank, progress=self.progress), rows, progress)
+        self._commit(replace(self._blank, progress=self.progress), self._gathered(rows), progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None
     ) -> None:
         """Swap the named partitions for ``rows``. One that gets no rows becomes empty."""
-        names, contents = _names(partitions), self._contents
-        kept = replace(
-            contents,
-            folders=contents.folders | {name: [] for name in names},
-            superseded=_names([*contents.superseded, *names]) if contents.base else [],
-        )
-        self._commit(kept, rows, progress)
+        names = _names(partitions)
+        placed = self._gathered(rows) if len(names) > 1 else rows
+        self._commit(self._emptied(names), placed, progress)
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         *,
-        delete_if: Column | None = None,
-        moved_from: Iterable = (),
+        replacing: DataFrame | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that they touch.
+        """Add rows in place of those with the same key, rewriting only the partitions concerned.
 
         Args:
-            delete_if: Marks the rows whose key is to be removed instead.
-            moved_from: Further partitions that hold replaced rows. Needed only where the key
-                does not determine the partition.
+            replacing: The keys to remove, with the columns that tell their partition. By default
+                these are the keys of ``rows``, which is right if the key determines the partition.
         """
-        with cached(rows):
-            touched = _names([*self.partitions_of(rows), *moved_from])
-            merged = rows if delete_if is None else rows.where(~delete_if)
-            if self.exists:
-                others = absent_from(self.read(touched), rows, key)
-                merged = others.unionByName(merged, allowMissingColumns=True)
-            self.replace_partitions(merged, touched, progress)
+        with cached(rows if replacing is None else replacing) as removed:
+            touched = self.partitions_of(removed)
+            if self.exists and touched:
+                others = absent_from(self.read(touched), removed, key)
+                rows = others.unionByName(rows, allowMissingColumns=True)
+            self._commit(self._emptied(touched), self._gathered(rows), progress)
+
+    def _emptied(self, names: list[str]) -> _Contents:
+        contents = self._contents
+        return replace(
+            contents,
+            folders=contents.folders | {name: [] for name in names},
+            superseded=_names([*contents.superseded, *names]) if contents.base else [],
+        )
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into tasks of one size: several for a large partition, one for many small."""
+        if self._contents.partition is None:
+            return rows
+        placed = rows.withColumn(PARTITION_COLUMN, self._partition)
+        return placed.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
     def _contents_of(self, version: int) -> _Contents:
         return _Contents(**self._versions.read(version))
@@ -214,7 +223,10 @@ class Table:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        # Spark lists many folders with a job of its own, which pays off only on a cluster.
+        direct = {_LISTING_SETTING: str(len(paths))} if runs_in_one_process(self.spark) else {}
+        with settings(self.spark, direct):
+            return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _read_base(self) -> DataFrame:
         base = self.spark.read.schema(self.schema).parquet(self._contents.base)
@@ -228,11 +240,8 @@ class Table:
         if self._contents.partition is None:
             rows.write.parquet(target)
             return {WHOLE_TABLE: folder}
-        # Rebalancing splits a large partition over many tasks and merges small ones.
         placed = rows.withColumn(PARTITION_COLUMN, self._partition)
-        placed.hint("rebalance", PARTITION_COLUMN).write.parquet(
-            target, partitionBy=PARTITION_COLUMN
-        )
+        placed.write.parquet(target, partitionBy=PARTITION_COLUMN)
         prefix = f"{PARTITION_COLUMN}="
         return {
             unquote(name.removeprefix(prefix)): f"{folder}/{name}"
@@ -266,9 +275,5 @@ class Table:
 class Snapshot(Table):
     """A table that keeps only the partitions written last."""
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, progress: Progress | None = None
-    ) -> None:
-        """Swap the whole table for the named partitions."""
-        emptied = {name: [] for name in _names(partitions)}
-        self._commit(replace(self._blank, folders=emptied), rows, progress)
+    def _emptied(self, names: list[str]) -> _Contents:
+        return replace(self._blank, folders={name: [] for name in names})

@@ -70,15 +70,15 @@ def _ledger_entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _rates_of(entries: DataFrame) -> DataFrame:
-    """Totals and rates from weighted entries. A key whose entries cancel out has no rates."""
+    """Totals and rates from weighted entries. A key whose entries cancel out has no row."""
     weight = F.col("weight")
     totals = entries.groupBy(*DAY_AND_AREA).agg(
         F.sum(weight).alias("incidents"),
         F.sum(F.when(F.col("arrest"), weight).otherwise(0)).alias("arrests"),
         F.sum(F.when(F.col("domestic"), weight).otherwise(0)).alias("domestics"),
     )
-    rates = {name: F.when(F.col("incidents") > 0, rate) for name, rate in flag_rates().items()}
-    return totals.withColumns(rates).select(*DAY_AND_AREA, "incidents", *RATES)
+    occupied = totals.where(F.col("incidents") > 0)
+    return occupied.withColumns(flag_rates()).select(*DAY_AND_AREA, "incidents", *RATES)
 
 
 def track_corrected_rates(lake: Lake, arrivals: Arrivals) -> DataFrame:
@@ -94,11 +94,9 @@ def track_corrected_rates(lake: Lake, arrivals: Arrivals) -> DataFrame:
         with cached(_ledger_entries(messages, ledger.read())) as entries:
             months = ledger.read(ledger.partitions_of(entries)).unionByName(entries)
             touched = entries.select(*DAY_AND_AREA).distinct()
-            _monthly_table(lake, "live_area_rates", _LIVE_RATES).upsert(
-                _rates_of(months).join(touched, DAY_AND_AREA, "left_semi"),
-                DAY_AND_AREA,
-                delete_if=F.col("incidents") == 0,
-            )
+            rates = _rates_of(months).join(touched, DAY_AND_AREA, "left_semi")
+            live = _monthly_table(lake, "live_area_rates", _LIVE_RATES)
+            live.upsert(rates, DAY_AND_AREA, replacing=touched)
             ledger.append(entries)
 
     messages = (

@@ -1,19 +1,17 @@
 """Reading arriving Parquet files as a stream and running a query over them."""
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from blotter.session import settings
 from blotter.sources.files import Location
 from blotter.sources.lake import Lake
 
-_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -56,17 +54,6 @@ class Arrivals:
                 query.stop()
 
 
-@contextmanager
-def _adaptive(spark: SparkSession) -> Iterator[None]:
-    """A stateful stream turns adaptive planning off, which the batch work on its output needs."""
-    before = spark.conf.get(_ADAPTIVE_SETTING)
-    spark.conf.set(_ADAPTIVE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE_SETTING, before)
-
-
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands the new or updated rows of each micro-batch to ``apply``.
 
@@ -74,7 +61,8 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> Dat
     """
 
     def handle(rows: DataFrame, _batch_id: int) -> None:
-        with _adaptive(rows.sparkSession):
+        # A stateful stream turns adaptive planning off, but the batch work on its output needs it.
+        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(rows)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)

@@ -13,7 +13,7 @@ from blotter.operators.components import cluster_cells, component_roots
 from blotter.operators.ordering import newest_first, number_rows
 from blotter.operators.skew import join_lookup
 from blotter.plans import features, incidents, monitoring, quality, trends
-from blotter.session import scratch_folder, small_frame
+from blotter.session import scratch_folder, settings, small_frame
 from blotter.sources.database import Database
 from tests.compare import assert_same_rows
 
@@ -21,15 +21,12 @@ from tests.compare import assert_same_rows
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for large data: nothing is broadcast and small partitions are not merged."""
-    settings = {
+    large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, large):
+        yield
 
 
 def plan_of(rows, capsys):
@@ -37,9 +34,9 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def cluster_session(settings):
+def cluster_session(conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -56,7 +56,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(lake, counts):
     table.append(counts((JANUARY, 1, 1), (FEBRUARY, 1, 2), (FEBRUARY, 2, 3), (FEBRUARY, 3, 4)))
     january_files = table.read([JANUARY]).inputFiles()
     changes = counts((FEBRUARY, 1, 9), (FEBRUARY, 3, 0), (MARCH, 1, 5))
-    table.upsert(changes, DAY_AND_AREA, delete_if=F.col("crime_count") == 0)
+    table.upsert(changes.where("crime_count > 0"), DAY_AND_AREA, replacing=changes)
     assert table.read([JANUARY]).inputFiles() == january_files
     assert_same_rows(
         table.read(), [(JANUARY, 1, 1), (FEBRUARY, 1, 9), (FEBRUARY, 2, 3), (MARCH, 1, 5)]
