@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import features
-from blotter.operators.panel import daily_rates, with_rates
+from blotter.operators.panel import daily_rates, with_rates, within_days_of
 from blotter.schemas import AREA, COUNT
 from blotter.session import cached
 from blotter.sources.lake import Lake
@@ -34,7 +34,5 @@ def extend_features(table: Table, counts: DataFrame, incidents: DataFrame) -> No
     if table.exists:
         counts = _new_days_with_context(counts, table.read())
     with cached(features.labelled_history(counts)) as added:
-        [first_day] = added.agg(F.min("date")).first()
-        recent = incidents.where(F.col("date") >= F.lit(first_day).cast("timestamp_ntz"))
-        rows = with_rates(added, daily_rates(recent))
+        rows = with_rates(added, daily_rates(within_days_of(incidents, added)))
         table.append(rows.select("date", *features.FEATURES, COUNT))

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, TimestampNTZTyp
 from blotter.errors import MissingColumnsError
 from blotter.functions.arithmetic import finite_or_null
 from blotter.functions.parsing import parse_decimal, parse_timestamp, parse_whole_number
-from blotter.operators.keys import absent_from, first_per_key
+from blotter.operators.keys import absent_from, first_per_key, narrowed_to
 from blotter.operators.skew import join_lookup
 from blotter.operators.validation import ABSENT
 from blotter.schemas import AREA, BATCH, FEED_RECORD, INCIDENTS
@@ -81,7 +81,8 @@ def stored_columns(rows: DataFrame) -> list[Column]:
 def new_incidents(silver: DataFrame, stored: DataFrame) -> DataFrame:
     """What loading the batches one by one would insert: the earliest row of each new id."""
     offered = silver.where(F.col("id").isNotNull()).select(BATCH, *stored_columns(silver))
-    return absent_from(first_per_key(offered, ["id"], [BATCH]), stored, ["id"]).drop(BATCH)
+    known = narrowed_to(stored, silver, ["id"])
+    return absent_from(first_per_key(offered, ["id"], [BATCH]), known, ["id"]).drop(BATCH)
 
 
 def defect() -> Column:

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_KEYS_SETTING = "spark.blotter.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 2_000_000
+
 
 def _quoted(name: str) -> Column:
     """A column by its literal name, which may hold dots if it came from a source."""
@@ -38,3 +41,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Only the key columns of ``stored`` are read."""
     return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+
+
+def narrowed_to(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Part of ``stored`` that holds at least the rows whose key is ``offered``.
+
+    It spares a small batch the shuffle of a large table. Up to ``spark.blotter.broadcastKeys``
+    offered rows, the 8-byte hashes of their keys are broadcast to filter the scan. Beyond that,
+    all of ``stored`` is returned. ``offered`` is counted first, so it should be cheap to read.
+    """
+    limit = stored.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
+    if offered.count() > int(limit):
+        return stored
+    hashes = F.broadcast(offered.select(F.xxhash64(*key).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")

@@ -23,6 +23,17 @@ def only_area(rows: DataFrame, area: int | None) -> DataFrame:
     return rows if area is None else rows.where(F.col(AREA) == area)
 
 
+def within_days_of(incidents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The incidents from the first to the last day of ``rows``.
+
+    The bounds are looked up first, so that the scan can skip the files of all other days.
+    """
+    day_number = F.unix_date(day_of("date"))
+    bounds = rows.agg(F.min(day_number), F.max(day_number) + 1).first()
+    start, end = (F.date_from_unix_date(F.lit(bound)).cast("timestamp_ntz") for bound in bounds)
+    return incidents.where((F.col("date") >= start) & (F.col("date") < end))
+
+
 def flag_totals() -> list[Column]:
     """Aggregates ``incidents``, ``arrests`` and ``domestics``. A null flag counts as false."""
     return [
@@ -45,6 +56,13 @@ def count_incidents(incidents: DataFrame, name: str = COUNT) -> DataFrame:
     return by_day_and_area(incidents).agg(F.count("*").alias(name))
 
 
+def recount(incidents: DataFrame, gained: DataFrame) -> DataFrame:
+    """The number of ``incidents`` of every day and area that occurs in ``gained``."""
+    touched = gained.select(day_of("date").alias("date"), AREA).distinct()
+    totals = count_incidents(within_days_of(incidents, gained))
+    return totals.join(touched, DAY_AND_AREA, "left_semi")
+
+
 def daily_rates(incidents: DataFrame) -> DataFrame:
     """Totals and rates of every day and area that has incidents."""
     return by_day_and_area(incidents).agg(*flag_totals()).withColumns(flag_rates())

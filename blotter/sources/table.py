@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -210,7 +210,7 @@ class Table:
         )
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into tasks of one size: several for a large partition, one for many small."""
+        """Shuffle rows into even tasks: several for a large partition, one for many small ones."""
         if self._contents.partition is None:
             return rows
         placed = rows.withColumn(PARTITION_COLUMN, self._partition)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.dates import day_of
 from blotter.operators import cleaning
-from blotter.operators.keys import last_per_key
+from blotter.operators.keys import last_per_key, narrowed_to
 from blotter.operators.panel import RATES, flag_rates
 from blotter.schemas import AREA, BATCH, BRONZE_BATCHES, DAY_AND_AREA, INCIDENTS
 from blotter.session import cached
@@ -55,7 +55,7 @@ def _monthly_table(lake: Lake, name: str, columns: str) -> Table:
 def _ledger_entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """A weight of 1 for each id's newer version, and of -1 for the version that it displaces."""
     offered = last_per_key(messages, ["id"], ["version"])
-    known = ledger.where(F.col("weight") > 0).join(offered, "id", "left_semi")
+    known = narrowed_to(ledger.where(F.col("weight") > 0), messages, ["id"])
     values = F.struct(*offered.drop("id").columns)
     new = offered.select("id", values.alias("new"))
     old = last_per_key(known, ["id"], ["version"]).select("id", values.alias("old"))
@@ -91,7 +91,7 @@ def track_corrected_rates(lake: Lake, arrivals: Arrivals) -> DataFrame:
 
     def apply(messages: DataFrame) -> None:
         ledger = _monthly_table(lake, "incident_ledger", _LEDGER)
-        with cached(_ledger_entries(messages, ledger.read())) as entries:
+        with cached(messages), cached(_ledger_entries(messages, ledger.read())) as entries:
             months = ledger.read(ledger.partitions_of(entries)).unionByName(entries)
             touched = entries.select(*DAY_AND_AREA).distinct()
             rates = _rates_of(months).join(touched, DAY_AND_AREA, "left_semi")

@@ -9,13 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
+from blotter.operators.cleaning import new_incidents
 from blotter.operators.components import cluster_cells, component_roots
+from blotter.operators.keys import BROADCAST_KEYS_SETTING
 from blotter.operators.ordering import newest_first, number_rows
+from blotter.operators.panel import recount
 from blotter.operators.skew import join_lookup
 from blotter.plans import features, incidents, monitoring, quality, trends
+from blotter.schemas import INCIDENTS, SILVER_BATCHES
 from blotter.session import scratch_folder, settings, small_frame
+from blotter.sources import inputs
 from blotter.sources.database import Database
 from tests.compare import assert_same_rows
+from tests.rows import RUN_DAY, frame, incident
 
 
 @pytest.fixture
@@ -51,9 +57,9 @@ def test_ties_at_the_limit_are_cut_by_id(spark, limit):
     start = datetime(2026, 3, 8)
     rows = [(str(n), start + timedelta(minutes=25 * (n % 9))) for n in range(90)]
     ranked = sorted(rows, key=lambda row: (start - row[1], row[0]))[:limit]
-    frame = small_frame(spark, rows, "id string, date timestamp_ntz")
+    given = small_frame(spark, rows, "id string, date timestamp_ntz")
     expected = [(*row, place) for place, row in enumerate(ranked, start=1)]
-    assert_same_rows(newest_first(frame, "date", ["id"], limit), expected)
+    assert_same_rows(newest_first(given, "date", ["id"], limit), expected)
 
 
 @pytest.mark.usefixtures("as_if_large", "small_keys_are_hot")
@@ -65,6 +71,24 @@ def test_a_key_with_half_of_the_rows_is_joined_by_many_tasks(spark):
     assert largest_task < 1_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("2", True), ("1", False)])
+def test_a_batch_is_broadcast_only_up_to_the_limit(spark, capsys, limit, is_broadcast):
+    stored = frame(spark, [incident("a"), incident("b")], INCIDENTS)
+    batch = frame(spark, [incident(name, run_date=RUN_DAY) for name in "bc"], SILVER_BATCHES)
+    spark.conf.set(BROADCAST_KEYS_SETTING, limit)
+    new = new_incidents(batch, stored)
+    spark.conf.unset(BROADCAST_KEYS_SETTING)
+    assert ("Broadcast" in plan_of(new, capsys)) == is_broadcast
+    assert [row.id for row in new.collect()] == ["c"]
+
+
+def test_a_recount_scans_only_the_days_that_gained_incidents(spark, sample_dir, capsys):
+    gained = frame(spark, [incident("a", date=datetime(2026, 1, 5, 23))], INCIDENTS)
+    plan = plan_of(recount(inputs.INCIDENTS.read(spark, sample_dir), gained), capsys)
+    assert "GreaterThanOrEqual(date,2026-01-05T00:00), LessThan(date,2026-01-06T00:00)" in plan
+
+
 def test_a_long_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(1).sample(range(300), 300)
     edges = [*zip(nodes, nodes[1:], strict=False), (500, 400), (400, 500), (600, 600)]
