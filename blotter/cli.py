@@ -15,7 +15,7 @@ from blotter import plans
 from blotter.errors import BlotterError, ConfigurationError
 from blotter.etl import export
 from blotter.etl.loader import Loader
-from blotter.ml import forecast
+from blotter.ml import forecast, search
 from blotter.ml.model import load_model
 from blotter.ml.settings import DRAWS
 from blotter.ml.training import MODEL_NAME, publish_training, split_features, train
@@ -110,7 +110,8 @@ def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
 def _train(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Tune, evaluate and save the count model."""
     split = split_features(lake.daily_counts().read(), lake.incidents().read())
-    return publish_training(lake, train(split, draws=args.draws))
+    validate = search.validate_on_shards if args.sharded else search.cross_validate
+    return publish_training(lake, train(split, draws=args.draws, validate=validate))
 
 
 def _forecast(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -195,7 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
             "--batch", type=date.fromisoformat, nargs="+", help="run dates; by default, all"
         )
     add("catch-up", _catch_up, _add_stage_options)
-    add("train", _train).add_argument("--draws", type=int, default=DRAWS, help="settings to try")
+
+    command = add("train", _train)
+    command.add_argument("--draws", type=int, default=DRAWS, help="settings to try")
+    command.add_argument("--sharded", action="store_true", help="estimate their errors on shards")
 
     command = add("forecast", _forecast)
     command.add_argument("--area", type=int, help="by default, all areas")

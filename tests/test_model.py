@@ -70,7 +70,7 @@ def test_a_trial_never_looks_at_the_labels_it_is_scored_on():
 
 
 def test_shards_validate_every_row_and_agree_with_full_fits(split):
-    full = search.validate_with_full_fits(split, [QUICK]).sort("fold").collect()
+    full = search.cross_validate(split, [QUICK], shard_rows=1_100).sort("fold").collect()
     for shard_rows, tolerance in ((split.train_rows, 0.01), (1_100, 0.1)):
         sharded = search.validate_on_shards(split, [QUICK], shard_rows).sort("fold").collect()
         assert [row.validation_rows for row in sharded] == [row.validation_rows for row in full]
