@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import plans
@@ -233,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         result = args.action(Lake.at(build_session(), args.lake), args)
-    except BlotterError as error:
+    except (BlotterError, AnalysisException) as error:
         raise SystemExit(f"blotter: {error}") from error
     if result is not None:
         result.show(SHOWN_ROWS)

@@ -10,7 +10,7 @@ class ConfigurationError(BlotterError):
 
 
 class MissingTableError(BlotterError):
-    """A table was read before anything was written to it."""
+    """A table is not where it was said to be, or nothing has been written to it yet."""
 
 
 class MissingBatchError(BlotterError):

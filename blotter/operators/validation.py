@@ -26,19 +26,22 @@ def missing_from(columns: Iterable[str]) -> list[str]:
     return [name for name in REQUIRED_COLUMNS if name not in present]
 
 
-def check_batches(rows: DataFrame) -> DataFrame:
-    """One row per batch: its number of ``records`` and its ``missing`` columns, in order."""
-    if ABSENT in rows.columns:
-        absent = F.col(ABSENT)
-    else:
-        absent = F.lit(missing_from(rows.columns)).cast("array<string>")
-    lacked_by_all = [
+def lacked_by_all(absent: Column) -> Column:
+    """Aggregate: the required names, in order, that are in the ``absent`` array of every row."""
+    names = [
         F.when(F.count_if(F.array_contains(absent, name)) == F.count("*"), name)
         for name in REQUIRED_COLUMNS
     ]
-    return rows.groupBy(BATCH).agg(
-        F.count("*").alias("records"), F.array_compact(F.array(*lacked_by_all)).alias("missing")
-    )
+    return F.array_compact(F.array(*names))
+
+
+def check_batches(rows: DataFrame) -> DataFrame:
+    """One row per batch: its number of ``records`` and its ``missing`` columns."""
+    if ABSENT in rows.columns:
+        missing = lacked_by_all(F.col(ABSENT))
+    else:
+        missing = F.lit(missing_from(rows.columns)).cast("array<string>")
+    return rows.groupBy(BATCH).agg(F.count("*").alias("records"), missing.alias("missing"))
 
 
 def require_columns(missing_by_batch: Mapping[object, Sequence[str]]) -> None:

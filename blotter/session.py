@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from blotter.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -66,8 +67,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Otherwise the cache would keep every shuffle partition, however few rows there are.
+    with settings(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

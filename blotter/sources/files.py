@@ -22,6 +22,10 @@ class Location:
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._storage.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether this is a single file rather than a folder or nothing."""
         return self._storage.isFile(self._path)

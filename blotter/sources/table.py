@@ -160,9 +160,11 @@ class Table:
         """
         if self.exists:
             return
-        schema = self._contents.schema or self.spark.read.parquet(parquet_path).schema.jsonValue()
-        base = Location(self.spark, parquet_path).uri
-        self._publish(replace(self._contents, schema=schema, base=base))
+        base = Location(self.spark, parquet_path)
+        if not base.exists():
+            raise MissingTableError(f"There is no table at {parquet_path}")
+        schema = self._contents.schema or self.spark.read.parquet(base.uri).schema.jsonValue()
+        self._publish(replace(self._contents, schema=schema, base=base.uri))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""

@@ -6,10 +6,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from blotter.etl.loader import Loader
 from blotter.operators import feed
-from blotter.operators.validation import missing_from
+from blotter.operators.validation import ABSENT, lacked_by_all, missing_from
 from blotter.retries import Retries
 from blotter.schemas import BATCH, BRONZE_BATCHES, FEED_PAGES, REQUIRED_COLUMNS
 from blotter.sources.lake import Lake
@@ -18,6 +19,14 @@ from blotter.streaming.arrivals import Arrivals, for_each_batch
 LANDED_RECORDS = "bronze_by_arrival"
 QUARANTINED_PAGES = "quarantined_pages_by_arrival"
 
+# Batch files order their rows by seq; landed records have the three further columns instead.
+_ARRIVING_BRONZE = (
+    StructType([*BRONZE_BATCHES])
+    .add("page_id", LongType())
+    .add("record_index", IntegerType())
+    .add(ABSENT, ArrayType(StringType()))
+)
+
 
 def land_pages(lake: Lake, arrivals: Arrivals) -> DataFrame:
     """Append the records of arriving pages to bronze, and the bad pages to a quarantine.
@@ -40,24 +49,28 @@ def land_pages(lake: Lake, arrivals: Arrivals) -> DataFrame:
 
 
 def _missing_by_batch(rows: DataFrame) -> dict[date, list[str]]:
-    """The required columns that each batch's files lack.
+    """The required columns that each batch lacked in the feed, or that its files lack.
 
-    The stream's schema shows such a column as all null. Only for a batch with an all-null column
-    are the files' own schemas looked up.
+    The stream's schema shows the latter as all null. Only for a batch with an all-null column are
+    the files' own schemas looked up.
     """
     is_suspect = F.least(*map(F.count, REQUIRED_COLUMNS)) == 0
     files = F.when(is_suspect, F.collect_set("_file"))
-    reader = rows.sparkSession.read.option("mergeSchema", "true")
-    return {
-        batch: missing_from(reader.parquet(*map(unquote, paths)).columns) if paths else []
-        for batch, paths in rows.groupBy(BATCH).agg(files).collect()
-    }
+    batches = rows.groupBy(BATCH).agg(lacked_by_all(F.col(ABSENT)), files).collect()
+
+    def lacked_by_files(paths: list[str] | None) -> list[str]:
+        reader = rows.sparkSession.read.option("mergeSchema", "true")
+        return missing_from(reader.parquet(*map(unquote, paths)).columns) if paths else []
+
+    return {batch: absent or lacked_by_files(paths) for batch, absent, paths in batches}
 
 
 def load_batches(lake: Lake, arrivals: Arrivals, retries: Retries = Retries()) -> None:
     """Validate, clean and load whole bronze batches as they arrive, keeping the counts true.
 
     The stored tables are the only state. Ids never expire, and a repeated batch changes nothing.
+    The output of ``land_pages`` can be loaded too. A day may then come in several pieces, each of
+    which is cleaned on its own, and silver keeps the last.
     """
     loader = Loader(lake, recount=True, retries=retries)
 
@@ -69,5 +82,5 @@ def load_batches(lake: Lake, arrivals: Arrivals, retries: Retries = Retries()) -
         loader.load_counts(batches)
 
     file = F.col("_metadata.file_path")
-    stream = arrivals.read(lake.spark, BRONZE_BATCHES).withColumn("_file", file)
+    stream = arrivals.read(lake.spark, _ARRIVING_BRONZE).withColumn("_file", file)
     arrivals.run(lake, load_batches=for_each_batch(stream, load))

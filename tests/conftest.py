@@ -13,6 +13,16 @@ from blotter.sources import inputs
 from blotter.sources.lake import Lake
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+# These only lower Spark's fixed cost per job.
+FOR_MANY_TINY_JOBS = {
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,8 +32,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Denver")
         .config("spark.driver.memory", "4g")
-        .config("spark.buffer.pageSize", "2m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=FOR_MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -14,13 +14,13 @@ from blotter.ml import forecast
 from blotter.ml.model import load_model
 from blotter.plans import quality_sql, streams, streams_sql
 from blotter.retries import Retries
-from blotter.schemas import BRONZE_BATCHES
+from blotter.schemas import BRONZE_BATCHES, FEED_PAGES
 from blotter.sources import inputs
 from blotter.sources.versions import Versions
 from blotter.streaming import area_totals, ingest
 from blotter.streaming.arrivals import Arrivals
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.rows import bronze_row, write_parquet
+from tests.rows import bronze_row, page, record, without, write_parquet
 
 
 class Deliveries:
@@ -101,6 +101,20 @@ def test_pages_land_once_across_restarts_and_bad_ones_are_kept(spark, awkward_di
     assert_same_rows(quarantined, run_sql(quality_sql.BAD_PAGES, awkward_dir)[1])
 
 
+def test_landed_pages_can_be_streamed_on_into_the_stored_tables(lake, tmp_path):
+    def arrive(number, *records):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", [page(number, [*records])], FEED_PAGES)
+        ingest.land_pages(lake, Arrivals(str(tmp_path / "in")))
+        ingest.load_batches(lake, Arrivals(lake.path(ingest.LANDED_RECORDS)), Retries(times=0))
+
+    arrive(1, record("a", arrest=True), record("a"))
+    arrive(2, record("a"), record("b"))
+    with pytest.raises(StreamingQueryException, match="lacks beat"):
+        arrive(3, without(record("c"), "beat"))
+    assert_same_rows(lake.incidents().read().select("id", "arrest"), [("a", True), ("b", False)])
+    assert_same_rows(lake.daily_counts().read().drop("date"), [(7, 2)])
+
+
 def test_a_day_that_loses_its_only_incident_disappears(lake, tmp_path):
     for seq, area in ((1, "7"), (3, "8"), (2, "9")):
         message = bronze_row(seq, "a", community_area=area, arrest=seq == 3)

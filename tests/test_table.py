@@ -77,6 +77,12 @@ def test_adopted_data_is_neither_copied_nor_changed(lake, counts, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == original
 
 
+def test_a_path_that_does_not_exist_is_not_adopted(lake, tmp_path):
+    with pytest.raises(MissingTableError):
+        lake.with_stored_tables(str(tmp_path))
+    assert not lake.incidents().exists
+
+
 def test_compaction_keeps_progress_and_does_not_count_as_an_append(lake, counts):
     table = lake.daily_counts()
     table.append(counts((JANUARY, 1, 1)), {"source": 1})
