@@ -26,6 +26,7 @@ from blotter.schedule import Mode
 from blotter.schemas import AREA, FEED_PAGES
 from blotter.session import build_session
 from blotter.sources.database import Database
+from blotter.sources.id_index import rebuild_id_index
 from blotter.sources.lake import Lake
 from blotter.sources.page_files import read_page_files
 from blotter.streaming import alerts, area_totals, ingest, serving
@@ -147,6 +148,11 @@ def _compact(lake: Lake, args: argparse.Namespace) -> None:
     table.replace(table.read())
 
 
+def _index_ids(lake: Lake, args: argparse.Namespace) -> None:
+    """Bucket the stored ids, so that loading a large batch need not shuffle them."""
+    rebuild_id_index(lake.incidents(), args.buckets)
+
+
 def _superseded(lake: Lake, args: argparse.Namespace) -> None:
     """Print the folders of a table that none of its newest versions uses. Nothing is deleted."""
     for folder in lake.table(args.table).superseded_folders(args.keep_versions):
@@ -224,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("export", _export)
     add("compact", _compact).add_argument("table")
+    add("index-ids", _index_ids).add_argument("--buckets", type=int)
     return parser
 
 

@@ -17,7 +17,7 @@ from blotter.functions.metrics import METRIC_PLACES
 from blotter.ml.settings import BINS, SEED, Setting
 from blotter.operators.features import FEATURES, WARM_UP_ROWS
 from blotter.schemas import COUNT, DAY_AND_AREA
-from blotter.session import shared_folder, small_frame
+from blotter.session import materialize, small_frame
 from blotter.sources.versions import Versions
 
 CONCURRENT_FITS = 9
@@ -37,16 +37,14 @@ def _task_count(spark: SparkSession, rows: int) -> int:
 def fit(
     rows: DataFrame, setting: Setting = Setting(), features: Sequence[str] = tuple(FEATURES)
 ) -> PipelineModel:
-    """Fit squared-error boosted trees to feature rows, which should be checkpointed.
+    """Fit squared-error boosted trees to feature rows. These are read twice.
 
-    The rows are dealt out by key, so the model does not depend on how they were laid out, and a
-    repeated task draws the same sample.
+    The rows are dealt out by key and checkpointed, so the model does not depend on how they were
+    laid out, and a task that is repeated draws the same sample.
     """
     spark, size = rows.sparkSession, rows.count()
     if size == 0:
         raise TooFewRowsError(f"No rows to fit on: an area needs over {WARM_UP_ROWS} counted days")
-    # MLlib checkpoints the running predictions there; a long run would overflow its lineage.
-    shared_folder(spark)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regressor = GBTRegressor(
         labelCol=COUNT,
@@ -62,8 +60,8 @@ def fit(
         seed=SEED,
     )
     dealt = rows.repartition(_task_count(spark, size), *DAY_AND_AREA)
-    trees = regressor.fit(assembler.transform(dealt.sortWithinPartitions(*DAY_AND_AREA)))
-    return PipelineModel([assembler, trees])
+    vectors = assembler.transform(dealt.sortWithinPartitions(*DAY_AND_AREA))
+    return PipelineModel([assembler, regressor.fit(materialize(vectors.select(COUNT, "features")))])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:

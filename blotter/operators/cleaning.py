@@ -78,11 +78,13 @@ def stored_columns(rows: DataFrame) -> list[Column]:
     return [conform(column).alias(column.name) for column in INCIDENTS]
 
 
-def new_incidents(silver: DataFrame, stored: DataFrame) -> DataFrame:
-    """What loading the batches one by one would insert: the earliest row of each new id."""
+def new_incidents(silver: DataFrame, *stored: DataFrame) -> DataFrame:
+    """What loading the batches one by one would insert: the earliest row of each id not stored."""
     offered = silver.where(F.col("id").isNotNull()).select(BATCH, *stored_columns(silver))
-    known = narrowed_to(stored, silver, ["id"])
-    return absent_from(first_per_key(offered, ["id"], [BATCH]), known, ["id"]).drop(BATCH)
+    new = first_per_key(offered, ["id"], [BATCH]).drop(BATCH)
+    for known in stored:
+        new = absent_from(new, narrowed_to(known, silver, ["id"]), ["id"])
+    return new
 
 
 def defect() -> Column:

@@ -113,7 +113,8 @@ def record_texts(pages: DataFrame) -> DataFrame:
 def records(pages: DataFrame) -> DataFrame:
     """One row per record with its values as sent, and the required keys that it lacks.
 
-    Keys match case-sensitively. A number becomes text, and a flag that is no JSON boolean null.
+    Keys match case-sensitively, and a flag that is no JSON boolean is null. A number becomes text;
+    one with a fraction or an exponent is spelled as Java prints it, so ``1.50`` becomes ``1.5``.
     """
     has_gap = reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS))
     return (

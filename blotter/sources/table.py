@@ -123,9 +123,14 @@ class Table:
         return base.unionByName(rows)
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that ``append`` has added after that version."""
+        """The rows that ``append`` has added after that version.
+
+        Once their folders have been compacted and expired, all rows have to stand in for them.
+        """
         later = map(self._contents_of, range(version + 1, self.version + 1))
-        return self._scan([folder for contents in later for folder in contents.appended])
+        folders = [folder for contents in later for folder in contents.appended]
+        are_kept = all(map(Location(self.spark, self.path).has, folders))
+        return self._scan(folders) if are_kept else self.read()
 
     def partitions(self) -> list[str]:
         """The partitions that have rows or were explicitly written empty."""

@@ -12,7 +12,7 @@ from blotter import schemas
 from tests.rows import attempt, page, record, without, write_parquet
 
 AREAS = [-2, 0, 3, 7, 12, 43, 100, 5_000_000_000]
-TYPES = ["THEFT", "THEFT", "THEFT", "theft", "THEFT ", "", "CAFÉ", "CAFÉ", "\U0001f6b2"]
+TYPES = ["THEFT", "THEFT", "THEFT", "theft", "THEFT ", "", "CAF\u00c9", "CAFE\u0301", "\U0001f6b2"]
 FLAGS = [True, False, None]
 # A time that some zones skip, and one that they have twice.
 CLOCK_CHANGES = [datetime(2026, 3, 8, 2, 30), datetime(2025, 11, 2, 1, 30)]

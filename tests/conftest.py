@@ -25,12 +25,13 @@ FOR_MANY_TINY_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Denver")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config(map=FOR_MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")

@@ -20,6 +20,7 @@ from blotter.schemas import INCIDENTS, SILVER_BATCHES
 from blotter.session import scratch_folder, settings, small_frame
 from blotter.sources import inputs
 from blotter.sources.database import Database
+from blotter.sources.id_index import rebuild_id_index, stored_ids
 from tests.compare import assert_same_rows
 from tests.rows import RUN_DAY, frame, incident
 
@@ -83,6 +84,24 @@ def test_a_batch_is_broadcast_only_up_to_the_limit(spark, capsys, limit, is_broa
     assert [row.id for row in new.collect()] == ["c"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_indexed_ids_are_not_shuffled_and_later_ones_still_count(spark, lake, capsys):
+    table = lake.incidents()
+    table.append(frame(spark, [incident("a")], INCIDENTS))
+    rebuild_id_index(table)
+    table.append(frame(spark, [incident("b")], INCIDENTS))
+    # The next run starts with an empty catalog.
+    for entry in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {entry.name}")
+    batch = frame(spark, [incident(name, run_date=RUN_DAY) for name in "abc"], SILVER_BATCHES)
+    spark.conf.set(BROADCAST_KEYS_SETTING, "0")
+    new = new_incidents(batch, *stored_ids(table))
+    spark.conf.unset(BROADCAST_KEYS_SETTING)
+    plan = plan_of(new, capsys)
+    assert "Bucketed: true" in plan and plan.count(") Exchange") == 2
+    assert [row.id for row in new.collect()] == ["c"]
+
+
 def test_a_recount_scans_only_the_days_that_gained_incidents(spark, sample_dir, capsys):
     gained = frame(spark, [incident("a", date=datetime(2026, 1, 5, 23))], INCIDENTS)
     plan = plan_of(recount(inputs.INCIDENTS.read(spark, sample_dir), gained), capsys)

@@ -2,6 +2,9 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,10 +17,10 @@ from blotter.ml import forecast
 from blotter.ml.model import load_model
 from blotter.plans import quality_sql, streams, streams_sql
 from blotter.retries import Retries
-from blotter.schemas import BRONZE_BATCHES, FEED_PAGES
+from blotter.schemas import BRONZE_BATCHES, DAILY_COUNTS, FEED_PAGES
 from blotter.sources import inputs
 from blotter.sources.versions import Versions
-from blotter.streaming import area_totals, ingest
+from blotter.streaming import area_totals, ingest, serving
 from blotter.streaming.arrivals import Arrivals
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.rows import bronze_row, page, record, without, write_parquet
@@ -124,6 +127,30 @@ def test_a_day_that_loses_its_only_incident_disappears(lake, tmp_path):
     assert_same_rows(rates.drop("date"), [(8, 1, 1.0, 0.0)])
 
 
+def test_a_job_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_and_wait(day):
+        count = {"date": date(2026, 3, day), "community_area": 7, "crime_count": 2 * day}
+        draft = write_parquet(tmp_path / "draft.parquet", [count], DAILY_COUNTS)
+        Path(draft).rename(inbox / f"{day}.parquet")
+        deadline = time.monotonic() + 60
+        while lake.table("serving_state").version < day and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        arrivals = Arrivals(str(inbox), interval="1 second")
+        job = pool.submit(serving.track_serving_state, lake, arrivals)
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().select("history_rows", "lag_1", "lag_7"), [(2, 4.0, 3.0)])
+
+
 def test_a_file_without_a_required_column_stops_the_load(lake, tmp_path):
     schema = StructType([column for column in BRONZE_BATCHES if column.name != "beat"])
     path = write_parquet(tmp_path / "in box" / "a+b.parquet", [bronze_row(1, "a")], schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.errors import ConcurrentWriteError, MissingTableError
 from blotter.schemas import DAILY_COUNTS, DAY_AND_AREA
 from blotter.session import small_frame
+from blotter.sources.files import Location
 from blotter.sources.versions import Versions
 from tests.compare import assert_same_rows
 
@@ -83,7 +84,7 @@ def test_a_path_that_does_not_exist_is_not_adopted(lake, tmp_path):
     assert not lake.incidents().exists
 
 
-def test_compaction_keeps_progress_and_does_not_count_as_an_append(lake, counts):
+def test_compaction_keeps_progress_and_does_not_count_as_an_append(lake, counts, monkeypatch):
     table = lake.daily_counts()
     table.append(counts((JANUARY, 1, 1)), {"source": 1})
     table.append(counts((JANUARY, 2, 1)))
@@ -91,6 +92,9 @@ def test_compaction_keeps_progress_and_does_not_count_as_an_append(lake, counts)
     assert len(table.read().inputFiles()) == 1
     assert lake.daily_counts().progress == {"source": 1}
     assert_same_rows(table.appended_since(1), [(JANUARY, 2, 1)])
+    # As if the folders that compaction superseded had been expired.
+    monkeypatch.setattr(Location, "has", lambda *_: False)
+    assert_same_rows(table.appended_since(1), [(JANUARY, 1, 1), (JANUARY, 2, 1)])
 
 
 def test_only_folders_that_no_kept_version_uses_are_superseded(lake, counts):
