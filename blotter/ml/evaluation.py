@@ -50,6 +50,43 @@ def describe_features(split: Split) -> DataFrame:
     )
 
 
+def input_drift(training: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per feature, how far the inputs of a forecast lie from those of the training rows.
+
+    ``shift`` is the difference of the means in training standard deviations. ``outside_range``
+    counts the serving rows beyond the training values, which trees treat like the nearest one.
+    """
+
+    def values(rows: DataFrame) -> DataFrame:
+        as_numbers = rows.select(*(F.col(name).cast("double") for name in FEATURES))
+        return as_numbers.unpivot([], FEATURES, "feature", "value")
+
+    value = F.col("value")
+    statistics = F.struct(
+        F.avg(value).alias("mean"),
+        F.when(varies(value), F.stddev_pop(value)).alias("spread"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    per_feature = values(training).groupBy("feature").agg(statistics.alias("statistics"))
+    # A map of 15 entries; a join on the feature would send all rows to 15 tasks.
+    lookup = per_feature.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    seen = F.col("seen")
+    return (
+        values(serving)
+        .withColumn("lookup", lookup)
+        .withColumn("seen", F.try_element_at("lookup", "feature"))
+        .groupBy("feature")
+        .agg(
+            F.max(seen.mean).alias("training_mean"),
+            F.avg(value).alias("serving_mean"),
+            ((F.avg(value) - F.max(seen.mean)) / F.max(seen.spread)).alias("shift"),
+            F.count("*").alias("serving_rows"),
+            F.count_if(~value.between(seen.low, seen.high)).alias("outside_range"),
+        )
+    )
+
+
 def errors_by_area(split: Split, setting: Setting = Setting()) -> DataFrame:
     """Fit on the training part and report the errors and the bias in each held-out area."""
     bias = F.avg(F.col("prediction") - F.col(COUNT)).alias("bias")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.etl.feature_table import extend_features, feature_table
-from blotter.ml.evaluation import describe_features
+from blotter.ml.evaluation import describe_features, input_drift
 from blotter.ml.forecast import current_states
 from blotter.ml.training import split_features
 from blotter.operators import features, panel
@@ -90,3 +90,9 @@ def append_new_feature_rows(
 def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the history features of the training rows with those of the held-out rows."""
     return describe_features(split_features(*inputs.stored_tables(spark, data_dir)))
+
+
+def forecast_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per feature, where the coming forecast asks the model about values it never saw."""
+    split = split_features(*inputs.stored_tables(spark, data_dir))
+    return input_drift(split.train, serving_features(spark, data_dir))

@@ -78,3 +78,21 @@ SELECT split, feature, count(*) AS feature_rows, avg(value) AS mean, stddev_pop(
         THEN corr(value, crime_count) END AS correlation
 FROM split_rows UNPIVOT (value FOR feature IN ({_HISTORY_AND_RATES})) GROUP BY 1, 2
 """
+
+_ONE_ROW_PER_FEATURE = f"""UNPIVOT (value FOR feature IN (
+    community_area, day_of_week, month, day, quarter, week_of_year, is_weekend, season,
+    {_HISTORY_AND_RATES}
+))"""
+
+INPUT_DRIFT = f"""
+WITH {SPLIT_ROWS},
+seen AS (
+    SELECT feature, avg(value) AS mean, stddev_pop(value) AS spread,
+        min(value) AS low, max(value) AS high
+    FROM split_rows {_ONE_ROW_PER_FEATURE} WHERE split = 'train' GROUP BY 1
+), asked AS (FROM ({SERVING_ROWS}) {_ONE_ROW_PER_FEATURE})
+SELECT feature, mean AS training_mean, avg(value) AS serving_mean,
+    CASE WHEN low < high THEN (avg(value) - mean) / spread END AS shift,
+    count(*) AS serving_rows, count(*) FILTER (value < low OR value > high) AS outside_range
+FROM asked LEFT JOIN seen USING (feature) GROUP BY feature, mean, spread, low, high
+"""

@@ -38,6 +38,7 @@ SQL_OF_JOB = {
     features.calendar_filled_features: features_sql.CALENDAR_FILLED_ROWS,
     features.append_new_feature_rows: features_sql.APPENDED_ROWS,
     features.feature_label_correlations: features_sql.FEATURE_STATISTICS,
+    features.forecast_input_drift: features_sql.INPUT_DRIFT,
     loads.backfill_load: loads_sql.BACKFILLED_COUNTS,
     loads.daily_incremental_load: loads_sql.DAILY_RUN_TOTALS,
     loads.extract_backfill_snapshot: loads_sql.SNAPSHOT_RECORDS,
