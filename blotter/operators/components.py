@@ -1,13 +1,13 @@
 """Connected components of a graph and of a set of grid cells."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_divide
 from blotter.operators.skew import join_lookup
-from blotter.session import materialize
+from blotter.session import materialize, through_table
 
 CELL = ["cell_x", "cell_y"]
 TILE_SIDE = 256
@@ -20,7 +20,7 @@ def _downward(edges: DataFrame) -> DataFrame:
     """Distinct edges from the ``high`` to the ``low`` one of two columns, without loops."""
     one, other = edges.columns
     ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    return through_table(ordered.where(F.col("high") != F.col("low")).distinct())
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -55,28 +55,29 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _label_within_tiles(cells: DataFrame, tile_side: int) -> DataFrame:
     """Add ``piece``: the first cell among those connected to a cell inside its own tile."""
+    tile_key = {"_tile_x": "cell_x", "_tile_y": "cell_y"}
 
-    def label(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop(columns=["_tile_x", "_tile_y"]).sort_values(CELL, ignore_index=True)
-        x, y = tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy()
+    def label(tile: pa.Table) -> pa.Table:
+        tile = tile.drop_columns(list(tile_key)).sort_by([(name, "ascending") for name in CELL])
+        x, y = (tile[name].to_numpy() for name in CELL)
+        # One spare place per column keeps a step past its end from landing in the next column.
         stride = tile_side + 1
-        places = pd.Index((x - x.min()) * stride + (y - y.min()))
-        ends = np.concatenate(
-            [places.get_indexer(places + dx * stride + dy) for dx, dy in _FORWARD_STEPS]
-        )
-        starts, ends = np.flatnonzero(ends >= 0) % len(tile), ends[ends >= 0]
-        first = np.arange(len(tile))
-        while (first[starts] != first[ends]).any():
-            labels = np.array([first[starts], first[ends]])
+        places = (x - x.min()) * stride + (y - y.min())
+        sought = np.concatenate([places + dx * stride + dy for dx, dy in _FORWARD_STEPS])
+        found = np.flatnonzero(np.isin(sought, places))
+        links = np.array([found % len(places), np.searchsorted(places, sought[found])])
+        # Hook the higher label of every link onto the lower one, then shorten the chains.
+        first = np.arange(len(places))
+        while np.not_equal(*(labels := first[links])).any():
             np.minimum.at(first, labels.max(axis=0), labels.min(axis=0))
             first = first[first]
-        return tile.assign(piece_x=x[first], piece_y=y[first])
+        return tile.append_column("piece_x", [x[first]]).append_column("piece_y", [y[first]])
 
-    tiles = {f"_tile_{axis}": floor_divide(F.col(f"cell_{axis}"), tile_side) for axis in "xy"}
+    schema = f"{cells.schema.toNullable().toDDL()}, piece_x long, piece_y long"
     return (
-        cells.withColumns(tiles)
-        .groupBy(*tiles)
-        .applyInPandas(label, f"{cells.schema.toNullable().toDDL()}, piece_x long, piece_y long")
+        cells.withColumns({key: floor_divide(F.col(of), tile_side) for key, of in tile_key.items()})
+        .groupBy(*tile_key)
+        .applyInArrow(label, schema)
         .withColumn("piece", F.struct(F.col("piece_x").alias("x"), F.col("piece_y").alias("y")))
         .drop("piece_x", "piece_y")
     )

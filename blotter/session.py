@@ -61,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def through_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for loops, by way of a Parquet table in the shared folder.
+
+    A checkpoint keeps Spark's estimate of its size. Each self-join squares that number, until after
+    some twenty passes planning is all long multiplication. A table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost pieces are recomputed from lineage."""

@@ -2,7 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
-from itertools import product
+from itertools import pairwise, product
 from types import SimpleNamespace
 
 import pytest
@@ -109,10 +109,11 @@ def test_a_recount_scans_only_the_days_that_gained_incidents(spark, sample_dir,
 
 
 def test_a_long_chain_in_random_order_is_one_component(spark):
-    nodes = random.Random(1).sample(range(300), 300)
-    edges = [*zip(nodes, nodes[1:], strict=False), (500, 400), (400, 500), (600, 600)]
+    # Long enough to need more passes than Spark could plan with compounding size estimates.
+    nodes = random.Random(1).sample(range(20_000), 20_000)
+    edges = [*pairwise(nodes), (-4, -5), (-5, -4), (-6, -6)]
     roots = component_roots(small_frame(spark, edges, "one long, other long"))
-    assert_same_rows(roots, [*((node, 0) for node in range(1, 300)), (500, 400)])
+    assert_same_rows(roots, [*((node, 0) for node in range(1, 20_000)), (-4, -5)])
 
 
 @pytest.mark.parametrize("tile_side", [4, 256])
