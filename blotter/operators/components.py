@@ -1,4 +1,4 @@
-"""Connected components of a graph and of a set of grid cells."""
+"""Connected components of a set of grid cells."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_divide
-from blotter.operators.skew import join_lookup
-from blotter.session import materialize, through_table
+from blotter.operators.graph import component_roots
+from blotter.session import materialize
 
 CELL = ["cell_x", "cell_y"]
 TILE_SIDE = 256
@@ -16,43 +16,6 @@ TILE_SIDE = 256
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct edges from the ``high`` to the ``low`` one of two columns, without loops."""
-    one, other = edges.columns
-    ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return through_table(ordered.where(F.col("high") != F.col("low")).distinct())
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``: the lowest of the node at one ``end`` and all of its neighbours."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    lookup = lowest.withColumnRenamed("node", end)
-    joined = join_lookup(edges, lookup, [end], spread_by=["high", "low"], how="left")
-    return joined.withColumn("lowest", F.coalesce("lowest", end))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has an edge downward has no other edge at all."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return nodes.where((F.col("end") == "high") & (F.col("edges") > 1)).isEmpty()
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column edge list to ``root``, the lowest node connected to it.
-
-    Roots themselves are left out. This alternates the large-star and small-star steps of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014), so the number of passes grows
-    with the logarithm of a chain's length and no neighbourhood is gathered in one place.
-    """
-    edges = _downward(edges)
-    while not _are_stars(edges):
-        edges = _downward(_with_lowest_neighbour(edges, "low").select("high", "lowest"))
-        both_ends = F.explode(F.array("high", "low"))
-        edges = _downward(_with_lowest_neighbour(edges, "high").select(both_ends, "lowest"))
-    return edges.toDF("node", "root")
-
-
 def _label_within_tiles(cells: DataFrame, tile_side: int) -> DataFrame:
     """Add ``piece``: the first cell among those connected to a cell inside its own tile."""
     tile_key = {"_tile_x": "cell_x", "_tile_y": "cell_y"}

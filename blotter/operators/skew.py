@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.blotter.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 MOST_HOT_KEYS = 10_000
+BROADCAST_BYTES_SETTING = "spark.blotter.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+# What a row of a few numbers takes in the hash table of a broadcast join.
+NARROW_ROW_BYTES = 96
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -26,6 +30,12 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.hash}L' for row in largest)})")
 
 
+def _join_on_equal(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    renamed = {name: f"_lookup_{name}" for name in key}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,10 +55,27 @@ def join_lookup(
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         key = [*key, "_salt"]
-    renamed = {name: f"_lookup_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-    return joined.drop("_salt", *renamed.values())
+    return _join_on_equal(rows, lookup, key, how).drop("_salt")
+
+
+def join_stored(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    row_bytes: Column | int = NARROW_ROW_BYTES,
+) -> DataFrame:
+    """``join_lookup`` for a ``lookup`` that is cheap to read twice, and so can be measured first.
+
+    It is broadcast if its ``row_bytes`` add up to ``spark.blotter.broadcastBytes`` at most, which
+    spares ``rows`` the shuffle. The result is the same either way.
+    """
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    if (lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= int(limit):
+        return _join_on_equal(rows, F.broadcast(lookup), key, how)
+    return join_lookup(rows, lookup, key, spread_by=spread_by, how=how)
 
 
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:

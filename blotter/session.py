@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -14,8 +14,12 @@ from blotter.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Computes a frame once and returns it as read back from storage.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(name: str = "blotter") -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to the deployment."""
@@ -61,15 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    with settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def through_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` for loops, by way of a Parquet table in the shared folder.
+    """``materialize`` by way of a Parquet table, which frees the shuffle files that led to it.
 
-    A checkpoint keeps Spark's estimate of its size. Each self-join squares that number, until after
-    some twenty passes planning is all long multiplication. A table has its true size.
+    A table can be read column by column and has its true size. A checkpoint keeps Spark's estimate,
+    which each self-join of a loop squares, until planning is all long multiplication.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``through_table`` for one block, whose tables lie in a new folder that goes at its end."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

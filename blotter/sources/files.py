@@ -43,9 +43,9 @@ class Location:
         with closing(self._storage.open(self._child(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. False if the name is taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         with closing(self._storage.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         return not self.has(name) and self._storage.rename(draft, self._child(name))

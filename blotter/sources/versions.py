@@ -36,5 +36,5 @@ class Versions:
 
     def publish(self, version: int, content: dict) -> None:
         """Add a marker, unless another writer has taken its number."""
-        if not self._folder.publish_text(f"{version}.json", json.dumps(content)):
+        if not self._folder.publish(f"{version}.json", json.dumps(content).encode()):
             raise ConcurrentWriteError(f"Version {version} of {self.path} exists already")

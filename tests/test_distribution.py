@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
 from blotter.operators.cleaning import new_incidents
-from blotter.operators.components import cluster_cells, component_roots
+from blotter.operators.components import cluster_cells
+from blotter.operators.graph import component_roots
 from blotter.operators.keys import BROADCAST_KEYS_SETTING
 from blotter.operators.ordering import newest_first, number_rows
 from blotter.operators.panel import recount
