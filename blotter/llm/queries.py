@@ -7,7 +7,17 @@ A job that stores something takes ``output_dir`` and otherwise uses a new folder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, pieces, quality, sharding
+from blotter.llm import (
+    fuzzy_lines,
+    language,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    sharding,
+    substrings,
+    training_order,
+)
 from blotter.llm.corpus import DOCUMENTS
 from blotter.llm.hash_index import HashIndex
 from blotter.operators.skew import use_all_cores
@@ -18,6 +28,24 @@ def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(DOCUMENTS.read(spark, data_dir), "doc_id")
 
 
+def training_order_shards(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as shuffled sequences of 2,048 ids. Returns a row for every slot."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return training_order.write_training_order(docs, output_dir or scratch_folder(spark))
+
+
+def pfair_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream as long as the corpus, with each source weighted by the square root of its size.
+
+    Documents that the stream does not reach are listed too, with a null ``position``.
+    """
+    docs = DOCUMENTS.read(spark, data_dir)
+    stream = through_table(mixing.schedule(docs, mixing.tempered(mixing.source_sizes(docs))))
+    return stream.unionByName(mixing.left_out(docs, stream), allowMissingColumns=True)
+
+
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
@@ -30,6 +58,11 @@ def sentencepiece_round_trip(
     )
 
 
+def weighted_minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of equal and nearly equal texts, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
@@ -68,6 +101,13 @@ def virtual_slot_shards(
     )
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier line, exactly or nearly."""
+    cleaned = fuzzy_lines.deduplicate_lines(DOCUMENTS.read(spark, data_dir))
+    removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return cleaned.select("doc_id", removed, "removed_lines", "text")
+
+
 def hash_index_dedup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,3 +138,8 @@ def quality_ledger(
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quality rule, the documents and words whose fate hangs on it alone."""
     return quality.ablations(quality_ledger(spark, data_dir))
+
+
+def chunked_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier document has, and their spans."""
+    return substrings.remove_repeated_passages(DOCUMENTS.read(spark, data_dir))
