@@ -37,14 +37,18 @@ def _is_letter() -> np.ndarray:
     return np.char.isalpha(all_characters())
 
 
-def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text in ascending order, and their counts; none without letters."""
+def _triples(text: str) -> np.ndarray:
+    """The three-letter n-gram that starts at each letter and at the blank before each word."""
     points = code_points(f"{text.lower()} ")
     is_letter = _is_letter()[points]
     words = np.where(is_letter, points, ord(" "))[is_letter | np.roll(is_letter, 1)]
     padded = np.concatenate([[ord(" ")], words, [ord(" ")]]).astype(np.int64)
-    triples = (padded[:-2] << _POINT_BITS | padded[1:-1]) << _POINT_BITS | padded[2:]
-    orders = [np.unique(triples, return_counts=True)]
+    return (padded[:-2] << _POINT_BITS | padded[1:-1]) << _POINT_BITS | padded[2:]
+
+
+def _count_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and their counts; none if there is no letter."""
+    orders = [np.unique(np.concatenate([*map(_triples, texts)]), return_counts=True)]
     # Shorter n-grams are the beginnings of longer ones, so they need no sort of their own.
     for _ in range(2):
         grams, counts = orders[0]
@@ -56,7 +60,7 @@ def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_by_language(batch: pa.RecordBatch) -> dict:
     texts = pa.table(batch).group_by("lang").aggregate([("text", "list")])
-    grams, counts = zip(*(_count_grams(" ".join(own)) for own in texts["text_list"].to_pylist()))
+    grams, counts = zip(*map(_count_grams, texts["text_list"].to_pylist()))
     owners = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
     return {
         "lang": texts["lang"].combine_chunks().take(owners),
@@ -95,7 +99,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
 
 
 def _nearest(text: str, profiles: Profiles) -> tuple[str, float]:
-    grams, counts = _count_grams(text)
+    grams, counts = _count_grams([text])
     if not len(grams) or not profiles.languages:
         return UNDETERMINED, 0.0
     size = profiles.grams.shape[1]
