@@ -7,27 +7,39 @@ Each reader therefore checks the shape first and leaves only the range check to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.functions.arithmetic import finite_or_null
+
 TIMESTAMP_SHAPE = r"(?!0000)\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?"
-# More than 308 digits before the point could overflow a double.
-DECIMAL_SHAPE = r"[+-]?(?:\d{1,308}(?:\.\d*)?|\.\d+)"
-WHOLE_NUMBER_SHAPE = r"[+-]?(?:\d+(?:\.0*)?|\.0+)"
+# The groups are the digits before the point, those after it, and the exponent.
+DECIMAL_SHAPE = r"[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?"
+PLAIN_WHOLE_SHAPE = r"[+-]?\d+(?:\.0*)?"
+
+
+def _text(value: Column) -> Column:
+    return F.trim(value.cast("string"))
 
 
-def _cast_if_shaped(value: Column, shape: str, data_type: str) -> Column:
-    text = F.trim(value.cast("string"))
-    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
+def _has_shape(value: Column, shape: str) -> Column:
+    return _text(value).rlike(rf"\A{shape}\z")
 
 
 def parse_timestamp(value: Column) -> Column:
     """A real ``yyyy-MM-dd``, optionally followed by ``T`` or a space and ``HH:mm:ss[.f]``."""
-    return _cast_if_shaped(value, TIMESTAMP_SHAPE, "timestamp_ntz")
+    return F.when(_has_shape(value, TIMESTAMP_SHAPE), _text(value).try_cast("timestamp_ntz"))
 
 
 def parse_decimal(value: Column) -> Column:
-    """A finite number in plain decimal notation."""
-    return _cast_if_shaped(value, DECIMAL_SHAPE, "double")
+    """A finite number in decimal notation, with or without an exponent."""
+    return F.when(_has_shape(value, DECIMAL_SHAPE), finite_or_null(_text(value).try_cast("double")))
 
 
 def parse_whole_number(value: Column) -> Column:
-    """A decimal with a whole value: ``007`` is 7, ``12.0`` is 12 and ``12.5`` is null."""
-    return _cast_if_shaped(value, WHOLE_NUMBER_SHAPE, "decimal(19,0)").try_cast("long")
+    """A decimal whose value is exactly a long: ``007``, ``12.0`` and ``1.5e1``, not ``12.5``."""
+    text = _text(value)
+    digits = F.rtrim(F.regexp_replace(text, DECIMAL_SHAPE, "$1$2"), F.lit("0"))
+    places_after_point = F.length(digits) - F.length(F.regexp_extract(text, DECIMAL_SHAPE, 1))
+    exponent = F.regexp_extract(text, DECIMAL_SHAPE, 3).try_cast("short")
+    number = text.try_cast("decimal(19,0)").try_cast("long")
+    shifted = F.when(digits == "", 0).when(places_after_point <= exponent, number)
+    plain = F.when(_has_shape(value, PLAIN_WHOLE_SHAPE), number)
+    return plain.when(_has_shape(value, DECIMAL_SHAPE), shifted)

@@ -24,6 +24,12 @@ BAD_VERDICTS = ("no_answer", "http_error", "malformed")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end-of-page-7f3c9a51"
 
+# The numbers that Spark's JSON reader would spell in its own way.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# All up to the next such number that follows a colon outside of any string, and that number.
+_NEXT_RESPELLED = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+
 
 def _elements(body: Column) -> Column:
     """The text of each element, if the whole body is one JSON array; else null.
@@ -40,7 +46,7 @@ def _elements(body: Column) -> Column:
     return F.transform(parsed_once, first_half)[0]
 
 
-def _with_objects(pages: DataFrame) -> DataFrame:
+def _with_objects(pages: DataFrame, new_body: Column | None = None) -> DataFrame:
     """Add ``objects``: per array element its JSON text if it is an object, else null.
 
     The column itself is null for a page that is not usable.
@@ -57,6 +63,7 @@ def _with_objects(pages: DataFrame) -> DataFrame:
     )
     return (
         use_all_cores(pages, "page_id")
+        .withColumn("body", body if new_body is None else new_body)
         .withColumn("_elements", F.when(F.col("http_status") == HTTP_OK, _elements(body)))
         .withColumn("objects", objects)
         .drop("_elements")
@@ -97,10 +104,10 @@ def _unpacked(struct: Column) -> Column:
     return F.inline_outer(F.array(struct))
 
 
-def record_texts(pages: DataFrame) -> DataFrame:
+def record_texts(pages: DataFrame, new_body: Column | None = None) -> DataFrame:
     """One row per record: its page, run date, position in the array and JSON ``text``."""
     return (
-        _with_objects(pages)
+        _with_objects(pages, new_body)
         .select(
             "page_id",
             day_of("fetched_at").alias(BATCH),
@@ -110,30 +117,49 @@ def record_texts(pages: DataFrame) -> DataFrame:
     )
 
 
-def records(pages: DataFrame) -> DataFrame:
-    """One row per record with its values as sent, and the required keys that it lacks.
+def _texts_with_numbers_quoted(pages: DataFrame) -> DataFrame:
+    """``record_texts`` with numbers turned into strings, which makes no page more or less valid."""
+    body = F.col("body")
+    quoted = F.regexp_replace(body, _NEXT_RESPELLED, '$1"$2"')
+    may_have_one = body.rlike(rf'"\s*+:\s*+{_RESPELLED}')
+    return record_texts(pages, F.when(may_have_one, quoted).otherwise(body))
 
-    Keys match case-sensitively, and a flag that is no JSON boolean is null. A number becomes text;
-    one with a fraction or an exponent is spelled as Java prints it, so ``1.50`` becomes ``1.5``.
-    """
+
+def _parsed(texts: DataFrame) -> DataFrame:
     has_gap = reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS))
     return (
-        record_texts(pages)
-        .select("*", _unpacked(F.from_json("text", FEED_RECORD)))
+        texts.select("*", _unpacked(F.from_json("text", FEED_RECORD)))
         .withColumn(ABSENT, F.when(has_gap, absent_required(F.json_object_keys("text"))))
         .drop("text")
     )
 
 
-def within_window(
-    rows: DataFrame, mode: Mode, as_of: Column, limit: int | None = None
+def records(pages: DataFrame) -> DataFrame:
+    """One row per record with its values as sent, and the required keys that it lacks.
+
+    Keys match case-sensitively, a flag that is no JSON boolean is null and a number keeps its text.
+    """
+    return _parsed(_texts_with_numbers_quoted(pages))
+
+
+def records_within(
+    pages: DataFrame, mode: Mode, as_of: Column, limit: int | None = None
 ) -> DataFrame:
-    """The records whose date a run at ``as_of`` asks for: all, or the newest ``limit``."""
-    dated = rows.withColumn("_time", parse_timestamp(F.col("date")))
-    dated = dated.where(mode.covers(F.col("_time"), as_of))
-    if limit is not None:
-        dated = newest_first(dated, "_time", ["page_id", "record_index"], limit)
-    return dated.select(*rows.columns)
+    """The ``records`` whose date a run at ``as_of`` asks for: all, or the newest ``limit``."""
+
+    def chosen(rows: DataFrame, date: Column) -> DataFrame:
+        dated = rows.select("*", _unpacked(F.struct(date.alias("_date"))))
+        dated = dated.withColumn("_time", parse_timestamp(F.col("_date")))
+        dated = dated.where(mode.covers(F.col("_time"), as_of))
+        if limit is not None:
+            dated = newest_first(dated, "_time", ["page_id", "record_index"], limit)
+        return dated.select(*rows.columns)
+
+    if mode is Mode.INITIAL:
+        return chosen(records(pages), F.col("date"))
+    # A day is a small part of the feed, so it pays to read the date before the other fields.
+    date_alone = F.from_json("text", "date string")["date"]
+    return _parsed(chosen(_texts_with_numbers_quoted(pages), date_alone))
 
 
 def run_dates(pages: DataFrame) -> DataFrame:

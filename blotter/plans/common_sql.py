@@ -18,7 +18,8 @@ def as_time(text: str) -> str:
 
 def as_decimal(text: str) -> str:
     """The number that a text stands for, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+) *')
+    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(try_cast(trim({text}, ' ') AS DOUBLE))
         THEN try_cast(trim({text}, ' ') AS DOUBLE) END"""
 
 

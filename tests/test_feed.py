@@ -61,7 +61,18 @@ def test_a_body_that_nests_without_end_is_only_malformed(spark):
 
 
 def test_a_number_keeps_its_text(spark):
-    body = '[{"id":12345678901234567890123,"community_area":43.0,"latitude":-24.825930978}]'
-    landed = feed.records(frame(spark, [page(1, body)], FEED_PAGES))
-    expected = [("12345678901234567890123", "43.0", "-24.825930978")]
-    assert_same_rows(landed.select("id", "community_area", "latitude"), expected)
+    sent = ["123456789" * 3, "43.00", "11765432.5", "0.0005", "-0", "-0.0", "1e3", "2E-400"]
+    look_alike = r'say \"a\": 1.50 \\'
+    body = ",".join(f'{{"block":"{look_alike}", "latitude" : {number}}}' for number in sent)
+    landed = feed.records(frame(spark, [page(1, f"[{body}]")], FEED_PAGES))
+    expected = [('say "a": 1.50 \\', number) for number in sent]
+    assert_same_rows(landed.select("block", "latitude"), expected)
+
+
+def test_a_malformed_number_spoils_its_page_and_a_long_page_does_not(spark):
+    # Numbers that are deliberately broken for the test.
+    broken = ["01.5", "1.", "-00", "1.5.2", "1e", ".5"]
+    bodies = [f'[{{"id":1.5,"beat":{text}}}]' for text in broken]
+    bodies.append("[" + '{"id":"a"},' * 30_000 + '{"id":1.50}]')
+    pages = frame(spark, [page(n, body) for n, body in enumerate(bodies)], FEED_PAGES)
+    assert_same_rows(feed.records(pages).groupBy("id").count(), [("a", 30_000), ("1.50", 1)])

@@ -30,13 +30,15 @@ def test_times_are_read_in_the_documented_shapes_only(spark):
 
 def test_codes_must_be_whole_and_keep_every_digit(spark):
     expected = {"007": 7, " 12.0 ": 12, "-3": -3, "9007199254740993": 9007199254740993}
-    expected |= dict.fromkeys(["12.5", "12.000000000000000001", "9" * 19, "1e2", "١٢", "", None])
+    expected |= dict.fromkeys(["12.5", "12.000000000000000001", "9" * 19, "١٢", ".", "", None])
+    expected |= {"1e2": 100, "-1.25E+2": -125, "4300e-2": 43, ".0": 0, "0e999999999999": 0}
+    expected |= dict.fromkeys(["125e-1", "1e19", "1e-999999999", "1e999999999", "1e", "e1"])
     assert evaluate(spark, parsing.parse_whole_number, expected, "string") == expected
 
 
 def test_coordinates_must_be_finite_decimals(spark):
-    expected = {"41.8": 41.8, "-.5 ": -0.5, "3": 3.0}
-    expected |= dict.fromkeys(["NaN", "Infinity", "1d", "24,5", "9" * 400, ".", "", None])
+    expected = {"41.8": 41.8, "-.5 ": -0.5, "3": 3.0, "1e3": 1000.0, "5.0E-4": 0.0005}
+    expected |= dict.fromkeys(["NaN", "Infinity", "1d", "24,5", "9" * 400, "1e400", ".", "", None])
     assert evaluate(spark, parsing.parse_decimal, expected, "string") == expected
 
 
