@@ -3,17 +3,15 @@
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from blotter.errors import RunStopped
 from blotter.etl.loader import Loader
 from blotter.etl.run_log import Outcome
 from blotter.sources.lake import Lake
-from blotter.sources.table import Progress
+from blotter.sources.table import Table
 
 
 class _StoppingLoader(Loader):
-    def _store_counts(self, silver: DataFrame, progress: Progress) -> list[Outcome]:
+    def _store_counts(self, silver: Table, batches: list[date]) -> list[Outcome]:
         raise RunStopped("Stopped after storing the incidents and before storing the counts")
 
 

@@ -9,7 +9,7 @@ from blotter.operators.revisions import winning_versions
 from blotter.schemas import BATCH, INCIDENTS
 from blotter.session import cached
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table, by_month
+from blotter.sources.table import Table, by_day
 
 # Both extra columns are null in the rows that the table started with.
 LATEST_INCIDENTS = (
@@ -19,13 +19,13 @@ LATEST_INCIDENTS = (
 
 def latest_incidents(lake: Lake) -> Table:
     """The table that holds each incident's most recently updated version."""
-    return lake.table("latest_incidents", schema=LATEST_INCIDENTS, partition=by_month("date"))
+    return lake.table("latest_incidents", schema=LATEST_INCIDENTS, partition=by_day("date"))
 
 
 def merge_versions(table: Table, silver: DataFrame) -> None:
     """Insert new ids, and replace a known id's row by one with a strictly later ``updated_on``.
 
-    Only the months that hold a replaced row are rewritten.
+    Only the days that hold a replaced row are rewritten.
     """
     offered = silver.select(BATCH, *stored_columns(silver))
     winners = winning_versions(offered, table.read().select("id", "date", "updated_on", "outcome"))

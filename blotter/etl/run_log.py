@@ -6,12 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from enum import StrEnum
+from typing import Protocol
 
-from blotter.errors import ConcurrentWriteError
 from blotter.retries import Retries
-from blotter.schemas import RUN_LOG
-from blotter.session import small_frame
-from blotter.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
@@ -43,8 +40,15 @@ class Outcome:
     message: str | None = None
 
 
+class RunLog(Protocol):
+    """Where attempts are recorded."""
+
+    def append(self, rows: Sequence[tuple]) -> None:
+        """Store rows with the columns of ``schemas.RUN_LOG``."""
+
+
 def run_logged(
-    lake: Lake,
+    log: RunLog,
     process: Process,
     batches: Sequence[date],
     work: Callable[[], list[Outcome]],
@@ -59,16 +63,16 @@ def run_logged(
         except Exception as error:
             message = str(error) or type(error).__name__
             failures = [Outcome(batch, message=message) for batch in batches or [None]]
-            _record(lake, process, FAILED, failures, started)
+            record(log, process, FAILED, failures, started)
             raise
-        _record(lake, process, SUCCESS, outcomes, started)
+        record(log, process, SUCCESS, outcomes, started)
         return outcomes
 
     return retries.run(attempt)
 
 
-def _record(
-    lake: Lake, process: Process, status: str, outcomes: list[Outcome], started: float
+def record(
+    log: RunLog, process: Process, status: str, outcomes: list[Outcome], started: float
 ) -> None:
     """Append to the run log. Being unable to log never fails a stage."""
     if not outcomes:
@@ -82,7 +86,6 @@ def _record(
     ]
     logger.info("%s: %s for %d batch(es)", process, status, len(outcomes))
     try:
-        rows = small_frame(lake.spark, entries, RUN_LOG).coalesce(1)
-        Retries(delay_sec=0).run(lambda: lake.run_log().append(rows), on=ConcurrentWriteError)
+        log.append(entries)
     except Exception:
         logger.exception("Could not write the run log of %s", process)

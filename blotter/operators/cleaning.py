@@ -1,5 +1,7 @@
 """From landed (bronze) rows to typed, de-duplicated and complete (silver) rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, TimestampNTZType
@@ -78,13 +80,19 @@ def stored_columns(rows: DataFrame) -> list[Column]:
     return [conform(column).alias(column.name) for column in INCIDENTS]
 
 
-def new_incidents(silver: DataFrame, *stored: DataFrame) -> DataFrame:
-    """What loading the batches one by one would insert: the earliest row of each id not stored."""
-    offered = silver.where(F.col("id").isNotNull()).select(BATCH, *stored_columns(silver))
-    new = first_per_key(offered, ["id"], [BATCH]).drop(BATCH)
+def new_incidents(
+    silver: DataFrame, *stored: DataFrame, batch_sizes: Sequence[int] = ()
+) -> DataFrame:
+    """What loading the batches one by one would insert: the earliest row of each id not stored.
+
+    Known ``batch_sizes`` save a count, and the shuffle too if there is just one batch.
+    """
+    new = silver.where(F.col("id").isNotNull()).select(BATCH, *stored_columns(silver))
+    if len(batch_sizes) != 1:
+        new = first_per_key(new, ["id"], [BATCH])
     for known in stored:
-        new = absent_from(new, narrowed_to(known, silver, ["id"]), ["id"])
-    return new
+        new = absent_from(new, narrowed_to(known, silver, ["id"], sum(batch_sizes) or None), ["id"])
+    return new.drop(BATCH)
 
 
 def defect() -> Column:

@@ -43,15 +43,17 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
-def narrowed_to(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], offered_rows: int | None = None
+) -> DataFrame:
     """Part of ``stored`` that holds at least the rows whose key is ``offered``.
 
     It spares a small batch the shuffle of a large table. Up to ``spark.blotter.broadcastKeys``
     offered rows, the 8-byte hashes of their keys are broadcast to filter the scan. Beyond that,
-    all of ``stored`` is returned. ``offered`` is counted first, so it should be cheap to read.
+    all of ``stored`` is returned. ``offered`` is counted first unless its size is given.
     """
     limit = stored.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
-    if offered.count() > int(limit):
+    if (offered.count() if offered_rows is None else offered_rows) > int(limit):
         return stored
     hashes = F.broadcast(offered.select(F.xxhash64(*key).alias("_hash")))
     return stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")

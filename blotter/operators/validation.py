@@ -1,16 +1,20 @@
 """Checks that a batch has the required columns.
 
 Reading with a schema makes an absent key look like a null value, so each record carries the
-required names that it lacked. A batch lacks a column if every one of its records does.
+required names that it lacked. A batch lacks a column if every one of its records does, or every one
+of its files.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.errors import MissingColumnsError
 from blotter.schemas import BATCH, REQUIRED_COLUMNS
+from blotter.session import settings
 
 ABSENT = "absent_columns"
 
@@ -35,21 +39,33 @@ def lacked_by_all(absent: Column) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def check_batches(rows: DataFrame) -> DataFrame:
-    """One row per batch: its number of ``records`` and its ``missing`` columns."""
-    if ABSENT in rows.columns:
-        missing = lacked_by_all(F.col(ABSENT))
-    else:
-        missing = F.lit(missing_from(rows.columns)).cast("array<string>")
-    return rows.groupBy(BATCH).agg(F.count("*").alias("records"), missing.alias("missing"))
+def check_batches(records: DataFrame) -> DataFrame:
+    """One row per batch of feed records: its number of ``records`` and its ``missing`` columns."""
+    missing = lacked_by_all(F.col(ABSENT)).alias("missing")
+    return records.groupBy(BATCH).agg(F.count("*").alias("records"), missing)
 
 
-def require_columns(missing_by_batch: Mapping[object, Sequence[str]]) -> None:
-    """Fail, naming every batch that lacks something and what it lacks."""
-    faults = [
-        f"{batch} lacks {', '.join(missing)}"
-        for batch, missing in missing_by_batch.items()
-        if missing
-    ]
-    if faults:
-        raise MissingColumnsError(f"Required columns are absent: {'; '.join(sorted(faults))}")
+def missing_by_batch(rows: DataFrame, file: Column) -> dict[date, list[str]]:
+    """For each batch of stored rows, the required columns that its records or its files lack.
+
+    A column that the files lack reads as all null, so only for a batch with such a column are the
+    schemas of its files looked up. ``file`` is the address of each row's file.
+    """
+    spark = rows.sparkSession
+    absent = F.col(ABSENT) if ABSENT in rows.columns else F.lit(None).cast("array<string>")
+    values = [F.count(name) if name in rows.columns else F.lit(0) for name in REQUIRED_COLUMNS]
+    is_suspect = F.least(*values) == 0
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        found = rows.groupBy(BATCH).agg(lacked_by_all(absent), is_suspect).collect()
+        missing = {batch: lacked for batch, lacked, _ in found}
+        for batch in [batch for batch, lacked, suspect in found if suspect and not lacked]:
+            files = rows.where(F.col(BATCH) == batch).select(file).distinct().collect()
+            own = spark.read.parquet(*(unquote(path) for (path,) in files), mergeSchema=True)
+            missing[batch] = missing_from(own.columns)
+    return missing
+
+
+def columns_error(missing: Mapping[date, Sequence[str]]) -> MissingColumnsError:
+    """The error that names these batches and what each of them lacks."""
+    faults = [f"{batch} lacks {', '.join(names)}" for batch, names in sorted(missing.items())]
+    return MissingColumnsError(f"Required columns are absent: {'; '.join(faults)}")

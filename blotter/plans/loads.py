@@ -1,14 +1,17 @@
 """The backfill, the daily run and their single stages."""
 
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.errors import MissingColumnsError
 from blotter.etl.drill import load_until_stopped
 from blotter.etl.loader import Loader
+from blotter.etl.run_log import SKIPPED_MISSING
 from blotter.operators import panel
-from blotter.schedule import Mode
+from blotter.schedule import DAILY_REACH, Mode
 from blotter.schemas import AREA, BATCH, COUNT, DAY_AND_AREA, INCIDENTS, STAGE_ATTEMPTS
 from blotter.session import small_frame
 from blotter.sources import inputs
@@ -55,10 +58,12 @@ def daily_incremental_load(
     extracted = Loader(lake).run(inputs.FEED_PAGES.read(spark, data_dir), as_of)
     batch = lake.silver().read([as_of.date()] if extracted else [])
     added = lake.incidents().appended_since(0).select("id", F.lit(True).alias("is_added"))
+    counts = lake.daily_counts().read()
+    days = F.col("date").between((as_of - DAILY_REACH).date(), as_of.date())
     return (
         panel.by_day_and_area(batch.join(added, "id", "left"))
         .agg(F.count("*").alias("batch_rows"), F.count("is_added").alias("inserted_rows"))
-        .join(lake.daily_counts().read(), DAY_AND_AREA)
+        .join(counts.where(days), DAY_AND_AREA)
     )
 
 
@@ -143,19 +148,8 @@ def log_stage_runs(
     return lake.run_log().read().select("batch_date", *STAGE_ATTEMPTS.names).drop("run_date")
 
 
-def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Stop a load between its two tables, restart it, and tell what each batch has added.
-
-    The restart knows only where the lake is. The figures are counted from the final tables, so
-    anything lost or stored twice would show.
-    """
-    stopped = _lake_with_batches(spark, data_dir, output_dir)
-    batches = load_until_stopped(stopped)
-    lake = Lake.at(spark, stopped.root)
-    Loader(lake).catch_up()
-
+def _with_additions(lake: Lake, runs: DataFrame) -> DataFrame:
+    """Add to each run the incidents and counts in the stored tables that came with its batch."""
     silver, first_batch = lake.silver().read(), F.min(BATCH).alias(BATCH)
     incidents = (
         lake.incidents()
@@ -171,8 +165,46 @@ def resume_interrupted_load(
         .groupBy(BATCH)
         .agg(F.count("*").alias("count_keys_inserted"), F.sum(COUNT).alias("crime_count_inserted"))
     )
-    days = small_frame(spark, [(day,) for day in batches], f"{BATCH} date")
-    return days.join(incidents, BATCH, "left").join(counts, BATCH, "left").fillna(0)
+    return runs.join(incidents, BATCH, "left").join(counts, BATCH, "left").fillna(0)
+
+
+def resume_interrupted_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stop a load between its two tables, restart it, and tell what each batch has added.
+
+    The restart knows only where the lake is. The figures are counted from the final tables, so
+    anything lost or stored twice would show.
+    """
+    stopped = _lake_with_batches(spark, data_dir, output_dir)
+    batches = load_until_stopped(stopped)
+    lake = Lake.at(spark, stopped.root)
+    Loader(lake).catch_up()
+    return _with_additions(lake, small_frame(spark, [(day,) for day in batches], f"{BATCH} date"))
+
+
+def catch_up_daily_runs(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Extract, clean and load every day of the feed. A day that lacks columns stops no other.
+
+    Returns each day's outcome, its rows before and after cleaning, and what it added to the tables.
+    """
+    lake = Lake.at(spark, output_dir).with_stored_tables(data_dir)
+    loader = Loader(lake)
+    extracted = loader.extract_each_day(inputs.FEED_PAGES.read(spark, data_dir))
+    with suppress(MissingColumnsError):
+        loader.catch_up()
+    silver, skipped = lake.silver(), loader.skipped(run.batch for run in extracted)
+
+    def summary(day: date, fetched: int) -> tuple:
+        if day in skipped and skipped[day].message == SKIPPED_MISSING:
+            return day, "failed" if fetched else "empty", fetched, 0
+        return day, "loaded", fetched, silver.size(day)
+
+    runs = [summary(run.batch, run.rows_fetched) for run in extracted]
+    schema = f"{BATCH} date, outcome string, rows_fetched long, rows_cleaned long"
+    return _with_additions(lake, small_frame(spark, runs, schema))
 
 
 def refresh_touched_daily_counts(

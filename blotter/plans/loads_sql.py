@@ -9,11 +9,12 @@ from blotter.plans.common_sql import (
     as_time,
     cleaned,
 )
+from blotter.schemas import REQUIRED_COLUMNS
 
 _AS_OF = "TIMESTAMP '2026-03-02 06:00:00'"
 _LAST_150_DAYS = f"{as_time('date')} >= {_AS_OF} - INTERVAL 150 DAYS"
 
-_INSERTED_COUNTS = """
+INSERTED_COUNTS = """
 inserted_counts AS (
     SELECT * FROM (
         SELECT date::DATE AS date, community_area, run_date, count(*) AS crime_count
@@ -35,7 +36,7 @@ def _cleaned_run(window: str) -> str:
 BACKFILL_SILVER = _cleaned_run(_LAST_150_DAYS)
 
 BACKFILLED_COUNTS = f"""
-WITH {BACKFILL_SILVER}, {INSERTED}, {_INSERTED_COUNTS},
+WITH {BACKFILL_SILVER}, {INSERTED}, {INSERTED_COUNTS},
 totals AS (
     SELECT date::DATE AS date, community_area, count(*) AS incident_rows
     FROM (
@@ -80,7 +81,7 @@ SELECT {STORED_COLUMNS} FROM raw_crimes UNION ALL SELECT {STORED_COLUMNS} FROM i
 """
 
 LOADED_COUNTS = f"""
-WITH {SILVER}, {_INSERTED_COUNTS}
+WITH {SILVER}, {INSERTED_COUNTS}
 FROM daily_crimes_by_area UNION ALL SELECT * EXCLUDE (run_date) FROM inserted_counts
 """
 
@@ -105,15 +106,39 @@ FROM (
 ) LEFT JOIN sizes USING (run_date)
 """
 
-ADDITIONS_PER_BATCH = f"""
-WITH {SILVER}, {INSERTED}, {_INSERTED_COUNTS}
-SELECT run_date, coalesce(incidents, 0) AS incidents_inserted,
+_RUNS_WITH_ADDITIONS = """
+SELECT runs.*, coalesce(incidents, 0) AS incidents_inserted,
     coalesce(pairs, 0) AS count_keys_inserted, coalesce(total, 0)::BIGINT AS crime_count_inserted
-FROM (SELECT DISTINCT run_date FROM bronze_incidents)
+FROM runs
 LEFT JOIN (SELECT run_date, count(*) AS incidents FROM inserted GROUP BY 1) USING (run_date)
 LEFT JOIN (
     SELECT run_date, count(*) AS pairs, sum(crime_count) AS total FROM inserted_counts GROUP BY 1
-) USING (run_date)
+) USING (run_date)"""
+
+ADDITIONS_PER_BATCH = f"""
+WITH {SILVER}, {INSERTED}, {INSERTED_COUNTS},
+runs AS (SELECT DISTINCT run_date FROM bronze_incidents)
+{_RUNS_WITH_ADDITIONS}
+"""
+
+DAILY_RUN_OUTCOMES = f"""
+WITH {RECORDS},
+landed AS (FROM records WHERE {_day_before("run_date + INTERVAL 6 HOURS")}),
+checked AS (
+    SELECT run_date, count(*) AS fetched,
+        list_has_all(flatten(list(DISTINCT json_keys(element))), {list(REQUIRED_COLUMNS)})
+            AS is_sound
+    FROM landed GROUP BY 1
+), sound AS (FROM landed WHERE run_date IN (SELECT run_date FROM checked WHERE is_sound)),
+silver AS ({cleaned("sound", "page_id, record_index")}), {INSERTED}, {INSERTED_COUNTS},
+runs AS (
+    SELECT run_date,
+        CASE WHEN is_sound THEN 'loaded' WHEN fetched > 0 THEN 'failed' ELSE 'empty' END AS outcome,
+        coalesce(fetched, 0) AS rows_fetched, coalesce(kept, 0) AS rows_cleaned
+    FROM (SELECT DISTINCT run_date FROM arrays) LEFT JOIN checked USING (run_date)
+    LEFT JOIN (SELECT run_date, count(*) AS kept FROM silver GROUP BY 1) USING (run_date)
+)
+{_RUNS_WITH_ADDITIONS}
 """
 
 REFRESHED_COUNTS = f"""

@@ -36,8 +36,7 @@ DAILY_COUNTS = InputTable("daily_crimes_by_area", schemas.DAILY_COUNTS)
 FEED_PAGES = InputTable("feed_pages", schemas.FEED_PAGES)
 STAGE_ATTEMPTS = InputTable("etl_logs", schemas.STAGE_ATTEMPTS)
 FORECAST_REQUESTS = InputTable("forecast_requests", schemas.FORECAST_REQUESTS)
-# A declared schema would hide absent columns from validation.
-BRONZE = InputTable("bronze_incidents")
+BRONZE = InputTable("bronze_incidents", schemas.BRONZE_BATCHES)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

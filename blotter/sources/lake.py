@@ -10,7 +10,8 @@ from blotter import schemas
 from blotter.schedule import Mode
 from blotter.session import scratch_folder
 from blotter.sources import inputs
-from blotter.sources.table import Snapshot, Table, by_month
+from blotter.sources.log_table import LogTable
+from blotter.sources.table import Snapshot, Table, by_day, by_month
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,15 @@ class Lake:
 
     def incidents(self) -> Table:
         """The stored incidents, one row per id."""
-        return self._by_month(inputs.INCIDENTS)
+        return self._stored(inputs.INCIDENTS, by_month("date"))
 
     def daily_counts(self) -> Table:
         """The stored counts, one row per day and area that had an incident."""
-        return self._by_month(inputs.DAILY_COUNTS)
+        return self._stored(inputs.DAILY_COUNTS, by_day("date"))
 
-    def run_log(self) -> Table:
+    def run_log(self) -> LogTable:
         """One row per stage attempt and batch."""
-        return self.table(inputs.STAGE_ATTEMPTS.name, schema=schemas.RUN_LOG)
+        return LogTable(self.spark, inputs.STAGE_ATTEMPTS.path(self.root), schemas.RUN_LOG)
 
     def with_stored_tables(self, data_dir: str) -> Self:
         """Start the incidents and counts as copies of those in ``data_dir``, unless they exist."""
@@ -69,7 +70,7 @@ class Lake:
 
     def with_bronze(self, data_dir: str) -> Self:
         """Start the daily bronze batches as a copy of those in ``data_dir``, unless they exist."""
-        self.bronze().adopt(inputs.BRONZE.path(data_dir))
+        self.bronze().adopt(inputs.BRONZE.path(data_dir), inputs.BRONZE.schema)
         return self
 
     def _batches(self, layer: str, mode: Mode, schema: StructType | None = None) -> Table:
@@ -77,5 +78,5 @@ class Lake:
         path = self.path(f"{layer}_{mode}")
         return kind(self.spark, path, schema=schema, partition=schemas.BATCH)
 
-    def _by_month(self, source: inputs.InputTable) -> Table:
-        return self.table(source.name, schema=source.schema, partition=by_month("date"))
+    def _stored(self, source: inputs.InputTable, partition: str) -> Table:
+        return self.table(source.name, schema=source.schema, partition=partition)

@@ -7,10 +7,12 @@ folders that count. Superseded folders stay in place, so a running reader is nev
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,8 @@ from blotter.sources.versions import Versions
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
+# A longer list of date ranges would cost a scan more than it saves.
+_MOST_RANGES = 32
 _LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 Progress = Mapping[str, str | int]
@@ -38,6 +42,7 @@ class _Contents:
         superseded: The partitions whose rows in ``base`` no longer count.
         folders: The table's own folders by partition, relative to its path.
         appended: The folders that this version appended.
+        sizes: The rows of the partitions that were last written by ``replace_partitions``.
         progress: How far writers have got in their sources.
     """
 
@@ -47,6 +52,7 @@ class _Contents:
     superseded: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     appended: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
     progress: dict[str, str | int] = field(default_factory=dict)
 
 
@@ -55,6 +61,23 @@ def by_month(column: str) -> str:
     return f"trunc(CAST(`{column}` AS DATE), 'month')"
 
 
+def by_day(column: str) -> str:
+    """The partitioning of a table by the day of a date or time column."""
+    return f"CAST(`{column}` AS DATE)"
+
+
+def _date_ranges(first_days: list[str], are_months: bool) -> list[list[date]]:
+    """Half-open ranges that cover these days or months, with neighbours joined."""
+    ranges = []
+    for start in map(date.fromisoformat, first_days):
+        end = (start + timedelta(days=31)).replace(day=1) if are_months else start + timedelta(1)
+        if ranges and ranges[-1][1] == start:
+            ranges[-1][1] = end
+        else:
+            ranges.append([start, end])
+    return ranges if len(ranges) <= _MOST_RANGES else [[ranges[0][0], ranges[-1][1]]]
+
+
 def _names(partitions: Iterable) -> list[str]:
     return sorted({str(partition) for partition in partitions})
 
@@ -119,7 +142,7 @@ class Table:
             return rows
         base = self._read_base()
         if partitions is not None:
-            base = base.where(self._partition.isin(names))
+            base = base.where(self._is_near(names) & self._is_in(names))
         return base.unionByName(rows)
 
     def appended_since(self, version: int) -> DataFrame:
@@ -142,6 +165,15 @@ class Table:
         values = rows.select(self._partition).distinct().collect()
         return _names(value for (value,) in values)
 
+    def size(self, partition: object) -> int:
+        """The number of rows of a partition, without a scan if it was written in one piece."""
+        known = self._contents.sizes.get(str(partition))
+        return self.read([partition]).count() if known is None else known
+
+    def pieces(self) -> int:
+        """The most folders that any partition is spread over."""
+        return max(map(len, self._contents.folders.values()), default=0)
+
     def fingerprint(self, partition: object) -> str:
         """Text that changes whenever the partition's rows do."""
         return ",".join(self._contents.folders.get(str(partition), [self._contents.base or ""]))
@@ -158,18 +190,20 @@ class Table:
         unused = folders_of(versions[keep:]) - folders_of(versions[:keep])
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def adopt(self, parquet_path: str) -> None:
+    def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
         """Start as a copy of Parquet data that is neither moved nor ever changed.
 
-        A table that exists already is left as it is.
+        Without a declared schema it has the columns of all its files. A table that exists already
+        is left as it is.
         """
         if self.exists:
             return
         base = Location(self.spark, parquet_path)
         if not base.exists():
             raise MissingTableError(f"There is no table at {parquet_path}")
-        schema = self._contents.schema or self.spark.read.parquet(base.uri).schema.jsonValue()
-        self._publish(replace(self._contents, schema=schema, base=base.uri))
+        columns = schema.jsonValue() if schema else self._contents.schema
+        columns = columns or self.spark.read.parquet(base.uri, mergeSchema=True).schema.jsonValue()
+        self._publish(replace(self._contents, schema=columns, base=base.uri))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
@@ -185,7 +219,7 @@ class Table:
         """Swap the named partitions for ``rows``. One that gets no rows becomes empty."""
         names = _names(partitions)
         placed = self._gathered(rows) if len(names) > 1 else rows
-        self._commit(self._emptied(names), placed, progress)
+        self._commit(self._emptied(names), placed, progress, counted=names)
 
     def upsert(
         self,
@@ -208,6 +242,25 @@ class Table:
                 rows = others.unionByName(rows, allowMissingColumns=True)
             self._commit(self._emptied(touched), self._gathered(rows), progress)
 
+    def _is_in(self, names: list[str]) -> Column:
+        listed = ", ".join(map(repr, names)) or "NULL"
+        return F.expr(f"({self._contents.partition or repr(WHOLE_TABLE)}) IN ({listed})")
+
+    def _is_near(self, names: list[str]) -> Column:
+        """A wider form of ``_is_in`` on the bare date column, by which Parquet can skip data."""
+        for column in self.schema:
+            are_months = self._contents.partition == by_month(column.name)
+            if names and (are_months or self._contents.partition == by_day(column.name)):
+                # Python has no dates beyond the year 9999.
+                with suppress(ValueError, OverflowError):
+                    kind, name = column.dataType.simpleString(), f"`{column.name}`"
+                    tests = [
+                        f"{name} >= CAST('{start}' AS {kind}) AND {name} < CAST('{end}' AS {kind})"
+                        for start, end in _date_ranges(names, are_months)
+                    ]
+                    return F.expr(" OR ".join(tests))
+        return F.lit(True)
+
     def _emptied(self, names: list[str]) -> _Contents:
         contents = self._contents
         return replace(
@@ -226,19 +279,19 @@ class Table:
     def _contents_of(self, version: int) -> _Contents:
         return _Contents(**self._versions.read(version))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         # Spark lists many folders with a job of its own, which pays off only on a cluster.
         direct = {_LISTING_SETTING: str(len(paths))} if runs_in_one_process(self.spark) else {}
         with settings(self.spark, direct):
-            return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
     def _read_base(self) -> DataFrame:
         base = self.spark.read.schema(self.schema).parquet(self._contents.base)
         superseded = self._contents.superseded
-        return base.where(~self._partition.isin(superseded)) if superseded else base
+        return base.where(~self._is_in(superseded)) if superseded else base
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and tell where each partition went."""
@@ -257,9 +310,23 @@ class Table:
         }
 
     def _commit(
-        self, kept: _Contents, rows: DataFrame, progress: Progress | None, is_append: bool = False
+        self,
+        kept: _Contents,
+        rows: DataFrame,
+        progress: Progress | None,
+        *,
+        is_append: bool = False,
+        counted: Sequence[str] = (),
     ) -> None:
-        written = self._write(rows)
+        tally = Observation()
+        written = self._write(rows.observe(tally, F.count("*")) if len(counted) == 1 else rows)
+        sizes = {n: size for n, size in kept.sizes.items() if kept.folders[n] and n not in written}
+        sizes |= dict.fromkeys(counted, 0)
+        if written and len(counted) == 1:
+            [sizes[counted[0]]] = tally.get.values()
+        elif written and counted:
+            stored = self._scan(list(written.values()), rows.schema)
+            sizes |= dict(stored.groupBy(self._partition.cast("string")).count().collect())
         known = StructType.fromJson(kept.schema) if kept.schema else StructType()
         new_columns = [column for column in rows.schema if column.name not in known.names]
         grown = {name: [*kept.folders.get(name, []), folder] for name, folder in written.items()}
@@ -269,6 +336,7 @@ class Table:
                 schema=StructType([*known, *new_columns]).toNullable().jsonValue(),
                 folders=kept.folders | grown,
                 appended=list(written.values()) if is_append else [],
+                sizes=sizes,
                 progress={**kept.progress, **(progress or {})},
             )
         )

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -66,7 +67,7 @@ def test_a_key_that_no_record_has_fails_the_run_before_loading(lake, feed_of):
     with pytest.raises(MissingColumnsError, match="lacks beat$"):
         Loader(lake, retries=AT_ONCE).run(pages, RUN_TIME)
     assert not lake.silver().exists and not lake.incidents().exists
-    assert logged(lake, "status") == [("success",)] + 4 * [("failed",)]
+    assert logged(lake, "status") == [("success",), ("failed",)]
 
 
 def test_an_empty_extract_does_not_load_the_silver_of_an_earlier_attempt(lake, feed_of):
@@ -74,6 +75,8 @@ def test_an_empty_extract_does_not_load_the_silver_of_an_earlier_attempt(lake, f
     loader.extract(feed_of(record("a")), RUN_TIME)
     loader.transform()
     assert loader.run(feed_of(), RUN_TIME) == 0
+    loader.catch_up()
+    assert loader.load_incidents() == [Outcome(RUN_DAY, message=SKIPPED_MISSING)]
     assert not lake.incidents().exists
 
 
@@ -180,7 +183,7 @@ def test_a_stage_is_retried_until_it_succeeds(lake):
             raise faults.pop(0)
         return [Outcome(RUN_DAY)]
 
-    run_logged(lake, Process.TRANSFORM, [RUN_DAY], work, AT_ONCE)
+    run_logged(lake.run_log(), Process.TRANSFORM, [RUN_DAY], work, AT_ONCE)
     assert logged(lake, "status", "error_message") == [
         ("failed", "made-up fault"),
         ("failed", "another made-up fault"),
@@ -190,9 +193,9 @@ def test_a_stage_is_retried_until_it_succeeds(lake):
 
 def test_a_run_log_that_cannot_be_written_does_not_fail_the_stage(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path))
-    (tmp_path / lake.run_log().name).write_text("a file where the log's folder belongs")
+    Path(lake.run_log().path).write_text("a file where the log's folder belongs")
     done = [Outcome(RUN_DAY, 1, 1)]
-    assert run_logged(lake, Process.TRANSFORM, [RUN_DAY], lambda: done, ONCE) == done
+    assert run_logged(lake.run_log(), Process.TRANSFORM, [RUN_DAY], lambda: done, ONCE) == done
 
 
 def test_a_merge_moves_a_revised_incident_to_its_new_month_and_survives_replay(lake, spark):
@@ -202,3 +205,15 @@ def test_a_merge_moves_a_revised_incident_to_its_new_month_and_survives_replay(l
         merge_versions(latest_incidents(lake), clean(frame(spark, [row], BRONZE_BATCHES)))
     merged = latest_incidents(lake).read().select("id", "date", "source_batch", "outcome")
     assert_same_rows(merged, [("a", datetime(2026, 1, 5), NEXT_DAY, "inserted")])
+
+
+def test_one_correction_rewrites_only_the_days_that_it_touches(lake, spark):
+    rows = [bronze_row(day, str(day), date=f"2026-01-{day}") for day in range(10, 30)]
+    rows.append(bronze_row(1, "neighbour", date="2026-01-12"))
+    moved = bronze_row(1, "12", run_date=NEXT_DAY, date="2026-01-20", updated_on="2026-03-02")
+    merge_versions(latest_incidents(lake), clean(frame(spark, rows, BRONZE_BATCHES)))
+    before = latest_incidents(lake).read().inputFiles()
+    merge_versions(latest_incidents(lake), clean(frame(spark, [moved], BRONZE_BATCHES)))
+    written = set(latest_incidents(lake).read().inputFiles()) - set(before)
+    assert_same_rows(spark.read.parquet(*written).select("id"), [("12",), ("neighbour",)])
+    assert len(ids(latest_incidents(lake))) == len(rows)

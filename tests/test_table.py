@@ -78,6 +78,28 @@ def test_adopted_data_is_neither_copied_nor_changed(lake, counts, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == original
 
 
+@pytest.mark.parametrize("name", ["daily_counts", "incidents"])
+def test_reading_part_of_an_adopted_table_pushes_date_ranges_down(lake, awkward_dir, name, capsys):
+    table = getattr(lake.with_stored_tables(awkward_dir), name)()
+    first, *middle, last = table.partitions()
+    ends = table.read([first, last])
+    ends.explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert f"GreaterThanOrEqual(date,{first}" in pushed and f"(date,{last}" in pushed
+    assert table.partitions_of(ends) == [first, last]
+    parts = [ends, table.read(middle[::2]), table.read(middle[1::2])]
+    assert sum(part.count() for part in parts) == table.read().count()
+
+
+def test_sizes_stay_true_through_every_kind_of_write(lake, counts):
+    table = lake.daily_counts()
+    table.replace_partitions(counts((JANUARY, 1, 1), (FEBRUARY, 1, 1)), [JANUARY, FEBRUARY])
+    table.replace_partitions(counts((MARCH, 1, 1), (MARCH, 2, 1), (MARCH, 3, 1)), [MARCH])
+    table.append(counts((JANUARY, 2, 1)))
+    table.upsert(counts(), DAY_AND_AREA, replacing=counts((FEBRUARY, 1, 1)))
+    assert [lake.daily_counts().size(day) for day in (JANUARY, FEBRUARY, MARCH)] == [2, 0, 3]
+
+
 def test_a_path_that_does_not_exist_is_not_adopted(lake, tmp_path):
     with pytest.raises(MissingTableError):
         lake.with_stored_tables(str(tmp_path))
