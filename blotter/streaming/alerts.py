@@ -6,7 +6,7 @@ from blotter.reports.run_health import bursts, failure_slots
 from blotter.schemas import STAGE_ATTEMPTS
 from blotter.sources.lake import Lake
 from blotter.sources.table import Table, by_month
-from blotter.streaming.arrivals import Arrivals, for_each_batch
+from blotter.streaming.arrivals import Arrivals, MicroBatch, for_each_batch
 
 ALERTS = "failure_bursts"
 
@@ -23,8 +23,8 @@ def track_failure_bursts(lake: Lake, arrivals: Arrivals) -> DataFrame:
         partition = by_month("first_failed_at")
         return lake.table("failure_slots", schema=updates.schema, partition=partition)
 
-    def apply(changed: DataFrame) -> None:
-        slots().upsert(changed, ["process", "slot"])
+    def apply(changed: MicroBatch) -> None:
+        slots().upsert(changed.rows, ["process", "slot"])
         lake.publish(ALERTS, bursts(slots().read()))
 
     arrivals.run(lake, failure_bursts=for_each_batch(updates, apply))

@@ -7,97 +7,105 @@ from pyspark.sql.types import StructType
 from blotter.functions.dates import day_of
 from blotter.operators import cleaning
 from blotter.operators.keys import last_per_key, narrowed_to
-from blotter.operators.panel import RATES, flag_rates
+from blotter.operators.panel import RATES, by_day_and_area, flag_rates, flag_totals
 from blotter.schemas import AREA, BATCH, BRONZE_BATCHES, DAY_AND_AREA, INCIDENTS
 from blotter.session import cached
 from blotter.sources.lake import Lake
-from blotter.sources.table import Table, by_month
-from blotter.streaming.arrivals import Arrivals, for_each_batch
+from blotter.sources.table import Table, by_day
+from blotter.streaming.arrivals import Arrivals, MicroBatch, for_each_batch
 
 WINDOW_DAYS = 7
+# Superseded versions of incidents are cleared out after this many micro-batches.
+COMPACT_EVERY = 24
 
-_LEDGER = (
+_VERSIONS = (
     "id string, version struct<run_date: date, seq: long>, date date, community_area long, "
-    "arrest boolean, domestic boolean, weight int"
-)
-_LIVE_RATES = (
-    "date date, community_area long, incidents long, arrest_rate double, domestic_rate double"
+    "arrest boolean, domestic boolean"
 )
+_DAY_TOTALS = "date date, community_area long, incidents long, arrests long, domestics long"
+_WEEK_TOTALS = "community_area long, window_end date, incidents long, arrests long"
+
+
+def _daily_table(lake: Lake, name: str, columns: str, day: str) -> Table:
+    return lake.table(name, schema=StructType.fromDDL(columns), partition=by_day(day))
+
+
+def _add_to_totals(totals: Table, changes: MicroBatch, key: list[str]) -> None:
+    """Add signed changes, once, to the days that they touch. A key without incidents goes."""
+    if changes.is_in(totals):
+        return
+    sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in key]
+    with cached(changes.rows.select(*totals.schema.names)) as rows:
+        days = totals.partitions_of(rows)
+        summed = totals.read(days).unionByName(rows).groupBy(*key).agg(*sums)
+        totals.replace_partitions(summed.where(F.col("incidents") > 0), days, changes.mark)
 
 
 def track_trailing_weeks(lake: Lake, arrivals: Arrivals, days: int = WINDOW_DAYS) -> DataFrame:
     """Keep each area's incidents and arrests for every window of ``days`` calendar days.
 
-    There is no watermark, so no incident is too late and the newest windows are not held back.
+    The table is the state, so no incident is too late and the newest windows are not held back.
     Returns the table.
     """
-    window_ends = F.sequence(day_of("date"), F.date_add(day_of("date"), days - 1))
-    key = [AREA, "window_end"]
-    totals = (
-        arrivals.read(lake.spark, INCIDENTS)
-        .withColumn("window_end", F.explode(window_ends))
-        .groupBy(*key)
-        .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"))
-    )
 
     def table() -> Table:
-        return lake.table("trailing_weeks", schema=totals.schema, partition=by_month("window_end"))
-
-    writer = for_each_batch(totals, lambda changed: table().upsert(changed, key))
-    arrivals.run(lake, trailing_weeks=writer)
-    return table().read()
+        return _daily_table(lake, "trailing_weeks", _WEEK_TOTALS, "window_end")
 
+    def apply(arrived: MicroBatch) -> None:
+        per_day = by_day_and_area(arrived.rows).agg(*flag_totals())
+        window_ends = F.explode(F.sequence("date", F.date_add("date", days - 1)))
+        changes = arrived._replace(rows=per_day.withColumn("window_end", window_ends))
+        _add_to_totals(table(), changes, [AREA, "window_end"])
 
-def _monthly_table(lake: Lake, name: str, columns: str) -> Table:
-    return lake.table(name, schema=StructType.fromDDL(columns), partition=by_month("date"))
+    arrivals.run(lake, trailing_weeks=for_each_batch(arrivals.read(lake.spark, INCIDENTS), apply))
+    return table().read()
 
 
-def _ledger_entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A weight of 1 for each id's newer version, and of -1 for the version that it displaces."""
+def _version_changes(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each id's newer version with a ``sign`` of 1, and the one that it displaces with -1."""
     offered = last_per_key(messages, ["id"], ["version"])
-    known = narrowed_to(ledger.where(F.col("weight") > 0), messages, ["id"])
+    known = narrowed_to(versions, messages, ["id"])
     values = F.struct(*offered.drop("id").columns)
     new = offered.select("id", values.alias("new"))
     old = last_per_key(known, ["id"], ["version"]).select("id", values.alias("old"))
-    entries = F.array(
-        F.col("new").withField("weight", F.lit(1)), F.col("old").withField("weight", F.lit(-1))
+    signed = F.array(
+        F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1))
     )
     return (
         new.join(old, "id", "left")
         .where(F.col("old").isNull() | (F.col("new.version") > F.col("old.version")))
-        .select("id", F.inline(F.array_compact(entries)))
+        .select("id", F.inline(F.array_compact(signed)))
     )
 
 
-def _rates_of(entries: DataFrame) -> DataFrame:
-    """Totals and rates from weighted entries. A key whose entries cancel out has no row."""
-    weight = F.col("weight")
-    totals = entries.groupBy(*DAY_AND_AREA).agg(
-        F.sum(weight).alias("incidents"),
-        F.sum(F.when(F.col("arrest"), weight).otherwise(0)).alias("arrests"),
-        F.sum(F.when(F.col("domestic"), weight).otherwise(0)).alias("domestics"),
+def _signed_totals(changes: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return changes.groupBy(*DAY_AND_AREA).agg(
+        F.sum(sign).alias("incidents"),
+        F.sum(F.when(F.col("arrest"), sign).otherwise(0)).alias("arrests"),
+        F.sum(F.when(F.col("domestic"), sign).otherwise(0)).alias("domestics"),
     )
-    occupied = totals.where(F.col("incidents") > 0)
-    return occupied.withColumns(flag_rates()).select(*DAY_AND_AREA, "incidents", *RATES)
 
 
-def track_corrected_rates(lake: Lake, arrivals: Arrivals) -> DataFrame:
+def track_corrected_rates(
+    lake: Lake, arrivals: Arrivals, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Keep counts and rates per day and area in which each id's latest message alone counts.
 
-    An append-only ledger enters each version and withdraws it when a later one arrives. The rates
-    of the keys concerned are written before the ledger, so a micro-batch that stops in between
-    finds the same entries when it is repeated. Returns the table.
+    A micro-batch adds its signed changes to the stored totals and then appends its new versions.
+    If it stops in between, its repeat finds the totals marked as done. Returns the rates.
     """
 
-    def apply(messages: DataFrame) -> None:
-        ledger = _monthly_table(lake, "incident_ledger", _LEDGER)
-        with cached(messages), cached(_ledger_entries(messages, ledger.read())) as entries:
-            months = ledger.read(ledger.partitions_of(entries)).unionByName(entries)
-            touched = entries.select(*DAY_AND_AREA).distinct()
-            rates = _rates_of(months).join(touched, DAY_AND_AREA, "left_semi")
-            live = _monthly_table(lake, "live_area_rates", _LIVE_RATES)
-            live.upsert(rates, DAY_AND_AREA, replacing=touched)
-            ledger.append(entries)
+    def totals() -> Table:
+        return _daily_table(lake, "live_area_totals", _DAY_TOTALS, "date")
+
+    def apply(arrived: MicroBatch) -> None:
+        versions = lake.table("incident_versions", schema=StructType.fromDDL(_VERSIONS))
+        with cached(arrived.rows) as new, cached(_version_changes(new, versions.read())) as changes:
+            _add_to_totals(totals(), arrived._replace(rows=_signed_totals(changes)), DAY_AND_AREA)
+            versions.append(changes.where(F.col("sign") > 0).drop("sign"))
+        if versions.pieces() > compact_every:
+            versions.replace(last_per_key(versions.read(), ["id"], ["version"]))
 
     messages = (
         cleaning.typed(arrivals.read(lake.spark, BRONZE_BATCHES))
@@ -112,4 +120,4 @@ def track_corrected_rates(lake: Lake, arrivals: Arrivals) -> DataFrame:
         )
     )
     arrivals.run(lake, corrected_rates=for_each_batch(messages, apply))
-    return _monthly_table(lake, "live_area_rates", _LIVE_RATES).read()
+    return totals().read().withColumns(flag_rates()).select(*DAY_AND_AREA, "incidents", *RATES)

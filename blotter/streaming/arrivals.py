@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from blotter.session import settings
 from blotter.sources.files import Location
 from blotter.sources.lake import Lake
+from blotter.sources.table import Progress, Table
 
 
 @dataclass(frozen=True)
@@ -54,15 +56,28 @@ class Arrivals:
                 query.stop()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands the new or updated rows of each micro-batch to ``apply``.
+class MicroBatch(NamedTuple):
+    """The new or updated ``rows`` of a stream, and a ``mark`` that no other micro-batch has.
 
-    After a stop Spark offers the last micro-batch again, so ``apply`` must be safe to repeat.
+    After a stop Spark offers the last micro-batch again. A write that must not be repeated commits
+    the mark as its progress.
     """
 
-    def handle(rows: DataFrame, _batch_id: int) -> None:
+    rows: DataFrame
+    mark: Progress
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has taken this micro-batch in already."""
+        return self.mark.items() <= table.progress.items()
+
+
+def for_each_batch(stream: DataFrame, apply: Callable[[MicroBatch], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch to ``apply``, which must be safe to repeat."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful stream turns adaptive planning off, but the batch work on its output needs it.
         with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(rows)
+            apply(MicroBatch(rows, {f"stream/{query_id}": batch_id}))
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)

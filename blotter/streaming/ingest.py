@@ -1,20 +1,23 @@
 """Landing and loading by arrival, so that no incident is lost for being late."""
 
+import logging
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
+from blotter.errors import MissingColumnsError
 from blotter.etl.loader import Loader
 from blotter.operators import feed
-from blotter.operators.validation import ABSENT, lacked_by_all, missing_from
+from blotter.operators.validation import ABSENT, missing_by_batch
 from blotter.retries import Retries
-from blotter.schemas import BATCH, BRONZE_BATCHES, FEED_PAGES, REQUIRED_COLUMNS
+from blotter.schemas import BATCH, BRONZE_BATCHES, FEED_PAGES
 from blotter.sources.lake import Lake
-from blotter.streaming.arrivals import Arrivals, for_each_batch
+from blotter.streaming.arrivals import Arrivals, MicroBatch, for_each_batch
+
+logger = logging.getLogger(__name__)
 
 LANDED_RECORDS = "bronze_by_arrival"
 QUARANTINED_PAGES = "quarantined_pages_by_arrival"
@@ -48,38 +51,34 @@ def land_pages(lake: Lake, arrivals: Arrivals) -> DataFrame:
     return lake.spark.read.schema(records.schema).parquet(lake.path(LANDED_RECORDS))
 
 
-def _missing_by_batch(rows: DataFrame) -> dict[date, list[str]]:
-    """The required columns that each batch lacked in the feed, or that its files lack.
-
-    The stream's schema shows the latter as all null. Only for a batch with an all-null column are
-    the files' own schemas looked up.
-    """
-    is_suspect = F.least(*map(F.count, REQUIRED_COLUMNS)) == 0
-    files = F.when(is_suspect, F.collect_set("_file"))
-    batches = rows.groupBy(BATCH).agg(lacked_by_all(F.col(ABSENT)), files).collect()
-
-    def lacked_by_files(paths: list[str] | None) -> list[str]:
-        reader = rows.sparkSession.read.option("mergeSchema", "true")
-        return missing_from(reader.parquet(*map(unquote, paths)).columns) if paths else []
-
-    return {batch: absent or lacked_by_files(paths) for batch, absent, paths in batches}
+def _with_absences_noted(rows: DataFrame) -> DataFrame:
+    """Note in each row what its files lacked, which the stream's schema would otherwise hide."""
+    noted = [
+        F.when(F.col(BATCH) == day, F.lit(names))
+        for day, names in missing_by_batch(rows, F.col("_file")).items()
+        if names
+    ]
+    return rows.withColumn(ABSENT, F.coalesce(ABSENT, *noted)).drop("_file")
 
 
 def load_batches(lake: Lake, arrivals: Arrivals, retries: Retries = Retries()) -> None:
-    """Validate, clean and load whole bronze batches as they arrive, keeping the counts true.
+    """Validate, clean and load bronze batches as they arrive, keeping the counts true.
 
-    The stored tables are the only state. Ids never expire, and a repeated batch changes nothing.
-    The output of ``land_pages`` can be loaded too. A day may then come in several pieces, each of
-    which is cleaned on its own, and silver keeps the last.
+    Arriving rows join their day's bronze batch, which is then cleaned as a whole, so a day may come
+    in pieces, as it does from ``land_pages``. A batch that lacks required columns is logged as
+    failed and stays in bronze, and the stream goes on. Ids never expire.
     """
     loader = Loader(lake, recount=True, retries=retries)
 
-    def load(rows: DataFrame) -> None:
-        missing = _missing_by_batch(rows)
-        batches = sorted(missing)
-        loader.transform_rows(rows.drop("_file"), missing)
-        loader.load_incidents(batches)
-        loader.load_counts(batches)
+    def load(arrived: MicroBatch) -> None:
+        bronze = lake.bronze()
+        if not arrived.is_in(bronze):
+            bronze.append(_with_absences_noted(arrived.rows), arrived.mark)
+        days = [date.fromisoformat(name) for name in bronze.partitions_of(arrived.rows)]
+        try:
+            loader.catch_up(days)
+        except MissingColumnsError as error:
+            logger.error("Set aside: %s", error)
 
     file = F.col("_metadata.file_path")
     stream = arrivals.read(lake.spark, _ARRIVING_BRONZE).withColumn("_file", file)

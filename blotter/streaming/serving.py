@@ -13,9 +13,11 @@ from blotter.schemas import AREA, DAILY_COUNTS, DAY_AND_AREA
 from blotter.session import cached
 from blotter.sources.lake import Lake
 from blotter.sources.table import Table
-from blotter.streaming.arrivals import Arrivals, for_each_batch
+from blotter.streaming.arrivals import Arrivals, MicroBatch, for_each_batch
 
-AREA_BUCKETS = 8
+# A micro-batch reads and rewrites only the buckets of its areas, so there should be several times
+# as many buckets as areas that change at once. A table keeps the number that it was created with.
+AREA_BUCKETS = 64
 
 _STATE = (
     "community_area long, last_date date, history_rows long, lag_1 double, lag_7 double, "
@@ -27,13 +29,14 @@ _FORECASTS = (
 )
 
 
-def _area_table(lake: Lake, name: str, columns: str) -> Table:
-    bucket = f"pmod(xxhash64({AREA}), {AREA_BUCKETS})"
+def _area_table(lake: Lake, name: str, columns: str, buckets: int) -> Table:
+    bucket = f"pmod(xxhash64({AREA}), {buckets})"
     return lake.table(name, schema=StructType.fromDDL(columns), partition=bucket)
 
 
-def _advanced(states: DataFrame, counts: DataFrame) -> DataFrame:
+def _advanced(table: Table, counts: DataFrame) -> DataFrame:
     """The new state of each area that got counts. A day that arrives again replaces its count."""
+    states = table.read(table.partitions_of(counts))
     arrived, stored = F.col("history"), F.col("stored")
     kept = F.filter(stored, lambda entry: ~F.array_contains(arrived["date"], entry["date"]))
     merged = F.sort_array(F.concat(arrived, F.coalesce(kept, F.array())), False)
@@ -48,19 +51,19 @@ def _advanced(states: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def track_serving_state(lake: Lake, arrivals: Arrivals) -> DataFrame:
+def track_serving_state(lake: Lake, arrivals: Arrivals, buckets: int = AREA_BUCKETS) -> DataFrame:
     """Keep one row per area with its newest 60 counts and their lags and means.
 
     The table is the state, so an idle area never expires. Returns the table.
     """
 
-    def apply(counts: DataFrame) -> None:
-        states = _area_table(lake, "serving_state", _STATE)
-        states.upsert(_advanced(states.read(), counts), [AREA])
+    def apply(counts: MicroBatch) -> None:
+        states = _area_table(lake, "serving_state", _STATE, buckets)
+        states.upsert(_advanced(states, counts.rows), [AREA])
 
     stream = arrivals.read(lake.spark, DAILY_COUNTS)
     arrivals.run(lake, serving_state=for_each_batch(stream, apply))
-    return _area_table(lake, "serving_state", _STATE).read()
+    return _area_table(lake, "serving_state", _STATE, buckets).read()
 
 
 def track_forecasts(
@@ -69,6 +72,7 @@ def track_forecasts(
     model_path: str,
     incidents: DataFrame,
     horizon: int = DEFAULT_HORIZON,
+    buckets: int = AREA_BUCKETS,
 ) -> DataFrame:
     """Replace an area's forecast whenever counts arrive for it. Returns the table.
 
@@ -77,10 +81,10 @@ def track_forecasts(
     model = load_model(lake.spark, model_path)
     rates = daily_rates(incidents).select(*DAY_AND_AREA, *RATES)
 
-    def apply(counts: DataFrame) -> None:
-        states = _area_table(lake, "forecast_state", _STATE)
-        forecasts = _area_table(lake, "live_forecasts", _FORECASTS)
-        with cached(_advanced(states.read(), counts)) as advanced:
+    def apply(counts: MicroBatch) -> None:
+        states = _area_table(lake, "forecast_state", _STATE, buckets)
+        forecasts = _area_table(lake, "live_forecasts", _FORECASTS, buckets)
+        with cached(_advanced(states, counts.rows)) as advanced:
             days = forecast(model, features.area_states(advanced, rates), horizon)
             forecasts.upsert(days.select(*forecasts.schema.names), [AREA])
             states.upsert(advanced, [AREA])
@@ -88,4 +92,4 @@ def track_forecasts(
     with cached(rates):
         stream = arrivals.read(lake.spark, DAILY_COUNTS)
         arrivals.run(lake, forecasts=for_each_batch(stream, apply))
-    return _area_table(lake, "live_forecasts", _FORECASTS).read()
+    return _area_table(lake, "live_forecasts", _FORECASTS, buckets).read()

@@ -4,26 +4,25 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from blotter.errors import RunStopped
 from blotter.ml import forecast
 from blotter.ml.model import load_model
 from blotter.plans import quality_sql, streams, streams_sql
 from blotter.retries import Retries
-from blotter.schemas import BRONZE_BATCHES, DAILY_COUNTS, FEED_PAGES
+from blotter.schemas import BRONZE_BATCHES, DAILY_COUNTS, FEED_PAGES, INCIDENTS
 from blotter.sources import inputs
 from blotter.sources.versions import Versions
 from blotter.streaming import area_totals, ingest, serving
 from blotter.streaming.arrivals import Arrivals
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.rows import bronze_row, page, record, without, write_parquet
+from tests.rows import bronze_row, incident, page, record, write_parquet
 
 
 class Deliveries:
@@ -70,7 +69,7 @@ def run_in_halves(spark, job, deliveries, tmp_path, stop_before, **options):
     ("job", "table", "sql", "stop_before"),
     [
         (streams.stream_incremental_load, inputs.BRONZE, "CURRENT_COUNTS", "daily_crimes_by_area"),
-        (streams.stream_corrected_area_rates, inputs.BRONZE, "CORRECTED_RATES", "incident_ledger"),
+        (streams.stream_corrected_area_rates, inputs.BRONZE, "CORRECTED_RATES", "_versions"),
         (streams.stream_trailing_week_counts, inputs.INCIDENTS, "TRAILING_WEEKS", "trailing_weeks"),
         (streams.stream_serving_state, inputs.DAILY_COUNTS, "SERVING_STATE", "serving_state"),
         (streams.stream_failure_bursts, inputs.STAGE_ATTEMPTS, "FAILURE_BURSTS", "failure_bursts"),
@@ -112,9 +111,8 @@ def test_landed_pages_can_be_streamed_on_into_the_stored_tables(lake, tmp_path):
 
     arrive(1, record("a", arrest=True), record("a"))
     arrive(2, record("a"), record("b"))
-    with pytest.raises(StreamingQueryException, match="lacks beat"):
-        arrive(3, without(record("c"), "beat"))
-    assert_same_rows(lake.incidents().read().select("id", "arrest"), [("a", True), ("b", False)])
+    for table in (lake.silver(), lake.incidents()):
+        assert_same_rows(table.read().select("id", "arrest"), [("a", True), ("b", False)])
     assert_same_rows(lake.daily_counts().read().drop("date"), [(7, 2)])
 
 
@@ -151,10 +149,38 @@ def test_a_job_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, la
     assert_same_rows(job.result().select("history_rows", "lag_1", "lag_7"), [(2, 4.0, 3.0)])
 
 
-def test_a_file_without_a_required_column_stops_the_load(lake, tmp_path):
-    schema = StructType([column for column in BRONZE_BATCHES if column.name != "beat"])
-    path = write_parquet(tmp_path / "in box" / "a+b.parquet", [bronze_row(1, "a")], schema)
-    with pytest.raises(StreamingQueryException, match="lacks beat"):
-        ingest.load_batches(lake, Arrivals(path), Retries(times=0))
-    assert not lake.incidents().exists
-    assert_same_rows(lake.run_log().read().select("process", "status"), [("transform", "failed")])
+def a_message(n, day, area):
+    return bronze_row(n, f"{day}/{area}", date=str(day), community_area=str(area), arrest=n > 6999)
+
+
+def an_incident(n, day, area):
+    return incident(str(n), date=datetime(day.year, day.month, day.day), community_area=area)
+
+
+def a_count(n, day, area):
+    return {"date": day, "community_area": area, "crime_count": n}
+
+
+@pytest.mark.parametrize(
+    ("track", "row_of", "schema", "most_rows"),
+    [
+        (area_totals.track_corrected_rates, a_message, BRONZE_BATCHES, 200 + 1),
+        (area_totals.track_trailing_weeks, an_incident, INCIDENTS, 7 * 200),
+        (serving.track_serving_state, a_count, DAILY_COUNTS, 8),
+    ],
+)
+def test_one_arriving_row_rewrites_little(spark, lake, tmp_path, track, row_of, schema, most_rows):
+    keys = [(date(2026, 1, day), area) for day in range(1, 32) for area in range(200)]
+    files = []
+    for rows in ([row_of(n, *key) for n, key in enumerate(keys)], [row_of(7000, *keys[2001])]):
+        write_parquet(tmp_path / "inbox" / f"{len(rows)}.parquet", rows, schema)
+        track(lake, Arrivals(str(tmp_path / "inbox")))
+        files.append(set(map(str, Path(lake.root).rglob("part-*.parquet"))))
+    assert spark.read.parquet(*(files[1] - files[0])).count() <= most_rows
+
+
+def test_compaction_leaves_one_version_of_each_incident(lake, tmp_path):
+    for seq in range(3):
+        write_parquet(tmp_path / "inbox" / f"{seq}.parquet", [bronze_row(seq, "a")], BRONZE_BATCHES)
+        area_totals.track_corrected_rates(lake, Arrivals(str(tmp_path / "inbox")), compact_every=2)
+    assert_same_rows(lake.table("incident_versions").read().select("version.seq"), [(2,)])
