@@ -4,7 +4,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -20,7 +20,9 @@ from blotter.schemas import COUNT, DAY_AND_AREA
 from blotter.session import materialize, small_frame
 from blotter.sources.versions import Versions
 
-CONCURRENT_FITS = 9
+CONCURRENT_FITS = 12
+# Every level of every tree is a pass over the rows, so tiny tasks cost more than they save. Tasks
+# grow with the square root of the rows, from the first of these sizes to the second.
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
@@ -28,40 +30,67 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    """Every level of every tree is a pass over the rows, so tiny tasks cost more than they save."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
+def task_count(rows: int) -> int:
+    """The partitions of a fit. They decide what is sampled, so the cluster has no say in them."""
+    return math.ceil(max(math.sqrt(rows / FEWEST_ROWS_PER_TASK), rows / MOST_ROWS_PER_TASK))
+
+
+class TrainingSet(NamedTuple):
+    """Labelled feature vectors that any number of fits can share."""
+
+    assembler: VectorAssembler
+    vectors: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> Self:
+        """Prepare feature rows, which are read twice.
+
+        They are dealt out by key and checkpointed, so a model does not depend on how they were laid
+        out, and a task that is repeated draws the same sample.
+        """
+        if not (size := rows.count()):
+            raise TooFewRowsError(f"Nothing to fit: an area needs over {WARM_UP_ROWS} counted days")
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        dealt = rows.repartition(task_count(size), *DAY_AND_AREA)
+        vectors = assembler.transform(dealt.sortWithinPartitions(*DAY_AND_AREA))
+        return cls(assembler, materialize(vectors.select(COUNT, "features")))
+
+    def fit(self, setting: Setting) -> PipelineModel:
+        """Fit squared-error boosted trees."""
+        regressor = GBTRegressor(
+            labelCol=COUNT,
+            lossType="squared",
+            maxIter=setting.trees,
+            # MLlib fits each tree to twice the residuals.
+            stepSize=setting.learning_rate / 2,
+            maxDepth=setting.max_depth,
+            subsamplingRate=setting.row_share,
+            featureSubsetStrategy=str(float(setting.feature_share)),
+            minInstancesPerNode=setting.min_leaf_rows,
+            maxBins=BINS,
+            seed=SEED,
+        )
+        return PipelineModel([self.assembler, regressor.fit(self.vectors)])
 
 
 def fit(
     rows: DataFrame, setting: Setting = Setting(), features: Sequence[str] = tuple(FEATURES)
 ) -> PipelineModel:
-    """Fit squared-error boosted trees to feature rows. These are read twice.
-
-    The rows are dealt out by key and checkpointed, so the model does not depend on how they were
-    laid out, and a task that is repeated draws the same sample.
-    """
-    spark, size = rows.sparkSession, rows.count()
-    if size == 0:
-        raise TooFewRowsError(f"No rows to fit on: an area needs over {WARM_UP_ROWS} counted days")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regressor = GBTRegressor(
-        labelCol=COUNT,
-        lossType="squared",
-        maxIter=setting.trees,
-        # MLlib fits each tree to twice the residuals.
-        stepSize=setting.learning_rate / 2,
-        maxDepth=setting.max_depth,
-        subsamplingRate=setting.row_share,
-        featureSubsetStrategy=str(float(setting.feature_share)),
-        minInstancesPerNode=setting.min_leaf_rows,
-        maxBins=BINS,
-        seed=SEED,
+    """Fit one model to feature rows."""
+    return TrainingSet.of(rows, features).fit(setting)
+
+
+def setting_of(model: PipelineModel) -> Setting:
+    """The setting that a model was fitted with."""
+    trees = model.stages[-1]
+    return Setting(
+        trees=trees.getNumTrees,
+        learning_rate=trees.getStepSize() * 2,
+        max_depth=trees.getMaxDepth(),
+        row_share=trees.getSubsamplingRate(),
+        feature_share=float(trees.getFeatureSubsetStrategy()),
+        min_leaf_rows=trees.getMinInstancesPerNode(),
     )
-    dealt = rows.repartition(_task_count(spark, size), *DAY_AND_AREA)
-    vectors = assembler.transform(dealt.sortWithinPartitions(*DAY_AND_AREA))
-    return PipelineModel([assembler, regressor.fit(materialize(vectors.select(COUNT, "features")))])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -71,10 +100,13 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") ->
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_FITS,
 ) -> list[Result]:
     """Run several fits at once. One alone leaves the executors idle between its passes."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]
 

@@ -6,7 +6,7 @@ Run again with the same ``output_dir``, a job goes on with the files that have a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.ml.training import ensure_model
+from blotter.ml.training import model_location
 from blotter.operators.panel import count_incidents
 from blotter.schemas import AREA, BATCH, COUNT, DAY_AND_AREA
 from blotter.sources import inputs
@@ -76,7 +76,7 @@ def stream_forecast_refresh(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Refresh an area's seven-day forecast with the saved model whenever it gets new counts."""
-    lake, (counts, incidents) = Lake.at(spark, output_dir), inputs.stored_tables(spark, data_dir)
-    model_path = model_path or ensure_model(lake, counts, incidents)
+    lake, incidents = Lake.at(spark, output_dir), inputs.INCIDENTS.read(spark, data_dir)
+    model_path = model_path or model_location(spark, data_dir, output_dir)
     arrivals = Arrivals(inputs.DAILY_COUNTS.path(data_dir))
     return serving.track_forecasts(lake, arrivals, model_path, incidents)

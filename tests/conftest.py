@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from blotter.ml.training import ensure_model
+from blotter.ml.training import model_location
 from blotter.operators.skew import HOT_ROWS_SETTING
-from blotter.sources import inputs
 from blotter.sources.lake import Lake
 from tests.awkward import write_awkward_tables, write_empty_tables
 
@@ -46,6 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with enough history to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -68,7 +69,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def model_path(spark: SparkSession, sample_dir: str) -> str:
     """Where a model of the sample tables is saved."""
-    return ensure_model(Lake.at(spark), *inputs.stored_tables(spark, sample_dir))
+    return model_location(spark, sample_dir)
 
 
 @pytest.fixture

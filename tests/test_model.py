@@ -1,23 +1,22 @@
 """Tuning, fitting and judging the count model, checked on held-out rows."""
 
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.errors import MissingModelError, TooFewRowsError
-from blotter.ml import evaluation, search
+from blotter.ml import evaluation, model, search
 from blotter.ml.model import fit, load_model, predict, save_model
-from blotter.ml.settings import BINS, SEARCH_SPACE, SEED, Setting, draw_settings
+from blotter.ml.settings import SEARCH_SPACE, Setting, draw_settings
 from blotter.ml.training import MODEL_NAME, split_features, train
-from blotter.ml.trial import Trial
 from blotter.operators.features import FEATURES, HISTORY_FEATURES
 from blotter.plans import models, models_sql
 from blotter.plans.features import area_day_panel
 from blotter.schemas import COUNT
-from blotter.session import small_frame
 from blotter.sources import inputs
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
@@ -41,40 +40,42 @@ def test_thirty_different_settings_are_drawn_the_same_way_each_time():
     assert all(value in SEARCH_SPACE[name] for s in settings for name, value in asdict(s).items())
 
 
-def test_a_trial_predicts_what_mllib_predicts(spark):
-    chance = np.random.default_rng(5)
-    values = chance.integers(0, 12, (600, 3))
-    labels = values[:, 0] * (values[:, 1] > 5) + chance.normal(size=600)
-    rows = small_frame(
-        spark,
-        [(date(2026, 1, 1), n, *map(int, values[n]), labels[n]) for n in range(600)],
-        "date date, community_area long, a int, b int, c int, crime_count double",
-    )
-    setting = Setting(trees=6, learning_rate=0.2, max_depth=4, min_leaf_rows=3)
-    scored = predict(fit(rows, setting, ["a", "b", "c"]), rows).sort("community_area").collect()
-    trial = Trial(values, np.ones(600, bool), BINS, SEED).boost(labels, **asdict(setting))
-    np.testing.assert_allclose(trial, [row.prediction for row in scored], atol=1e-9)
-
-
-def test_a_trial_never_looks_at_the_labels_it_is_scored_on():
-    chance = np.random.default_rng(6)
-    features, is_training = chance.normal(size=(900, 4)), np.arange(900) < 600
-    labels = 3 * features[:, 0] + chance.normal(size=900)
-    setting = asdict(Setting(row_share=0.7, feature_share=0.6, min_leaf_rows=1))
-    honest, spoiled = (
-        Trial(features, is_training, BINS, SEED).boost(given, **setting)
-        for given in (labels, np.where(is_training, labels, 1e6))
-    )
-    np.testing.assert_array_equal(honest, spoiled)
-    assert np.abs(honest - labels)[600:].mean() < 0.5 * np.abs(labels[600:]).mean()
-
-
-def test_shards_validate_every_row_and_agree_with_full_fits(split):
-    full = search.cross_validate(split, [QUICK], shard_rows=1_100).sort("fold").collect()
-    for shard_rows, tolerance in ((split.train_rows, 0.01), (1_100, 0.1)):
-        sharded = search.validate_on_shards(split, [QUICK], shard_rows).sort("fold").collect()
-        assert [row.validation_rows for row in sharded] == [row.validation_rows for row in full]
-        assert [row.mae for row in sharded] == pytest.approx([row.mae for row in full], tolerance)
+def test_the_ranked_errors_are_those_of_separately_fitted_folds(spark, sample_dir, split):
+    space = {"trees": (3,), "max_depth": (1, 3), "row_share": (0.6,), "feature_share": (0.7,)}
+    best, worse = models.rank_tried_settings(spark, sample_dir, space=space).collect()
+    assert (best.setting_rank, worse.setting_rank) == (1, 2) and best.cv_mae < worse.cv_mae
+    errors, baselines = [], []
+    for fold in range(3):
+        others, held = (split.train.where(f"fold {test} {fold}") for test in ("!=", "="))
+        scored = predict(fit(others, Setting(*best[1:7])), held).collect()
+        [mean] = others.agg(F.avg(COUNT)).first()
+        errors.append(fmean(abs(row.prediction - row[COUNT]) for row in scored))
+        baselines.append(fmean(abs(mean - row[COUNT]) for row in scored))
+    assert [best.mae_fold_0, best.mae_fold_1, best.mae_fold_2] == pytest.approx(errors)
+    assert best.cv_mae == round(fmean(errors), 4) and best.train_rows == split.train_rows
+    assert best.baseline_cv_mae == pytest.approx(fmean(baselines))
+
+
+def test_a_search_resumes_from_its_journal_unless_the_rows_changed(split, tmp_path, monkeypatch):
+    fitted, real_fit = [], model.TrainingSet.fit
+    monkeypatch.setattr(model.TrainingSet, "fit", lambda *call: fitted.append(1) or real_fit(*call))
+    stump, journal = Setting(trees=1, max_depth=1), str(tmp_path)
+    first = search.cross_validate(split, [stump], journal=journal)
+    both = search.cross_validate(split, [QUICK, stump], journal=journal)
+    assert both[stump] == first[stump] and len(fitted) == 6
+    changed = split._replace(rows=split.rows.withColumn(COUNT, F.col(COUNT) * 2))
+    assert search.cross_validate(changed, [stump], journal=journal) != first and len(fitted) == 9
+
+
+def test_a_fit_over_several_partitions_ignores_the_layout(split, baseline_mae, monkeypatch):
+    monkeypatch.setattr(model, "FEWEST_ROWS_PER_TASK", 150)
+    errors = []
+    for rows in (split.train, split.train.repartition(7)):
+        prepared = model.TrainingSet.of(rows)
+        assert prepared.vectors.rdd.getNumPartitions() > 2
+        scored = predict(prepared.fit(Setting(trees=3, row_share=0.6)), split.test).collect()
+        errors.append(fmean(abs(row.prediction - row[COUNT]) for row in scored))
+    assert errors[0] == pytest.approx(errors[1]) and errors[0] < baseline_mae
 
 
 def test_training_saves_the_best_setting_and_beats_the_mean(spark, sample_dir, lake):
@@ -96,7 +97,7 @@ def test_held_out_labels_influence_neither_tuning_nor_fitting(split):
     space = {"trees": (3,), "max_depth": (2, 3), "row_share": (0.7,)}
     one = train(split, space)
     other = train(split._replace(rows=split.rows.repartition(3).withColumn(COUNT, spoiled)), space)
-    assert one.leaderboard.collect() == other.leaderboard.collect()
+    assert_same_rows(one.leaderboard, other.leaderboard.collect())
     assert one.importance.collect() == other.importance.collect()
     assert other.summary.first().r2 is None
 
