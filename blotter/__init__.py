@@ -1,3 +1,3 @@
 """Load, audit, report on and forecast incident records with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import os
 import pkgutil
@@ -16,10 +17,10 @@ from blotter import plans
 from blotter.errors import BlotterError, ConfigurationError
 from blotter.etl import export
 from blotter.etl.loader import Loader
-from blotter.ml import forecast, search
-from blotter.ml.model import load_model
-from blotter.ml.settings import DRAWS
-from blotter.ml.training import MODEL_NAME, publish_training, split_features, train
+from blotter.ml import forecast, from_database
+from blotter.ml.model import CONCURRENT_FITS, load_model
+from blotter.ml.settings import DRAWS, SEARCH_SPACE
+from blotter.ml.training import MODEL_NAME, publish_training, split_features, train, trial_journal
 from blotter.operators.features import DEFAULT_HORIZON
 from blotter.retries import Retries
 from blotter.schedule import Mode
@@ -109,17 +110,31 @@ def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
     _loader(lake, args).catch_up()
 
 
+def _database(lake: Lake) -> Database:
+    if not (url := os.environ.get(DATABASE_URL_VARIABLE)):
+        raise ConfigurationError(f"{DATABASE_URL_VARIABLE} is not set")
+    return Database(lake.spark, url)
+
+
 def _train(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Tune, evaluate and save the count model."""
-    split = split_features(lake.daily_counts().read(), lake.incidents().read())
-    validate = search.validate_on_shards if args.sharded else search.cross_validate
-    return publish_training(lake, train(split, draws=args.draws, validate=validate))
+    """Tune, evaluate and save the count model. A stopped search goes on where it was."""
+    if args.from_database:
+        split = from_database.split_database(_database(lake))
+    else:
+        split = split_features(lake.daily_counts().read(), lake.incidents().read())
+    space, journal = {**SEARCH_SPACE, **args.space}, trial_journal(lake.spark, lake.root)
+    tuned = train(split, space, args.draws, concurrent_fits=args.concurrent_fits, journal=journal)
+    return publish_training(lake, tuned)
 
 
 def _forecast(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Predict the coming days with the saved model, and store them as the table "forecast"."""
     model = load_model(lake.spark, lake.path(MODEL_NAME))
-    states = forecast.current_states(lake.daily_counts().read(), lake.incidents().read(), args.area)
+    if args.from_database:
+        states = from_database.database_states(_database(lake), args.area)
+    else:
+        tables = lake.daily_counts().read(), lake.incidents().read()
+        states = forecast.current_states(*tables, args.area)
     method = forecast.forecast_with_feedback if args.feedback else forecast.forecast
     days = method(model, states, args.days).select("date", AREA, forecast.FORECAST)
     stored = lake.publish("forecast", days)
@@ -128,13 +143,14 @@ def _forecast(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return stored.orderBy(AREA, "date")
 
 
-def _export(lake: Lake, _args: argparse.Namespace) -> None:
+def _export(lake: Lake, args: argparse.Namespace) -> None:
     """Insert new incidents and counts into the database that BLOTTER_JDBC_URL names."""
-    if not (url := os.environ.get(DATABASE_URL_VARIABLE)):
-        raise ConfigurationError(f"{DATABASE_URL_VARIABLE} is not set")
-    database = Database(lake.spark, url)
-    export.export_incidents(database, lake.incidents().read())
-    export.export_counts(database, lake.daily_counts().read())
+    database = _database(lake)
+    if args.batch:
+        export.load_batches(database, Loader(lake, args.mode), args.batch)
+    else:
+        export.export_incidents(database, lake.incidents().read())
+        export.export_counts(database, lake.daily_counts().read())
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
@@ -162,8 +178,8 @@ def _superseded(lake: Lake, args: argparse.Namespace) -> None:
 def _run(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job and store its result as the table "results/<job>"."""
     job = ready_made_jobs()[args.job]
-    keeps_state = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": lake.root} if keeps_state else {}
+    offered = {"output_dir": lake.root, "model_path": args.model}
+    options = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     return lake.publish(f"results/{args.job}", job(lake.spark, args.data or lake.root, **options))
 
 
@@ -182,6 +198,12 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--limit", type=int, help="land only the newest so many records")
 
 
+def _add_source_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--from-database", action="store_true", help=f"read the tables at {DATABASE_URL_VARIABLE}"
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets ``action`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
@@ -204,11 +226,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
     add("catch-up", _catch_up, _add_stage_options)
 
-    command = add("train", _train)
+    command = add("train", _train, _add_source_option)
     command.add_argument("--draws", type=int, default=DRAWS, help="settings to try")
-    command.add_argument("--sharded", action="store_true", help="estimate their errors on shards")
+    command.add_argument(
+        "--space", type=json.loads, default={}, help='other values to try, as in {"trees": [50]}'
+    )
+    command.add_argument("--concurrent-fits", type=int, default=CONCURRENT_FITS)
 
-    command = add("forecast", _forecast)
+    command = add("forecast", _forecast, _add_source_option)
     command.add_argument("--area", type=int, help="by default, all areas")
     command.add_argument("--days", type=int, default=DEFAULT_HORIZON)
     command.add_argument("--feedback", action="store_true", help="feed predictions back as lags")
@@ -223,12 +248,18 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = sorted(ready_made_jobs())
     command.add_argument("job", choices=jobs, metavar="job", help=", ".join(jobs))
     command.add_argument("--data", help="folder of input tables; by default, the lake")
+    command.add_argument("--model", help="location of the model; by default, the lake's")
 
     command = add("superseded", _superseded)
     command.add_argument("table")
     command.add_argument("--keep-versions", type=int, default=KEPT_VERSIONS)
 
-    add("export", _export)
+    command = add("export", _export)
+    command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INCREMENTAL)
+    command.add_argument(
+        "--batch", type=date.fromisoformat, nargs="+", help="load and log these silver batches only"
+    )
+
     add("compact", _compact).add_argument("table")
     add("index-ids", _index_ids).add_argument("--buckets", type=int)
     return parser

@@ -1,6 +1,7 @@
 """The results of ``database`` in DuckDB SQL."""
 
-from blotter.plans.common_sql import PANEL
+from blotter.plans.common_sql import INSERTED, PANEL, SILVER
+from blotter.plans.loads_sql import INSERTED_COUNTS
 
 EXPORTED_INCIDENTS = """
 SELECT * REPLACE (
@@ -12,3 +13,26 @@ SELECT * REPLACE (
 """
 
 EXPORTED_PANEL = f"WITH {PANEL} FROM panel"
+
+LOAD_LOG = f"""
+WITH {SILVER}, {INSERTED}, {INSERTED_COUNTS},
+runs AS (
+    SELECT run_date AS batch_date,
+        (SELECT count(*) FROM silver WHERE run_date = days.run_date) AS kept,
+        (SELECT count(DISTINCT (date::DATE, community_area)) FROM silver
+            WHERE run_date = days.run_date) AS pairs,
+        (SELECT count(*) FROM raw_crimes)
+            + (SELECT count(*) FROM inserted WHERE run_date <= days.run_date) AS incidents,
+        (SELECT count(*) FROM daily_crimes_by_area)
+            + (SELECT count(*) FROM inserted_counts WHERE run_date <= days.run_date) AS keys,
+        (SELECT coalesce(sum(crime_count), 0) FROM daily_crimes_by_area)
+            + (SELECT coalesce(sum(crime_count), 0) FROM inserted_counts
+                WHERE run_date <= days.run_date) AS total
+    FROM (SELECT DISTINCT run_date FROM bronze_incidents) days
+)
+SELECT batch_date, unnest(['load_raw_crimes', 'load_daily_crimes']) AS process, 'success' AS status,
+    kept AS rows_fetched, unnest([kept, pairs]) AS rows_loaded,
+    if(kept = 0, 'Empty file, skipped', NULL) AS error_message,
+    unnest([incidents, keys]) AS table_rows, unnest([NULL, total::BIGINT]) AS table_crime_count
+FROM runs
+"""

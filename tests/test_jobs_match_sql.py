@@ -47,6 +47,7 @@ SQL_OF_JOB = {
     loads.load_incidents_if_absent: loads_sql.LOADED_INCIDENTS,
     loads.load_daily_counts_if_absent: loads_sql.LOADED_COUNTS,
     loads.resume_interrupted_load: loads_sql.ADDITIONS_PER_BATCH,
+    loads.catch_up_daily_runs: loads_sql.DAILY_RUN_OUTCOMES,
     loads.refresh_touched_daily_counts: loads_sql.REFRESHED_COUNTS,
     quality.validate_feed_batches: quality_sql.BATCH_VERDICTS,
     quality.triage_feed_pages: quality_sql.PAGE_VERDICTS,
@@ -79,6 +80,7 @@ SQL_OF_JOB = {
     trends.smoothed_area_levels: trends_sql.SMOOTHED_LEVELS,
     database.export_incidents_to_database: database_sql.EXPORTED_INCIDENTS,
     database.read_panel_from_database: database_sql.EXPORTED_PANEL,
+    database.load_batches_into_database: database_sql.LOAD_LOG,
     streams.stream_incremental_load: streams_sql.CURRENT_COUNTS,
     streams.stream_feed_to_bronze: streams_sql.LANDED_RECORDS,
     streams.stream_corrected_area_rates: streams_sql.CORRECTED_RATES,
