@@ -44,7 +44,9 @@ def with_decisions(
     caller's columns apart from those of the decisions.
     """
     rows = docs.select(*identity(), F.struct("*").alias("doc"))
-    return join_stored(rows, decisions, IDENTITY, spread_by=["doc"], how="left", row_bytes=row_bytes)
+    return join_stored(
+        rows, decisions, IDENTITY, spread_by=["doc"], how="left", row_bytes=row_bytes
+    )
 
 
 def numbers(values: Iterable[int]) -> Column:

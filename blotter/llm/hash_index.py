@@ -170,9 +170,10 @@ class HashIndex:
                 for name, held in self._state["folders"].items()
                 if (current := sorted(set(held) - reached))
             }
-            changes = {"directory": directory.entries.tolist(), "folders": folders | {folder: owned}}
-            self._versions.publish(self._version + 1, self._state | changes)
-            self._version, self._state = self._version + 1, self._state | changes
+            folders[folder] = owned
+            state = self._state | {"directory": directory.entries.tolist(), "folders": folders}
+            self._versions.publish(self._version + 1, state)
+            self._version, self._state = self._version + 1, state
         return self._resolve(members)
 
     def lookup(self, docs: DataFrame) -> DataFrame:
@@ -234,7 +235,8 @@ class HashIndex:
             return _merge_entries(zip(*_keyed_texts(batch, hash_bits), ids, [1] * len(ids)))
 
         def merge_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            merged = _merge_entries(row for part in parts for row in zip(*part.to_pydict().values()))
+            rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+            merged = _merge_entries(rows)
             yield from pa.table(merged | _describe(merged["text"]), types).to_batches(1000)
 
         stored = stored.select("key", "text", "keep_id", "group_size")

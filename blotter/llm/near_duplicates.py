@@ -177,7 +177,7 @@ def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each row's ``doc_id``, ``class_id`` (its lowest id), ``class_size`` and whether it is ``kept``.
+    """Each row's ``doc_id``, ``class_id`` (the class's lowest id), ``class_size`` and ``kept``.
 
     A class is all that chains of equal or similar whole texts connect, and it keeps exactly one
     row, even if that row is repeated. Case and ASCII punctuation are ignored. A text below the

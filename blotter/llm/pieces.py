@@ -99,7 +99,8 @@ class PieceModel:
         lead = len(self.library.encode(_BARRIER))
         theirs = [ids[lead:] for ids in self.library.encode(texts, num_threads=1)]
         flat = np.fromiter(chain.from_iterable(theirs), np.int32)
-        differing = stretches.filter(pc.not_equal(merged, pack(flat, bounds_of([*map(len, theirs)]))))
+        expected = pack(flat, bounds_of([len(ids) for ids in theirs]))
+        differing = stretches.filter(pc.not_equal(merged, expected))
         if len(differing):
             raise PieceMismatchError(f"The library encodes {differing[0].as_py()[:80]} differently")
 

@@ -21,7 +21,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and drop the documents that lose all theirs.
 
-    Texts that were null or empty before pass through. ``n_chars``, if present, is brought up to date.
+    Null and empty texts pass through. ``n_chars``, if present, is kept up to date.
     """
     docs = fuzzy_lines.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:

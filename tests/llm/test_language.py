@@ -23,7 +23,8 @@ def nearest(text, profiles, size):
     own = ranked_grams([text], size)
 
     def distance(profile):
-        return sum(abs(profile.index(g) - rank) if g in profile else size for rank, g in enumerate(own))
+        shifts = [abs(profile.index(gram) - own.index(gram)) for gram in own if gram in profile]
+        return sum(shifts) + size * (len(own) - len(shifts))
 
     least, language = min((distance(profile), name) for name, profile in profiles.items())
     return language, 1 - least / (size * len(own))

@@ -72,7 +72,8 @@ def test_the_stream_depends_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_quotas_are_exact_where_a_period_allows_it():
-    assert mixing.turn_quotas({"a": 0.5, "b": 1 / 3, "c": 1 / 6, "d": 0}) == {"a": 3, "b": 2, "c": 1}
+    thirds = {"a": 0.5, "b": 1 / 3, "c": 1 / 6, "d": 0}
+    assert mixing.turn_quotas(thirds) == {"a": 3, "b": 2, "c": 1}
     assert mixing.turn_quotas({"a": 1, "b": 1e-9}) == {"a": mixing.MOST_TURNS, "b": 1}
     assert mixing.capped({"a": 900, "b": 60, "c": 40}, 0.4) == {"a": 400, "b": 60, "c": 40}
     with pytest.raises(ConfigurationError):

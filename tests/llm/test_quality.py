@@ -53,7 +53,7 @@ def test_each_rule_has_its_own_bit(spark, tmp_path):
     assert_same_rows(shown, [*expected, (len(RULES), 0, "", True)])
 
 
-def test_an_ablation_is_what_applying_the_changed_policy_would_show(spark, sample_ledger, sample_dir):
+def test_an_ablation_is_what_the_changed_policy_would_show(spark, sample_ledger, sample_dir):
     rows = sample_ledger.collect()
 
     def kept(policy):
@@ -63,9 +63,11 @@ def test_an_ablation_is_what_applying_the_changed_policy_would_show(spark, sampl
     assert sorted(row.rule for row in found) == sorted(RULES)
     for row in found:
         changed = kept(STANDARD) ^ kept(Policy(9, tuple({*STANDARD.rules} ^ {row.rule})))
-        assert (row.decided_documents, row.decided_words) == (len(changed), sum(dict(changed).values()))
+        assert row.decided_documents == len(changed)
+        assert row.decided_words == sum(n_words for _, n_words in changed)
         assert row.failing_documents == len(rows) - len(kept(Policy(9, (row.rule,))))
-    moves = {row[:2]: row.documents for row in quality.compare_policies(sample_ledger, BASE, STANDARD).collect()}
+    compared = quality.compare_policies(sample_ledger, BASE, STANDARD)
+    moves = {row[:2]: row.documents for row in compared.collect()}
     assert moves[True, False] == len(kept(BASE) - kept(STANDARD)) and (False, True) not in moves
     with pytest.raises(ConfigurationError):
         Policy(9, ("no_such_rule",))

@@ -41,7 +41,7 @@ def test_changing_the_shard_count_edits_few_slots_and_keeps_old_versions(spark,
     eleven, three = sharding.rebalance(records, path, 11), sharding.rebalance(records, path, 3)
     assert [sharding.read_slot_map(spark, path, n) for n in (1, 2, None)] == [ten, eleven, three]
 
-    placed = [sharding.assign(records, own).orderBy("doc_id").collect() for own in (ten, eleven, three)]
+    placed = [sorted(sharding.assign(records, own).collect()) for own in (ten, eleven, three)]
     for rows, shards in zip(placed, (10, 11, 3)):
         sizes = [sum(sizes) for sizes in by_shard(rows, "size")]
         assert len(sizes) == shards and max(sizes) < 1.01 * min(sizes)

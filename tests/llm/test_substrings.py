@@ -41,7 +41,7 @@ def test_an_insertion_moves_only_the_cuts_beside_it():
 
 def test_the_sample_corpus(spark, sample_dir, sample_documents):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_documents}
-    rows, seen = queries.chunked_substring_dedup(spark, sample_dir).orderBy("doc_id").collect(), set()
+    rows, seen = sorted(queries.chunked_substring_dedup(spark, sample_dir).collect()), set()
     assert len(rows) == len(texts) and 50 < sum(row.removed_bytes > 0 for row in rows) < 400
     for row in rows:
         rest, chunks = bytearray(texts[row.doc_id]), chunks_of(texts[row.doc_id])
@@ -79,5 +79,6 @@ def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, LONG_TEXT)]
     gone = [(None, prose(5)), (9, LONG_TEXT), (1, None)]
     expected = [(row[0], "" if row in gone else row[1]) for row in rows]
-    assert_same_rows(remove_repeated_passages(corpus(spark, rows)).select("doc_id", "text"), expected)
+    cleaned = remove_repeated_passages(corpus(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()

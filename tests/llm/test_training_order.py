@@ -48,7 +48,7 @@ def test_the_order_is_shuffled_and_depends_on_the_key_alone():
     assert list(permute(indexes[70:90], 5000, "a")) == list(slots[70:90])
 
 
-def test_the_sample_corpus_comes_back_exactly(spark, sample_dir, sample_documents, library, tmp_path):
+def test_the_sample_corpus_comes_back(spark, sample_dir, sample_documents, library, tmp_path):
     index = queries.training_order_shards(spark, sample_dir, output_dir=str(tmp_path))
     texts = [doc["text"] for doc in sorted(sample_documents, key=lambda doc: doc["doc_id"])]
     encoded = library.encode(texts, add_eos=True)
@@ -78,7 +78,8 @@ def test_the_files_do_not_depend_on_the_plan(spark, tmp_path, request):
 
 
 def test_odd_rows(spark, library, tmp_path):
-    stream = np.array(unshuffled(write_training_order(corpus(spark, ODD_ROWS), str(tmp_path)), tmp_path))
+    index = write_training_order(corpus(spark, ODD_ROWS), str(tmp_path))
+    stream = np.array(unshuffled(index, tmp_path))
     documents = np.split(stream, np.flatnonzero(stream == library.eos_id())[:-1] + 1)
     texts = [library.decode(ids.tolist()) for ids in documents]
     assert texts[:5] == [dict(ODD_ROWS)[-7], "", "", " \n\t", prose(4)]
