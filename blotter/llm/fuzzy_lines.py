@@ -6,6 +6,8 @@ Near-Duplicates for Web Crawling", 2007), and many more distant ones do too. Lin
 block are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,11 @@ _LANES = 7
 _ONE_PER_LANE = sum(1 << 8 * lane for lane in range(_LANES))
 _DIGEST = ["digest_a", "digest_b"]
 
+# The punctuation and white space of Latin-1 but for the line feed. Java tests a class of single
+# characters in that range with one table lookup, several times faster than Unicode categories.
+_SEPARATOR = "[" + re.escape(string.punctuation + " \t\v\f\r\xa0¡«»·¿") + "]"
+_ANY_GAP_BUT_ONE_BLANK = f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))"
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -60,10 +67,11 @@ class LineMatching:
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` with a letter or digit, in lower case and with one blank for all else."""
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\n]+", " ")
-    lines = docs.select(*identity(), F.split(plain, "\n").alias("lines"))
-    lines = lines.select(*IDENTITY, F.posexplode("lines").alias("line_no", "line"))
+    """Each ``line`` that has a word, in lower case and with single blanks between its words."""
+    plain = F.regexp_replace(F.lower("text"), _ANY_GAP_BUT_ONE_BLANK, " ")
+    lines = docs.select(*identity(), "text").select(
+        *IDENTITY, F.posexplode(F.split(plain, "\n")).alias("line_no", "line")
+    )
     return lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
 
 
@@ -229,7 +237,7 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
     Of each group of equal or similar lines, in one document or many, the occurrence stays that is
     first by id and line number. Lines end at a line feed and are compared whole, however long.
-    Those without a letter or digit always stay, so a null or empty text is returned as it is.
+    Those of only punctuation and blanks always stay, so a null or empty text is returned as it is.
     Rows without an id come after all others. Rows equal in id and text are one document and get
     equal results. No rows give none.
     """

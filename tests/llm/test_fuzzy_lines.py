@@ -36,11 +36,11 @@ def all_pairs_result(rows, matching):
     places = defaultdict(list)
     for doc_id, text in rows:
         for line_no, line in enumerate(text.split("\n")):
-            if plain := " ".join(re.findall(r"[^\W_]+", line.lower())):
+            if plain := " ".join(re.findall(r"[0-9a-z\xc0-\U0010ffff]+", line.lower())):
                 places[plain].append((doc_id, line_no))
     bits = matching.blocks * matching.block_bits
     votes = {word: np.array(word_bits(word, bits)) for word in set(" ".join(places).split())}
-    prints = {line: np.mean([votes[w] for w in set(line.split())], axis=0) >= 0.5 for line in places}
+    prints = {line: np.mean([votes[w] for w in set(line.split())], 0) >= 0.5 for line in places}
     sharing = defaultdict(list)
     for line, fingerprint in prints.items():
         for number, block in enumerate(np.split(fingerprint, matching.blocks)):
@@ -91,8 +91,8 @@ def test_the_similarity_limit_is_exact_for_short_and_long_lines(spark):
 
 
 def test_odd_rows(spark):
-    more = [(9, f"top\n{edited(LONG_TEXT, 1)}"), (10, "Hi, you!\n\n--\nhi you\r\n\n--\nEND")]
-    untouched = [(doc_id, [], text) for doc_id, text in ODD_ROWS if (doc_id, text) != (None, prose(5))]
+    more = [(9, f"top\n{edited(LONG_TEXT, 1)}"), (10, "Hi, you!\n\n--\nhi you\r\n\n--\n数据 😀  ÜNÏ")]
+    untouched = [(row[0], [], row[1]) for row in ODD_ROWS if row != (None, prose(5))]
     changed = [(None, [0], ""), (9, [1], "top"), (10, [3, 6], "Hi, you!\n\n--\n\n--")]
     assert_same_rows(deduplicate_lines(corpus(spark, ODD_ROWS + more)), untouched + changed)
 
