@@ -8,6 +8,7 @@ block are verified by edit similarity, and each connected group keeps its first
 
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
 from blotter.llm import buckets
-from blotter.llm.corpus import IDENTITY, corpus_order, identity, with_decisions
+from blotter.llm.corpus import IDENTITY, corpus_order, identity, numbers, with_decisions
 from blotter.operators.skew import NARROW_ROW_BYTES, join_lookup, join_stored
 from blotter.session import Keep, scratch_tables, through_table
 
@@ -25,6 +26,9 @@ from blotter.session import Keep, scratch_tables, through_table
 _LANES = 7
 _ONE_PER_LANE = sum(1 << 8 * lane for lane in range(_LANES))
 _DIGEST = ["digest_a", "digest_b"]
+# In words: how often two lines are realigned, and the shifts that are tried, smallest first.
+_ANCHOR_EVERY = 8
+_DRIFTS = sorted(range(-20, 21), key=abs)
 
 # The punctuation and white space of Latin-1 but for the line feed. Java tests a class of single
 # characters in that range with one table lookup, several times faster than Unicode categories.
@@ -113,26 +117,64 @@ def _edits(length: Column, matching: LineMatching) -> Column:
     return F.floor(length * (1 - matching.min_similarity) + 1e-9).cast("int")
 
 
-def are_similar(one: Column, other: Column, matching: LineMatching = LineMatching()) -> Column:
-    """Whether two lines reach the least edit similarity.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _distance(one: Column, other: Column, most: Column) -> Column:
+    """The edit distance, or null if it is above ``most``."""
+    distance = F.call_function("levenshtein", one, other, most)
+    return F.when(one == other, 0).otherwise(_once(distance, lambda n: F.when(n >= 0, n)))
 
-    An edit distance takes the square of the length. Editing piece by piece is far cheaper and is
-    one way to edit the whole, so it settles most long pairs; the rest get the exact distance.
+
+def _is_close_between_anchors(one: Column, other: Column, most: Column) -> Column:
+    """Whether ``most`` edits suffice for two arrays of words if each stretch is edited alone.
+
+    The stretches end at anchors: three words that both have at nearly the expected place.
     """
-    length = F.greatest(F.length(one), F.length(other))
-    allowed = _edits(length, matching)
 
-    def piece_edits(a: Column, b: Column) -> Column:
-        unpaired = F.length(F.coalesce(a, b))
-        return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), unpaired))
+    def progress(in_one: Column, in_other: Column, edits_left: Column) -> Column:
+        return F.struct(in_one.alias("one"), in_other.alias("other"), edits_left.alias("left"))
 
-    def holds_in_pieces(size: int) -> Column:
-        pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{size}}}"), 0) for line in (one, other))
-        edits = F.aggregate(F.zip_with(*pieces, piece_edits), F.lit(0), lambda sum_, n: sum_ + n)
-        return (length > 2 * size) & (edits <= allowed)
+    def edited_up_to(done: Column, in_one: Column, in_other: Column) -> Column:
+        stretches = (
+            F.array_join(F.slice(one, done["one"], in_one - done["one"]), " "),
+            F.array_join(F.slice(other, done["other"], in_other - done["other"]), " "),
+        )
+        left = F.when(done["left"] >= 0, done["left"] - _distance(*stretches, done["left"]))
+        return progress(in_one, in_other, left)
+
+    def advance(done: Column, place: Column) -> Column:
+        def is_anchor(at: Column) -> Column:
+            return (at > done["other"]) & (F.slice(other, at, 3) == F.slice(one, place, 3))
+
+        def move(at: Column) -> Column:
+            return F.when(at.isNull(), done).otherwise(edited_up_to(done, place, at))
+
+        expected = done["other"] + place - done["one"]
+        nearby = F.filter(F.transform(numbers(_DRIFTS), lambda drift: expected + drift), is_anchor)
+        found = F.when(is_anchor(expected), expected).when(place > 1, F.get(nearby, 0).cast("int"))
+        return _once(found, move)
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(one), F.lit(_ANCHOR_EVERY)),
+        progress(F.lit(1), F.lit(1), most),
+        advance,
+        lambda done: edited_up_to(done, F.size(one) + 1, F.size(other) + 1)["left"].isNotNull(),
+    )
+
+
+def are_similar(one: Column, other: Column, matching: LineMatching = LineMatching()) -> Column:
+    """Whether two lines reach the least edit similarity.
 
-    exactly = F.call_function("levenshtein", one, other, allowed) >= 0
-    return holds_in_pieces(128) | holds_in_pieces(1024) | exactly
+    An edit distance takes the square of the length. Editing between anchors takes linear time and
+    is one way to edit the whole, so it settles most similar pairs; the rest get the exact distance.
+    """
+    most = _edits(F.greatest(F.length(one), F.length(other)), matching)
+    words = F.array(F.split(one, " "), F.split(other, " "))
+    quickly = _once(words, lambda both: _is_close_between_anchors(both[0], both[1], most))
+    return quickly | _distance(one, other, most).isNotNull()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, keep: Keep) -> DataFrame:
@@ -158,7 +200,8 @@ def _similar_lines(
     def compare_in_tiles(tiles: DataFrame) -> DataFrame:
         strays = tiles.where("is_stray").selectExpr(*buckets.TILE, "item AS stray", "group AS own")
         is_new = F.when(F.col("is_stray"), F.col("group") < F.col("own")).otherwise(True)
-        close = strays.join(tiles, buckets.TILE).where(is_new & _may_match("stray", "item", matching))
+        is_close = _may_match("stray", "item", matching)
+        close = strays.join(tiles, buckets.TILE).where(is_new & is_close)
         return _verified(close.select("stray.node", "item.node"), lines, matching, keep)
 
     item = F.struct(
