@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import join_stored
+from blotter.operators.skew import fits_broadcast, join_lookup
 from blotter.session import scratch_tables, through_table
 
 
@@ -28,10 +28,14 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
     return edges.select(F.inline(F.array(*offers))).groupBy("node").agg(first.alias("name"))
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    lookup = names.withColumnRenamed("node", column)
-    joined = join_stored(rows, lookup, [column], spread_by=rows.columns, how="left")
-    return joined.withColumn(column, F.coalesce("name", column)).drop("name")
+def _renamed(rows: DataFrame, column: str, names: DataFrame, is_small: bool) -> DataFrame:
+    """Replace the values of a column that the two-column table ``names`` has a new name for."""
+    lookup = names.toDF(column, "_new")
+    if is_small:
+        joined = rows.join(F.broadcast(lookup), column, "left")
+    else:
+        joined = join_lookup(rows, lookup, [column], spread_by=rows.columns, how="left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -42,14 +46,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     the graph shrinks by a constant share per step and no neighbourhood is gathered in one place.
     """
     with scratch_tables(edges.sparkSession) as keep:
-        edges, steps = keep(_undirected(edges)), []
+        edges, steps, is_small = keep(_undirected(edges)), [], False
         while not steps or not edges.isEmpty():
-            steps.append(names := keep(_new_names(edges, len(steps))))
-            edges = keep(_undirected(_renamed(_renamed(edges, "low", names), "high", names)))
-        names = steps.pop()
-        for earlier in reversed(steps):
-            followed = _renamed(earlier.toDF("node", "merged"), "merged", names)
-            names = keep(followed.toDF("node", "name"))
-        roots = keep(names.groupBy("name").agg(F.min("node").alias("root")))
-        rooted = join_stored(names, roots, ["name"], spread_by=["node"])
-        return through_table(rooted.where(F.col("node") != F.col("root")).select("node", "root"))
+            names = keep(_new_names(edges, len(steps)))
+            # No step has more nodes than the one before it.
+            is_small = is_small or fits_broadcast(names)
+            steps.append((names, is_small))
+            edges = _renamed(_renamed(edges, "low", names, is_small), "high", names, is_small)
+            edges = keep(_undirected(edges))
+        names, is_small = steps.pop()
+        for earlier, was_small in reversed(steps):
+            names, is_small = _renamed(earlier, "name", names, is_small), was_small
+        names = keep(names)
+        rooted = _renamed(names, "name", names.groupBy("name").agg(F.min("node")), is_small)
+        return through_table(rooted.where(F.col("node") != F.col("name")).toDF("node", "root"))

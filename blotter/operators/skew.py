@@ -58,6 +58,12 @@ def join_lookup(
     return _join_on_equal(rows, lookup, key, how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame, row_bytes: Column | int = NARROW_ROW_BYTES) -> bool:
+    """Whether a table's ``row_bytes`` add up to ``spark.blotter.broadcastBytes`` at most."""
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= int(limit)
+
+
 def join_stored(
     rows: DataFrame,
     lookup: DataFrame,
@@ -69,11 +75,9 @@ def join_stored(
 ) -> DataFrame:
     """``join_lookup`` for a ``lookup`` that is cheap to read twice, and so can be measured first.
 
-    It is broadcast if its ``row_bytes`` add up to ``spark.blotter.broadcastBytes`` at most, which
-    spares ``rows`` the shuffle. The result is the same either way.
+    If it ``fits_broadcast``, ``rows`` is spared the shuffle. The result is the same either way.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if (lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= int(limit):
+    if fits_broadcast(lookup, row_bytes):
         return _join_on_equal(rows, F.broadcast(lookup), key, how)
     return join_lookup(rows, lookup, key, spread_by=spread_by, how=how)
 
