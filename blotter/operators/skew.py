@@ -47,9 +47,10 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` that has few rows per key but may be too large to broadcast.
 
     The rows of a hot key are dealt out over all tasks by the hash of ``spread_by``, and only that
-    key's lookup rows are repeated. Null keys match each other. ``how`` is inner or left.
+    key's lookup rows are repeated. Where no column tells a key's rows apart, ``spread_by`` is empty
+    and skew is left to adaptive execution. Null keys match each other. ``how`` is inner or left.
     """
-    is_hot = hot_key_test(rows, key)
+    is_hot = hot_key_test(rows, key) if spread_by else None
     if is_hot is not None:
         salts = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
