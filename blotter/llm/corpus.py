@@ -30,6 +30,11 @@ def identity() -> list[Column]:
     return [doc_id(), F.xxhash64("text").alias("text_hash")]
 
 
+def row_id() -> Column:
+    """A number that no other row has. It is fixed once stored; no result may depend on it."""
+    return F.monotonically_increasing_id()
+
+
 def corpus_order(*then: str) -> Column:
     """A value that sorts by ``doc_id``, with rows that have none last, and ``then`` by others."""
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *then)
@@ -44,9 +49,7 @@ def with_decisions(
     caller's columns apart from those of the decisions.
     """
     rows = docs.select(*identity(), F.struct("*").alias("doc"))
-    return join_stored(
-        rows, decisions, IDENTITY, spread_by=["doc"], how="left", row_bytes=row_bytes
-    )
+    return join_stored(rows, decisions, IDENTITY, spread_by=[], how="left", row_bytes=row_bytes)
 
 
 def numbers(values: Iterable[int]) -> Column:

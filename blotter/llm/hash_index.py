@@ -15,11 +15,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import arrow_schema, bounds_of, map_texts
-from blotter.llm.corpus import doc_id, numbers
+from blotter.llm.corpus import doc_id, numbers, row_id
 from blotter.operators.skew import join_lookup
 from blotter.session import small_frame, through_table
 from blotter.sources.versions import Versions
@@ -193,7 +193,8 @@ class HashIndex:
             return {"doc_id": batch["doc_id"], "key": keys} | _describe(texts)
 
         schema = "doc_id long, key long, size long, text_sha256 string"
-        return through_table(map_texts(_utf8_rows(docs), describe, schema))
+        members = map_texts(_utf8_rows(docs), describe, schema)
+        return through_table(members.withColumn("row", row_id()))
 
     def _make_room(self, members: DataFrame, directory: Directory) -> tuple[set[int], list[int]]:
         """Split the buckets that would overflow. Returns those reached, before and afterwards."""
@@ -252,9 +253,10 @@ class HashIndex:
 
     def _resolve(self, members: DataFrame) -> DataFrame:
         address = ["key", "text_sha256"]
-        groups = self.entries().select(*address, "keep_id", "group_size")
-        found = join_lookup(members, groups, address, spread_by=["doc_id"], how="left")
-        copy = F.row_number().over(Window.partitionBy(*address, "doc_id").orderBy("doc_id"))
-        is_highest = F.col("group_size").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        kept = (is_highest & (copy == 1)).alias("kept")
+        highest = F.max(F.struct("doc_id", "row"))["row"].alias("highest_row")
+        entries = self.entries().select(*address, "keep_id", "group_size")
+        groups = members.groupBy(*address).agg(highest).join(entries, address)
+        found = join_lookup(members, through_table(groups), address, spread_by=["row"], how="left")
+        is_highest = F.col("row").eqNullSafe(F.col("highest_row"))
+        kept = (is_highest & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept")
         return found.select("doc_id", "keep_id", "group_size", kept, "text_sha256")

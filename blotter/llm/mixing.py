@@ -174,5 +174,5 @@ def first_epoch(docs: DataFrame, stream: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a ``schedule`` reaches, once each and in its order."""
     rows = docs.select(doc_id(), _source(), F.struct("*").alias("doc"))
     reached = stream.where(F.col("epoch") == 0).select(*_DOCUMENT, "position")
-    placed = join_lookup(rows, reached, _DOCUMENT, spread_by=["doc"])
+    placed = join_lookup(rows, reached, _DOCUMENT, spread_by=[])
     return placed.orderBy("position").select("doc.*")

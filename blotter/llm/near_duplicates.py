@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.errors import ConfigurationError
 from blotter.llm import buckets, tallies, weighted_sets
 from blotter.llm.batches import bounds_of
-from blotter.llm.corpus import corpus_order, doc_id, whole_text
+from blotter.llm.corpus import corpus_order, doc_id, row_id, whole_text
 from blotter.llm.weighted_sets import SLACK, Postings
 from blotter.operators.skew import join_lookup, join_stored
 from blotter.session import Keep, scratch_tables, through_table
@@ -89,7 +89,7 @@ def _sketch_block(
 
 def _sketches(docs: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The weighted set and band keys of each distinct text that may have a partner."""
-    copied = texts.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("first_id"))
+    copied = texts.where(F.col("copies") > 1).selectExpr("digest", "first.doc_id AS first_id")
     rows = docs.select(doc_id(), _digest(), whole_text())
     rows = join_stored(rows, copied, ["digest"], spread_by=["doc_id"], how="left")
     firsts = rows.where(F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id")))
@@ -145,35 +145,25 @@ def _linked_texts(sketches: DataFrame, matching: Matching, keep: Keep) -> DataFr
 
 
 def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct ``doc_id`` and ``digest``, with its number of ``rows`` and its class."""
+    """Each ``row`` with its ``doc_id``, ``digest``, ``class_size`` and its class's ``first``."""
     with scratch_tables(docs.sparkSession) as keep:
-        rows = keep(docs.groupBy(doc_id(), _digest()).agg(F.count("*").alias("rows")))
-        texts = keep(
-            rows.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"), F.sum("rows").alias("copies")
-            )
-        )
-        sketches = _sketches(docs, texts, matching)
-        # The numbers are fixed once they are stored, and no result depends on them.
-        sketches = keep(sketches.withColumn("node", F.monotonically_increasing_id()))
+        rows = keep(docs.select(doc_id(), _digest(), row_id().alias("row")))
+        first_row = F.min(corpus_order("digest", "row")).alias("first")
+        texts = keep(rows.groupBy("digest").agg(first_row, F.count("*").alias("copies")))
+        sketches = keep(_sketches(docs, texts, matching).withColumn("node", row_id()))
         texts = texts.join(_linked_texts(sketches, matching, keep), "digest", "left")
-        first = corpus_order("digest")
         groups = (
             texts.where(F.col("group").isNotNull())
             .groupBy("group")
-            .agg(F.min(first).alias("first"), F.sum("copies").alias("size"))
+            .agg(F.min("first").alias("group_first"), F.sum("copies").alias("group_size"))
         )
         classes = join_stored(texts, keep(groups), ["group"], spread_by=["digest"], how="left")
         classes = classes.select(
             "digest",
-            F.coalesce("first", first).alias("first"),
-            F.coalesce("size", "copies").alias("class_size"),
-        )
-        is_first = (first == F.col("first")).alias("is_first")
-        classified = join_lookup(rows, classes, ["digest"], spread_by=["doc_id"])
-        return through_table(
-            classified.select("*", F.col("first.doc_id").alias("class_id"), is_first).drop("first")
+            F.coalesce("group_first", "first").alias("first"),
+            F.coalesce("group_size", "copies").alias("class_size"),
         )
+        return through_table(join_lookup(rows, keep(classes), ["digest"], spread_by=["row"]))
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -184,21 +174,20 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     shingle's length is one shingle. One without words matches only its exact copies, and null
     equals empty. Rows without an id come after all others. No rows give none.
     """
-    classes = _classify(docs, matching)
-    copies = classes.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
-    kept = F.col("is_first") & (F.col("copy") == 1)
-    return copies.select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    return _classify(docs, matching).selectExpr(
+        "doc_id", "first.doc_id AS class_id", "class_size", "row = first.row AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The one row of ``docs`` that each of the ``near_duplicate_classes`` keeps, as it was."""
     key = ["doc_id", "digest"]
-    exceptions = _classify(docs, matching).where(~F.col("is_first") | (F.col("rows") > 1))
+    is_repeat_of_first = F.expr("doc_id <=> first.doc_id AND digest = first.digest")
+    surplus = _classify(docs, matching).where("row != first.row")
+    surplus = through_table(surplus.select(*key, is_repeat_of_first.alias("one_stays")).distinct())
     rows = docs.select(doc_id(), _digest(), F.struct("*").alias("doc"))
-    marked = join_stored(rows, exceptions.select(*key, "rows"), key, spread_by=["doc"], how="left")
-    kept = marked.where(F.col("rows").isNull()).select("doc")
-    repeated = exceptions.where("is_first").select(*key)
-    if not repeated.isEmpty():
-        copies = join_stored(rows, repeated, key, spread_by=["doc"])
-        kept = kept.union(copies.dropDuplicates(key).select("doc"))
+    marked = join_stored(rows, surplus, key, spread_by=[], how="left")
+    kept = marked.where(F.col("one_stays").isNull())
+    if not surplus.where("one_stays").isEmpty():
+        kept = kept.union(marked.where("one_stays").dropDuplicates(key))
     return kept.select("doc.*")
