@@ -27,7 +27,7 @@ _WINDOW = 16
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # One hash in 16 is below this.
 _CUT_BELOW = 1 << 12
-_LEAST_GAP = 4
+_LEAST_GAP, _MOST_GAP = 4, 64
 _LAST_ID = np.iinfo(np.int64).max
 _WORD_BYTES = 32
 _REST_OF_WORD = re.compile(rb"\S*\s")
@@ -56,10 +56,30 @@ def gear_hashes(utf8: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _over_windows(values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """The minimum or maximum of every ``_MOST_GAP`` neighbouring values."""
+    for doubling in range(_MOST_GAP.bit_length() - 1):
+        values = combine(values[: -(1 << doubling)], values[1 << doubling :])
+    return values
+
+
 def cut_points(utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ``bounds`` of the texts and the cuts inside them, none of which splits a character."""
-    cuts = 1 + np.flatnonzero((gear_hashes(utf8)[:-1] < _CUT_BELOW) & starts_character(utf8[1:]))
-    cuts = cuts[cuts - bounds[np.searchsorted(bounds, cuts, "right") - 1] >= _WINDOW]
+    """The ``bounds`` of the texts and the cuts inside them, none of which splits a character.
+
+    A text is cut where the hash is low, or the lowest of 64 in a row, which also gives cuts to a
+    phrase that is repeated over and over. A cut within three bytes of the previous one is dropped.
+    """
+    hashes = np.where(starts_character(utf8), np.roll(gear_hashes(utf8), 1), np.uint16(0xFFFF))
+    # These hashes reach into the text before. As zeros they decide nothing about their neighbours.
+    openings = (bounds[:, None] + np.arange(_WINDOW)).ravel()
+    openings = openings[openings < len(utf8)]
+    hashes[openings] = 0
+    is_cut = hashes < _CUT_BELOW
+    if len(utf8) >= _MOST_GAP:
+        lowest = np.pad(_over_windows(hashes, np.minimum), _MOST_GAP - 1)
+        is_cut |= hashes == _over_windows(lowest, np.maximum)
+    is_cut[openings] = False
+    cuts = np.flatnonzero(is_cut)
     cuts = cuts[np.diff(cuts, prepend=0) >= _LEAST_GAP]
     return np.sort(np.concatenate([cuts, np.unique(bounds)]))
 

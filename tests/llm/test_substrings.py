@@ -1,25 +1,29 @@
 """Chunked passage removal against a byte-by-byte version and against planted repeats."""
 
 from bisect import bisect_left
+from itertools import pairwise
 
 import numpy as np
 
 from blotter.llm import queries, substrings
 from blotter.llm.substrings import MIN_CHUNK_BYTES, remove_repeated_passages
 from tests.compare import assert_same_rows
-from tests.llm.documents import LONG_TEXT, ODD_ROWS, corpus, prose
+from tests.llm.documents import LONG_TEXT, ODD_ROWS, corpus, prose, words
 
 GEAR = [int(substrings.gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
 
 
 def rolled_cuts(utf8):
-    cuts, rolling, previous = [0], 0, 0
-    for place in range(1, len(utf8)):
-        rolling = (2 * rolling + GEAR[utf8[place - 1]]) % 65536
-        if rolling < 4096 and place >= 16 and not 0x80 <= utf8[place] < 0xC0:
-            cuts += [place] * (place - previous >= 4)
-            previous = place
-    return [*cuts, len(utf8)]
+    hashes, rolling = [], 0
+    for byte in utf8:
+        hashes.append(65535 if 0x80 <= byte < 0xC0 else rolling)
+        rolling = (2 * rolling + GEAR[byte]) % 65536
+    low = {place for place in range(16, len(utf8)) if hashes[place] < 4096}
+    for start in range(16, len(utf8) - 63):
+        if (least := min(hashes[start : start + 64])) >= 4096:
+            low |= {place for place in range(start, start + 64) if hashes[place] == least}
+    spaced = [cut for previous, cut in pairwise([0, *sorted(low)]) if cut - previous >= 4]
+    return [0, *spaced, len(utf8)]
 
 
 def chunks_of(utf8):
@@ -36,7 +40,7 @@ def test_an_insertion_moves_only_the_cuts_beside_it():
     text = prose(0, 400).encode()
     assert cuts_of(text) == rolled_cuts(text)
     shifted = cuts_of(b"new " + text)
-    assert [cut - 4 for cut in shifted if cut > 24] == [cut for cut in cuts_of(text) if cut > 20]
+    assert [cut - 4 for cut in shifted if cut > 84] == [cut for cut in cuts_of(text) if cut > 80]
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_documents):
@@ -75,6 +79,13 @@ def test_text_without_blanks_is_cut_between_characters(spark):
     assert rest[0] + rest[-1] == "é😀" and len(rest) < 150
 
 
+def test_a_word_that_is_repeated_over_and_over_gets_cuts_too(spark):
+    runs = [f" {word}" * 90 for word in words(0, 20)]
+    rows = [(n, prose(n, 9) + runs[n % 20] + prose(-n - 99, 9)) for n in range(40)]
+    cleaned = remove_repeated_passages(corpus(spark, rows)).where("removed_bytes > 0")
+    assert sorted(row.doc_id for row in cleaned.collect()) == list(range(20, 40))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, LONG_TEXT)]
     gone = [(None, prose(5)), (9, LONG_TEXT), (1, None)]
