@@ -16,7 +16,7 @@ from blotter.session import scratch_folder
 from blotter.sources.files import Location
 
 # Array code needs some tens of bytes per byte of text, so this is what bounds a worker's memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 
 _ARCHIVE = "blotter-library.zip"
 
@@ -58,6 +58,8 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema
         for batch in batches:
             for part in bounded_parts(batch):
                 yield pa.RecordBatch.from_pydict(work(part), types)
+        # The worker lives on, and Arrow would keep its peak memory for as long.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
 from blotter.llm import buckets
-from blotter.llm.corpus import IDENTITY, corpus_order, identity, numbers, with_decisions
+from blotter.llm.corpus import IDENTITY, corpus_order, identity, numbers, row_id, with_decisions
 from blotter.operators.skew import NARROW_ROW_BYTES, join_lookup, join_stored
 from blotter.session import Keep, scratch_tables, through_table
 
@@ -94,9 +94,10 @@ def fingerprints(lines: DataFrame, matching: LineMatching = LineMatching()) -> D
         first = number * sums_per_block
         return F.expr(" | ".join(map(majorities, range(first, first + sums_per_block))))
 
-    words = lines.select("node", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     return (
-        words.select("node", F.xxhash64("word").alias("word_hash"))
+        lines.select("node", hashes.alias("hashes"))
+        .select("node", F.explode(F.array_distinct("hashes")).alias("word_hash"))
         .groupBy("node")
         .agg(*(block(number).alias(name) for number, name in enumerate(matching.block_columns)))
     )
@@ -227,8 +228,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     """For each document that loses lines, its ``IDENTITY`` and their numbers from 0."""
     with scratch_tables(docs.sparkSession) as keep:
         described = {
-            # The numbers are fixed once they are stored, and no result depends on them.
-            "node": F.monotonically_increasing_id(),
+            "node": row_id(),
             "length": F.length("line"),
             **{name: F.xxhash64(F.lit(name), "line") for name in _DIGEST},
         }

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import arrow_schema, pack, run_starts, ship_library, unpack
 
-BLOCK_BYTES = 8 << 20
+# A worker needs some twenty times a block's size. Larger blocks fill their cells better, so raise
+# this for a large corpus as far as the executors' memory allows. No result depends on it.
+BLOCK_BYTES_SETTING = "spark.blotter.textBlockBytes"
+DEFAULT_BLOCK_BYTES = 3 << 20
 
 # Empty texts take room too.
 _ROW_BYTES = 64
@@ -37,8 +40,10 @@ def reduce_by_key(
 def count_blocks(docs: DataFrame) -> int:
     """How many blocks hold these texts: enough to bound their size and to fill all partitions."""
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + _ROW_BYTES
-    needed = (docs.agg(F.sum(size)).first()[0] or 0) // BLOCK_BYTES + 1
-    return max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    conf = docs.sparkSession.conf
+    block_bytes = int(conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+    needed = (docs.agg(F.sum(size)).first()[0] or 0) // block_bytes + 1
+    return max(needed, int(conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_totals(

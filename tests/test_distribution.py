@@ -139,7 +139,7 @@ def test_clusters_of_cells_equal_a_flood_fill(spark, tile_side):
     [
         (features.area_day_panel, 2),
         (features.training_features, 3),
-        (features.serving_features, 3),
+        (features.serving_features, 2),
         (features.calendar_filled_features, 1),
         (trends.daily_count_spikes, 1),
         (trends.recursive_mean_forecast, 1),
