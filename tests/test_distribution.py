@@ -33,8 +33,10 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    spark.conf.set(BROADCAST_KEYS_SETTING, "0")
     with settings(spark, large):
         yield
+    spark.conf.unset(BROADCAST_KEYS_SETTING)
 
 
 def plan_of(rows, capsys):
@@ -156,6 +158,15 @@ def test_plans_shuffle_sparingly_and_stay_in_the_jvm(spark, sample_dir, capsys,
         assert unwanted not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_few_areas_filter_the_incidents_and_get_the_same_features(spark, sample_dir, capsys):
+    shuffled = features.serving_features(spark, sample_dir).collect()
+    spark.conf.unset(BROADCAST_KEYS_SETTING)
+    filtered = features.serving_features(spark, sample_dir)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(filtered, capsys)
+    assert_same_rows(filtered, shuffled)
+
+
 def test_an_area_filter_reaches_both_scans_and_few_columns_are_read(spark, sample_dir, capsys):
     plan = plan_of(features.recent_area_history(spark, sample_dir, area=43), capsys)
     assert plan.count("EqualTo(community_area,43)") == 2
