@@ -260,18 +260,17 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
 def _without_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each row as the struct ``doc``, its ``removed_lines`` and the ``text`` that remains."""
-    removed, lines = F.col("removed_lines"), F.split("doc.text", "\n")
+    removed, text = F.col("removed_lines"), F.col("doc.text")
+
+    def rest(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+
     row_bytes = NARROW_ROW_BYTES + 4 * F.size(removed)
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    rest = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
-    return (
-        with_decisions(docs, repeated_lines(docs, matching), row_bytes)
-        .withColumn("lines", F.when(removed.isNotNull(), lines))
-        .select(
-            "doc",
-            F.coalesce(removed, F.array()).alias("removed_lines"),
-            F.when(removed.isNull(), F.col("doc.text")).otherwise(rest).alias("text"),
-        )
+    return with_decisions(docs, repeated_lines(docs, matching), row_bytes).select(
+        "doc",
+        F.coalesce(removed, F.array()).alias("removed_lines"),
+        F.when(removed.isNull(), text).otherwise(_once(F.split(text, "\n"), rest)).alias("text"),
     )
 
 

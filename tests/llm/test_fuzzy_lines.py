@@ -97,5 +97,12 @@ def test_odd_rows(spark):
     assert_same_rows(deduplicate_lines(corpus(spark, ODD_ROWS + more)), untouched + changed)
 
 
+def test_dropping_from_a_text_of_very_many_lines(spark):
+    rules = "\n--" * 300_000
+    docs = corpus(spark, [(1, f"Title\ntitle{rules}"), (2, "TITLE\n ")])
+    kept = fuzzy_lines.drop_repeated_lines(docs)
+    assert_same_rows(kept.select("doc_id", "text"), [(1, f"Title{rules}")])
+
+
 def test_no_rows(spark):
     assert deduplicate_lines(corpus(spark, [])).isEmpty()
