@@ -30,6 +30,9 @@ _PROBE = "  ﬁ A\t "
 _BARRIER = "\0"
 _CHECKED_AT_ONCE = 20_000
 _DECODED_AT_ONCE = 256
+# A worker remembers the ids of the stretches that it met last, up to this much of their text.
+# They are hashed anew for every batch, so remembering rarer ones costs more than merging them.
+REMEMBERED_BYTES = batches.BATCH_BYTES // 2
 
 
 class PieceMismatchError(BlotterError):
@@ -61,6 +64,8 @@ class PieceModel:
                 self._character_ids[ord(piece)] = piece_id
             utf8 = list(piece.encode())
             self._may_join[utf8[:-1], utf8[1:]] = True
+        nothing = pa.array([], pa.large_binary())
+        self._remembered = {was_checked: (nothing, nothing) for was_checked in (False, True)}
 
     def encode(self, texts: pa.Array, check: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids.
@@ -76,13 +81,31 @@ class PieceModel:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = pack(utf8, cuts).dictionary_encode()
-        merged = self._encode_stretches(stretches.dictionary)
-        for start in range(0, len(merged) if check else 0, _CHECKED_AT_ONCE):
-            part = slice(start, start + _CHECKED_AT_ONCE)
-            self._check(stretches.dictionary[part], merged[part])
+        merged = self._recall_or_encode(stretches.dictionary, check)
         ids, bounds = unpack(merged.take(stretches.indices), np.int32)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
+    def _recall_or_encode(self, stretches: pa.Array, check: bool) -> pa.Array:
+        """The ids of distinct stretches. Only those that are not remembered cost any merging."""
+        known, known_ids = self._remembered[check]
+        places = pc.index_in(stretches, known).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = stretches.filter(is_new)
+        new_ids = self._encode_stretches(new)
+        for start in range(0, len(new) if check else 0, _CHECKED_AT_ONCE):
+            part = slice(start, start + _CHECKED_AT_ONCE)
+            self._check(new[part], new_ids[part])
+
+        is_idle = np.ones(len(known), bool)
+        is_idle[places[~is_new]] = False
+        places[is_new] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, new_ids]).take(places)
+        recent = pa.concat_arrays([stretches, known.filter(is_idle)])
+        recent_ids = pa.concat_arrays([ids, known_ids.filter(is_idle)])
+        room = np.searchsorted(unpack(recent)[1][1:], REMEMBERED_BYTES, "right")
+        self._remembered[check] = recent[:room], recent_ids[:room]
+        return ids
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         utf8, bounds = unpack(stretches)
         is_first = starts_character(utf8)
@@ -133,7 +156,7 @@ def encode(
     A null or empty text has no ids. Null ids and repeated rows pass through, and no rows give none.
 
     Args:
-        check: Have the library encode every distinct stretch of every batch too, and fail if it
+        check: Have the library encode every stretch that the agenda merges too, and fail if it
             differs. That catches a model of another type, or one with user-defined symbols.
         decoded: Add ``decoded``, the text that the ids decode to, in the same pass.
     """
