@@ -2,20 +2,22 @@
 
 A normalised line gets a SimHash of its distinct words, cut into blocks. Two fingerprints that
 differ in fewer bits than there are blocks agree in a whole block (Manku et al., "Detecting
-Near-Duplicates for Web Crawling", 2007), and many more distant ones do too. Lines that share a
-block are verified by edit similarity, and each connected group keeps its first occurrence.
+Near-Duplicates for Web Crawling", 2007). Most similar lines are further apart than that, and meet
+in the tables of ``line_tables`` instead. Lines that share a block or a key of a table are verified
+by edit similarity, and each connected group keeps its first occurrence.
 """
 
 import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
-from blotter.llm import buckets
+from blotter.llm import buckets, line_tables
 from blotter.llm.corpus import IDENTITY, corpus_order, identity, numbers, row_id, with_decisions
 from blotter.operators.skew import NARROW_ROW_BYTES, join_lookup, join_stored
 from blotter.session import Keep, scratch_tables, through_table
@@ -29,6 +31,10 @@ _DIGEST = ["digest_a", "digest_b"]
 # In words: how often two lines are realigned, and the shifts that are tried, smallest first.
 _ANCHOR_EVERY = 8
 _DRIFTS = sorted(range(-20, 21), key=abs)
+# In characters: up to here the exact distance costs less than looking for anchors.
+_ANCHORS_ABOVE = 400
+# Samples and keys outweigh the text, so they are shuffled in passes that each free their files.
+_PASSES = 6
 
 # The punctuation and white space of Latin-1 but for the line feed. Java tests a class of single
 # characters in that range with one table lookup, several times faster than Unicode categories.
@@ -42,27 +48,31 @@ class LineMatching:
 
     Attributes:
         min_similarity: One minus the edit distance over the length of the longer line, at least.
-        blocks: More blocks find more of the similar pairs.
+        blocks: The number of blocks in a fingerprint.
         block_bits: A multiple of 7. Unrelated lines start to share blocks, which costs time, once
             the corpus has over a hundredth of ``2 ** block_bits`` distinct lines.
         part_lines: Sizes the tiles in which a large bucket is compared.
+        tables: More tables find more of the pairs whose edits are spread over most of their words.
     """
 
     min_similarity: float = 0.85
     blocks: int = 4
     block_bits: int = 28
     part_lines: int = 1000
+    tables: int = 51
 
     def __post_init__(self):
         if self.block_bits not in range(_LANES, 8 * _LANES + 1, _LANES):
             raise ConfigurationError("A block must have a multiple of 7 bits, up to 56")
         if min(self.blocks, self.part_lines) < 1 or not 0 < self.min_similarity <= 1:
             raise ConfigurationError("Sizes must be positive and the similarity above 0, up to 1")
+        if not 1 <= self.tables <= line_tables.MOST_TABLES:
+            raise ConfigurationError(f"There must be 1 to {line_tables.MOST_TABLES} tables")
 
     @property
     def most_distance(self) -> int:
-        """Fingerprints that differ in more bits share a block by chance, and are not compared."""
-        return self.blocks * self.block_bits // 5
+        """The bits in which lines differ that have less than a third of their words in common."""
+        return 2 * self.blocks * self.block_bits // 5
 
     @property
     def block_columns(self) -> list[str]:
@@ -111,7 +121,10 @@ def _may_match(one: str, other: str, matching: LineMatching) -> Column:
     )
     lengths = F.col(one)["length"], F.col(other)["length"]
     gap = F.abs(lengths[0] - lengths[1])
-    return (distance <= matching.most_distance) & (gap <= _edits(F.greatest(*lengths), matching))
+    # A few edits can change all of a few words, so their fingerprints rule nothing out.
+    is_terse = F.col(one)["is_terse"] | F.col(other)["is_terse"]
+    is_near = is_terse | (distance <= matching.most_distance)
+    return is_near & (gap <= _edits(F.greatest(*lengths), matching))
 
 
 def _edits(length: Column, matching: LineMatching) -> Column:
@@ -175,7 +188,7 @@ def are_similar(one: Column, other: Column, matching: LineMatching = LineMatchin
     most = _edits(F.greatest(F.length(one), F.length(other)), matching)
     words = F.array(F.split(one, " "), F.split(other, " "))
     quickly = _once(words, lambda both: _is_close_between_anchors(both[0], both[1], most))
-    return quickly | _distance(one, other, most).isNotNull()
+    return ((F.length(one) > _ANCHORS_ABOVE) & quickly) | _distance(one, other, most).isNotNull()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, keep: Keep) -> DataFrame:
@@ -189,6 +202,30 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, keep:
     return pairs.where(are_similar(F.col("one_line"), F.col("other_line"), matching)).select(*ends)
 
 
+def _shared_buckets(
+    lines: DataFrame, printed: DataFrame, matching: LineMatching, keep: Keep
+) -> DataFrame:
+    """For each ``node`` of ``printed``, its ``buckets`` that hold another line too."""
+
+    def sampled(turn: int) -> DataFrame:
+        is_due = F.col("node") % _PASSES == turn
+        found = line_tables.samples(lines.where(is_due), matching.min_similarity)
+        return found.join(printed.where(is_due).select("node"), "node")
+
+    def shared(rows: DataFrame, keys: list[Column]) -> DataFrame:
+        members = rows.select("node", F.explode(F.array(*keys)).alias("bucket"))
+        sized = members.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        return sized.where(F.col("size") > 1).drop("size")
+
+    tagged = [F.col(name) * matching.blocks + n for n, name in enumerate(matching.block_columns)]
+    keys = [line_tables.key(table) for table in range(matching.tables)]
+    with scratch_tables(lines.sparkSession) as hold:
+        samples = reduce(DataFrame.union, [hold(sampled(turn)) for turn in range(_PASSES)])
+        found = [hold(shared(samples, keys[n::_PASSES])) for n in range(min(_PASSES, len(keys)))]
+        members = reduce(DataFrame.union, found, shared(printed, tagged))
+        return keep(members.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+
+
 def _similar_lines(
     lines: DataFrame, distinct: DataFrame, matching: LineMatching, keep: Keep
 ) -> DataFrame:
@@ -210,11 +247,12 @@ def _similar_lines(
         "node",
         F.lit(1).alias("cost"),
         "length",
+        "is_terse",
         *matching.block_columns,
     )
-    tagged = [F.col(name) * matching.blocks + n for n, name in enumerate(matching.block_columns)]
     printed = keep(fingerprints(lines, matching).join(distinct.drop(*_DIGEST), "node"))
-    items = printed.select(item.alias("item"), F.array(*tagged).alias("buckets"))
+    shared = _shared_buckets(lines, printed, matching, keep)
+    items = keep(printed.join(shared, "node").select(item.alias("item"), "buckets"))
     return buckets.connected_groups(
         items.select("item", F.explode("buckets").alias("bucket")),
         keep,
@@ -230,11 +268,12 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         described = {
             "node": row_id(),
             "length": F.length("line"),
+            "is_terse": line_tables.is_terse(F.col("line")),
             **{name: F.xxhash64(F.lit(name), "line") for name in _DIGEST},
         }
         lines = keep(normalised_lines(docs).withColumns(described))
         distinct = keep(
-            lines.groupBy(*_DIGEST, "length").agg(
+            lines.groupBy(*_DIGEST, "length", "is_terse").agg(
                 F.min("node").alias("node"), F.count("*").alias("copies")
             )
         )

@@ -1,12 +1,11 @@
-"""Fuzzy line removal against a plain SimHash and a comparison of all pairs."""
+"""Fuzzy line removal against a comparison of all pairs by edit similarity alone."""
 
 import re
-from collections import defaultdict
-from itertools import combinations
+from array import array
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
-import xxhash
 from pyspark.sql import functions as F
 
 from blotter.llm import fuzzy_lines, queries
@@ -15,16 +14,6 @@ from blotter.session import small_frame
 from tests.compare import assert_same_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, corpus, edited, lowest_connected, prose
 
-SPARK_SEED = 42
-
-
-def word_bits(word, count):
-    """The bits that a word votes for, from the same hashes that Spark computes."""
-    word_hash = xxhash.xxh64_intdigest(word.encode(), SPARK_SEED)
-    seed = xxhash.xxh64_intdigest(word_hash.to_bytes(8, "little"), SPARK_SEED)
-    hashes = [xxhash.xxh64_intdigest(n.to_bytes(4, "little"), seed) for n in range(count // 56 + 1)]
-    return [hashes[bit // 56] >> (8 * (bit % 7) + bit // 7 % 8) & 1 for bit in range(count)]
-
 
 def edit_distance(one, other):
     letters = {letter: chr(33 + n) for n, letter in enumerate(set(one + other))}
@@ -32,25 +21,30 @@ def edit_distance(one, other):
     return duckdb.execute("SELECT levenshtein(?, ?)", plain).fetchone()[0]
 
 
+def similar_pairs(lines, similarity):
+    """Every similar pair. An edit spoils at most four runs of four letters, so few need a look."""
+    lines, holders = sorted(lines, key=len), defaultdict(lambda: array("q"))
+    lengths = np.array([len(line) for line in lines])
+    for number, line in enumerate(lines):
+        edits = int(len(line) * (1 - similarity) + 1e-9)
+        runs = Counter(line[start : start + 4] for start in range(len(line) - 3))
+        held = [holders[run, nth] for run, count in runs.items() for nth in range(count)]
+        shared = np.bincount(np.frombuffer(b"".join(held), np.int64), minlength=number)
+        possible = (shared >= len(line) - 3 - 4 * edits) & (lengths[:number] >= len(line) - edits)
+        others = (lines[other] for other in np.flatnonzero(possible))
+        yield from ((line, other) for other in others if edit_distance(line, other) <= edits)
+        for numbers in held:
+            numbers.append(number)
+
+
 def all_pairs_result(rows, matching):
     places = defaultdict(list)
     for doc_id, text in rows:
         for line_no, line in enumerate(text.split("\n")):
             if plain := " ".join(re.findall(r"[0-9a-z\xc0-\U0010ffff]+", line.lower())):
                 places[plain].append((doc_id, line_no))
-    bits = matching.blocks * matching.block_bits
-    votes = {word: np.array(word_bits(word, bits)) for word in set(" ".join(places).split())}
-    prints = {line: np.mean([votes[w] for w in set(line.split())], 0) >= 0.5 for line in places}
-    sharing = defaultdict(list)
-    for line, fingerprint in prints.items():
-        for number, block in enumerate(np.split(fingerprint, matching.blocks)):
-            sharing[number, block.tobytes()].append(line)
-    fuzzy = [
-        (places[a][0], places[b][0])
-        for a, b in {pair for lines in sharing.values() for pair in combinations(lines, 2)}
-        if (prints[a] != prints[b]).sum() <= matching.most_distance
-        and 1 - edit_distance(a, b) / max(len(a), len(b)) >= matching.min_similarity - 1e-12
-    ]
+    pairs = similar_pairs(places, matching.min_similarity)
+    fuzzy = [(places[one][0], places[other][0]) for one, other in pairs]
     assert len(fuzzy) > 20
     equal = [(own[0], place) for own in places.values() for place in own]
     first = lowest_connected([place for _, place in equal], equal + fuzzy)
@@ -76,6 +70,17 @@ def test_lines_with_one_fingerprint_are_told_apart_and_lose_no_link(spark, as_if
     assert_same_rows(deduplicate_lines(corpus(spark, rows), tiled), all_pairs_result(rows, tiled))
 
 
+def test_changed_words_and_letters_are_found_in_lines_of_any_length(spark):
+    # Made-up lines, deliberately corrupted for the test.
+    sizes = [8, 15, 30, 60, 120] * 12
+    pairs = [(prose(n, size), edited(prose(n, size), n, size // 8)) for n, size in enumerate(sizes)]
+    pairs += [(line, f"{line[:3]}x{line[4:]}") for line in (prose(n, 2) for n in range(100, 120))]
+    unspaced = "".join(chr(0x4E00 + n * n % 5003) for n in range(300))
+    pairs.append((unspaced, re.sub("(.{29}).", r"\1x", unspaced)))
+    rows = list(enumerate(line for pair in pairs for line in pair))
+    assert_same_rows(deduplicate_lines(corpus(spark, rows)), all_pairs_result(rows, LineMatching()))
+
+
 def test_the_similarity_limit_is_exact_for_short_and_long_lines(spark):
     line = prose(1, 900)[:4000]
     pairs = [
