@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from blotter.session import through_table
 from tests.compare import assert_same_rows
-from tests.llm.documents import ODD_ROWS, corpus, prose
+from tests.llm.documents import ODD_ROWS, corpus, edited, prose
 
 
 def test_each_stage_takes_effect(spark, library, tmp_path):
@@ -35,6 +35,19 @@ def test_each_stage_takes_effect(spark, library, tmp_path):
     assert_same_rows([(row.doc_id, row.ids) for row in results[5]], expected)
 
 
+def test_no_line_of_a_near_copy_reaches_the_last_stage(spark, tmp_path):
+    lines = [prose(n, size) for n, size in enumerate([15, 20, 25, 30, 35, 40, 30, 30])]
+    # A made-up copy with one word changed in each of its first six lines.
+    copy = [edited(line, n) for n, line in enumerate(lines[:6])] + lines[6:]
+    docs = corpus(spark, [(1, "\n".join(lines)), (2, "\n".join(copy))])
+    sizes = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = through_table(stage(spark, docs, str(tmp_path)))
+        sizes.append(docs.count())
+    assert sizes == [2, 1, 1, 1]
+    assert_same_rows(docs.select("doc_id", "text"), [(1, "\n".join(lines))])
+
+
 def test_the_later_stages_take_null_and_empty_texts(spark, tmp_path):
     docs = corpus(spark, [(1, None), (2, ""), (None, None)])
     sizes = [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
