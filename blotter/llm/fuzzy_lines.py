@@ -7,8 +7,6 @@ in the tables of ``line_tables`` instead. Lines that share a block or a key of a
 by edit similarity, and each connected group keeps its first occurrence.
 """
 
-import re
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -36,10 +34,14 @@ _ANCHORS_ABOVE = 400
 # Samples and keys outweigh the text, so they are shuffled in passes that each free their files.
 _PASSES = 6
 
-# The punctuation and white space of Latin-1 but for the line feed. Java tests a class of single
-# characters in that range with one table lookup, several times faster than Unicode categories.
-_SEPARATOR = "[" + re.escape(string.punctuation + " \t\v\f\r\xa0¡«»·¿") + "]"
-_ANY_GAP_BUT_ONE_BLANK = f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))"
+# All but letters, their marks, digits and the line feed separates words.
+_ANY_GAP = r"[^\p{L}\p{M}\p{N}\n]+"
+# The same separators within Latin-1. Java tests a class of single characters in that range with
+# one table lookup, several times faster than Unicode categories.
+_LATIN_CODES = [code for code in range(256) if not chr(code).isalnum() and chr(code) != "\n"]
+_LATIN_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in _LATIN_CODES) + "]"
+_LATIN_GAP_BUT_ONE_BLANK = f"{_LATIN_SEPARATOR}(?:{_LATIN_SEPARATOR}++|(?<! ))"
+_ONLY_LATIN = r"\A[\x00-\xff]*+\z"
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,10 @@ class LineMatching:
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, in lower case and with single blanks between its words."""
-    plain = F.regexp_replace(F.lower("text"), _ANY_GAP_BUT_ONE_BLANK, " ")
+    plain = F.when(
+        F.col("text").rlike(_ONLY_LATIN),
+        F.regexp_replace(F.lower("text"), _LATIN_GAP_BUT_ONE_BLANK, " "),
+    ).otherwise(F.regexp_replace(F.lower("text"), _ANY_GAP, " "))
     lines = docs.select(*identity(), "text").select(
         *IDENTITY, F.posexplode(F.split(plain, "\n")).alias("line_no", "line")
     )
@@ -318,7 +323,7 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
     Of each group of equal or similar lines, in one document or many, the occurrence stays that is
     first by id and line number. Lines end at a line feed and are compared whole, however long.
-    Those of only punctuation and blanks always stay, so a null or empty text is returned as it is.
+    Those without a letter or digit always stay, so a null or empty text is returned as it is.
     Rows without an id come after all others. Rows equal in id and text are one document and get
     equal results. No rows give none.
     """

@@ -41,7 +41,7 @@ def all_pairs_result(rows, matching):
     places = defaultdict(list)
     for doc_id, text in rows:
         for line_no, line in enumerate(text.split("\n")):
-            if plain := " ".join(re.findall(r"[0-9a-z\xc0-\U0010ffff]+", line.lower())):
+            if plain := " ".join(re.findall(r"[^\W_]+", line.lower())):
                 places[plain].append((doc_id, line_no))
     pairs = similar_pairs(places, matching.min_similarity)
     fuzzy = [(places[one][0], places[other][0]) for one, other in pairs]
@@ -81,6 +81,12 @@ def test_changed_words_and_letters_are_found_in_lines_of_any_length(spark):
     assert_same_rows(deduplicate_lines(corpus(spark, rows)), all_pairs_result(rows, LineMatching()))
 
 
+def test_punctuation_of_any_script_separates_words(spark):
+    texts = ["so, é 1", "“So” — é…1", "• so。é、1！", "so§é×1©", "so\x01é\x7f1", "— … •"]
+    lines = fuzzy_lines.normalised_lines(corpus(spark, enumerate(texts)))
+    assert_same_rows(lines.select("doc_id", "line"), [(n, "so é 1") for n in range(5)])
+
+
 def test_the_similarity_limit_is_exact_for_short_and_long_lines(spark):
     line = prose(1, 900)[:4000]
     pairs = [
