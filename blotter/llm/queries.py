@@ -141,5 +141,5 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunked_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages that an earlier document has, and their spans."""
+    """Each text without the passages that came before, in it or another, and their spans."""
     return substrings.remove_repeated_passages(DOCUMENTS.read(spark, data_dir))

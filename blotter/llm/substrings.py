@@ -3,7 +3,8 @@
 A gear hash of the last 16 bytes decides where a text may be cut (Xia et al., "FastCDC", 2016), so
 an insertion moves no cut that lies further on. A chunk reaches from a cut to the first one at least
 ``min_bytes`` later. One begins at every cut, not only where another ends, so two copies of a
-passage need no run-up to fall into step. A chunk goes if an earlier document has its digest.
+passage need no run-up to fall into step. A chunk goes if an earlier document has its digest, or
+its own text has it further up.
 """
 
 import re
@@ -108,8 +109,15 @@ def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _repeats_own_text(chunks: Chunks) -> np.ndarray:
+    """Whether each chunk lies wholly after the first one of its row that has the same digest."""
+    keys = chunks.keys ^ scramble(chunks.rows.astype(np.uint64))
+    _, first_ends, places = tallies.reduce_by_key(keys, chunks.ends, np.minimum)
+    return chunks.starts >= first_ends[places]
+
+
 def _remove_repeats(block: pa.Table, chunks: Chunks, first_ids: np.ndarray) -> dict:
-    is_repeat = first_ids < chunks.values
+    is_repeat = (first_ids < chunks.values) | _repeats_own_text(chunks)
     repeats = Chunks(*(column[is_repeat] for column in chunks._replace(values=first_ids)))
     opens = np.ones(len(repeats.rows), bool)
     opens[1:] = (np.diff(repeats.rows) > 0) | (repeats.starts[1:] > repeats.ends[:-1])
@@ -120,11 +128,11 @@ def _remove_repeats(block: pa.Table, chunks: Chunks, first_ids: np.ndarray) -> d
         repeats.values[opens],
     )
     texts = block["text"].cast(pa.binary()).to_pylist()
-    spans = [[] for _ in texts]
+    ids, spans = block["doc_id"].to_pylist(), [[] for _ in texts]
     for row, start, end, first_id in zip(*(column.tolist() for column in joined)):
         start, end = _whole_words(texts[row], start, end)
         if start < end:
-            spans[row].append((start, end, first_id))
+            spans[row].append((start, end, ids[row] if first_id == _LAST_ID else first_id))
     rests = []
     for text, removed in zip(texts, spans):
         edges = [0, *(edge for span in removed for edge in span[:2]), len(text)]
@@ -141,7 +149,7 @@ def _remove_repeats(block: pa.Table, chunks: Chunks, first_ids: np.ndarray) -> d
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
-    """Each row's ``text`` without the chunks that a document with a lower id has too.
+    """Each row's ``text`` without the chunks that came before, in it or under a lower id.
 
     ``removed_spans`` are byte ranges of the original text, narrowed to whole words, each with the
     document that keeps its first chunk. A few words at either end of a repeat may stay.

@@ -29,7 +29,7 @@ def rolled_cuts(utf8):
 def chunks_of(utf8):
     cuts = rolled_cuts(utf8)
     starts = [cut for cut in cuts if cut + MIN_CHUNK_BYTES <= len(utf8)]
-    return [utf8[start : cuts[bisect_left(cuts, start + MIN_CHUNK_BYTES)]] for start in starts]
+    return {at: utf8[at : cuts[bisect_left(cuts, at + MIN_CHUNK_BYTES)]] for at in starts}
 
 
 def cuts_of(utf8):
@@ -49,14 +49,16 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents):
     assert len(rows) == len(texts) and 50 < sum(row.removed_bytes > 0 for row in rows) < 400
     for row in rows:
         rest, chunks = bytearray(texts[row.doc_id]), chunks_of(texts[row.doc_id])
-        repeated = sum(chunk in seen for chunk in chunks)
+        first_ends = {chunk: at + len(chunk) for at, chunk in reversed(chunks.items())}
+        repeated = sum(chunk in seen or at >= first_ends[chunk] for at, chunk in chunks.items())
         assert (row.n_chunks, row.n_duplicate_chunks) == (len(chunks), repeated)
         assert bool(row.removed_spans) == bool(repeated)
         for start, end, first_doc_id in reversed(row.removed_spans):
-            assert first_doc_id < row.doc_id and rest[start : start + 90] in texts[first_doc_id]
+            earlier = rest[:start] if first_doc_id == row.doc_id else texts[first_doc_id]
+            assert first_doc_id <= row.doc_id and rest[start : start + 90] in earlier
             del rest[start:end]
         assert row.text.encode() == rest and row.removed_bytes == row.n_bytes - len(rest)
-        seen.update(chunks)
+        seen.update(chunks.values())
 
 
 def test_passages_of_51_words_go_at_any_offset_and_nothing_else_does(spark):
@@ -82,8 +84,27 @@ def test_text_without_blanks_is_cut_between_characters(spark):
 def test_a_word_that_is_repeated_over_and_over_gets_cuts_too(spark):
     runs = [f" {word}" * 90 for word in words(0, 20)]
     rows = [(n, prose(n, 9) + runs[n % 20] + prose(-n - 99, 9)) for n in range(40)]
-    cleaned = remove_repeated_passages(corpus(spark, rows)).where("removed_bytes > 0")
-    assert sorted(row.doc_id for row in cleaned.collect()) == list(range(20, 40))
+    cleaned = sorted(remove_repeated_passages(corpus(spark, rows)).collect())
+    sources = [{span.first_doc_id for span in row.removed_spans} for row in cleaned]
+    assert sources == [{n % 20} for n in range(40)]
+    openings = [run.encode()[:MIN_CHUNK_BYTES] for run in runs]
+    has_run = [openings[row.doc_id % 20] in row.text.encode() for row in cleaned]
+    assert has_run == [True] * 20 + [False] * 20
+
+
+def test_a_passage_that_one_document_repeats_stays_once(spark):
+    def parts(n):
+        return [prose(n, 80), prose(n + 1, 30), prose(n, 80), prose(n + 2, 30), prose(n, 80)]
+
+    seeds = {1: 10, None: 20}
+    rows = [(doc_id, " ".join(parts(seed))) for doc_id, seed in seeds.items()]
+    cleaned = remove_repeated_passages(corpus(spark, rows * 2)).collect()
+    assert len(cleaned) == 4
+    for row in cleaned:
+        passage, between, _, further, _ = parts(seeds[row.doc_id])
+        assert row.text.startswith(f"{passage} {between}") and further in row.text
+        assert row.text.count(passage[100:-100]) == 1
+        assert [span.first_doc_id for span in row.removed_spans] == [row.doc_id] * 2
 
 
 def test_odd_rows(spark):
