@@ -18,7 +18,7 @@ from blotter.errors import ConfigurationError
 from blotter.llm.corpus import doc_id, numbers
 from blotter.operators.ordering import number_rows
 from blotter.operators.skew import join_lookup
-from blotter.session import through_table
+from blotter.session import small_frame, through_table
 
 BLOCK_DOCS = 4
 # The longest period in slots. It is also the finest grain of a weight, and the most sources.
@@ -164,6 +164,20 @@ def schedule(
     return found.select(*_DOCUMENT, *stream.drop("pos").columns)
 
 
+def schedule_sizes(docs: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """A ``schedule`` that draws exactly ``sizes`` documents from the sources of ``docs``.
+
+    Rounded quotas let some sources reach their size later than others. The stream runs until the
+    last one has, and the positions of those that are done stay empty.
+    """
+    quotas = turn_quotas(sizes)
+    period = sum(quotas.values())
+    deadlines = (math.ceil(Fraction(sizes[name] * period, quotas[name])) for name in quotas)
+    stream = schedule(docs, sizes, max(deadlines, default=0), block_docs=1)
+    wanted = small_frame(docs.sparkSession, list(sizes.items()), "source string, wanted long")
+    return stream.join(F.broadcast(wanted), "source").where("block < wanted").select(stream.columns)
+
+
 def left_out(docs: DataFrame, stream: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``source`` of the documents that a ``schedule`` does not reach."""
     reached = stream.where(F.col("epoch") == 0).select(*_DOCUMENT)

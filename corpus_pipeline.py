@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts play no part, and the rows without a source make a source of their own.
     """
-    weights = mixing.capped(mixing.source_sizes(docs))
-    stream = mixing.schedule(docs, weights, sum(weights.values()), block_docs=1)
+    stream = mixing.schedule_sizes(docs, mixing.capped(mixing.source_sizes(docs)))
     return mixing.first_epoch(docs, stream)
 
 

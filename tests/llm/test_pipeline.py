@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blotter.session import through_table
+from blotter.session import small_frame, through_table
 from tests.compare import assert_same_rows
 from tests.llm.documents import ODD_ROWS, corpus, edited, prose
 
@@ -48,6 +48,15 @@ def test_no_line_of_a_near_copy_reaches_the_last_stage(spark, tmp_path):
     assert_same_rows(docs.select("doc_id", "text"), [(1, "\n".join(lines))])
 
 
+def test_rounded_quotas_cost_no_source_below_the_cap_a_document(spark, tmp_path):
+    sizes = {"hot": 60_001, "rare": 7} | {f"s{n}": 5_003 + n for n in range(8)}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = small_frame(spark, list(enumerate(sources)), "doc_id long, source string")
+    mixed = corpus_pipeline.mix_sources(spark, through_table(docs), str(tmp_path)).collect()
+    assert Counter(row.source for row in mixed) == sizes | {"hot": 15_009}
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
 def test_the_later_stages_take_null_and_empty_texts(spark, tmp_path):
     docs = corpus(spark, [(1, None), (2, ""), (None, None)])
     sizes = [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
