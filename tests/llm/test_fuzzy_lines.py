@@ -81,6 +81,28 @@ def test_changed_words_and_letters_are_found_in_lines_of_any_length(spark):
     assert_same_rows(deduplicate_lines(corpus(spark, rows)), all_pairs_result(rows, LineMatching()))
 
 
+def test_a_search_in_several_passes_loses_no_link(spark, as_if_large):
+    # Made-up lines, deliberately corrupted for the test.
+    lines = [edited(prose(n % 12, 10 + 4 * (n % 12)), n, n // 24) for n in range(72)]
+    rows, in_passes = list(enumerate(lines)), LineMatching(pass_bytes=24_000)
+    result = deduplicate_lines(corpus(spark, rows), in_passes)
+    assert_same_rows(result, all_pairs_result(rows, in_passes))
+
+
+def test_lines_that_meet_by_chance_have_no_text_fetched(spark, monkeypatch):
+    # Made-up lines that have one long word in common, and so share many keys.
+    rows = [(n, f"announcement {prose(n, 5)}") for n in range(1000)]
+    verified, fetched = fuzzy_lines._verified, []
+
+    def counting(pairs, *others):
+        fetched.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counting)
+    assert fuzzy_lines.repeated_lines(corpus(spark, rows)).isEmpty()
+    assert sum(fetched) < len(rows) / 10
+
+
 def test_punctuation_of_any_script_separates_words(spark):
     texts = ["so, é 1", "“So” — é…1", "• so。é、1！", "so§é×1©", "so\x01é\x7f1", "— … •"]
     lines = fuzzy_lines.normalised_lines(corpus(spark, enumerate(texts)))
