@@ -8,9 +8,11 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
+from blotter import session
 from blotter.llm import fuzzy_lines, queries
 from blotter.llm.fuzzy_lines import LineMatching, deduplicate_lines
-from blotter.session import small_frame
+from blotter.llm.passes import Passes
+from blotter.session import small_frame, through_table
 from tests.compare import assert_same_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, corpus, edited, lowest_connected, prose
 
@@ -103,6 +105,40 @@ def test_lines_that_meet_by_chance_have_no_text_fetched(spark, monkeypatch):
     assert sum(fetched) < len(rows) / 10
 
 
+def test_lines_that_share_a_passage_are_compared_without_listing_their_pairs(spark, monkeypatch):
+    # Made-up lines that are all alike but not similar, and edited copies of some.
+    lines = [f"{prose(0, 14)} {prose(n, 9)}" for n in range(1, 301)]
+    rows = list(enumerate(lines + [edited(line, n) for n, line in enumerate(lines[::10])]))
+    store, sizes, matching = session._write_and_reread, [], LineMatching()
+
+    def counting(*arguments):
+        table = store(*arguments)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(session, "_write_and_reread", counting)
+    repeated = fuzzy_lines.repeated_lines(corpus(spark, rows), matching)
+    assert_same_rows(repeated.drop("text_hash"), [(n, [0]) for n in range(300, 330)])
+    assert max(sizes) <= len(rows) * (matching.tables + matching.blocks)
+
+
+def test_a_pass_moves_only_the_texts_that_it_compares(spark, monkeypatch):
+    texts = [(n, prose(n // 2, 30)[:100], 100) for n in range(200)]
+    lines = small_frame(spark, texts, "node long, line string, length int")
+    ends = [(n, n + 1) for n in range(0, 200, 2)]
+    pairs = small_frame(spark, ends, "one long, other long").withColumn("length", F.lit(200))
+    join, moved = fuzzy_lines.join_lookup, []
+
+    def counting(rows, lookup, *others, **options):
+        moved.append(lookup.count())
+        return join(rows, lookup, *others, **options)
+
+    monkeypatch.setattr(fuzzy_lines, "join_lookup", counting)
+    links = fuzzy_lines._verified(pairs, lines, LineMatching(), Passes(10_000), through_table)
+    assert_same_rows(links, ends)
+    assert len(moved) > 2 and sum(moved) == 2 * len(texts)
+
+
 def test_punctuation_of_any_script_separates_words(spark):
     texts = ["so, é 1", "“So” — é…1", "• so。é、1！", "so§é×1©", "so\x01é\x7f1", "— … •"]
     lines = fuzzy_lines.normalised_lines(corpus(spark, enumerate(texts)))
