@@ -3,6 +3,7 @@
 import re
 from array import array
 from collections import Counter, defaultdict
+from itertools import permutations, product
 
 import duckdb
 import numpy as np
@@ -159,6 +160,31 @@ def test_the_similarity_limit_is_exact_for_short_and_long_lines(spark):
     assert all(found == expected for found, expected in verdicts.collect())
 
 
+def test_unrelated_long_lines_are_told_apart_without_their_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_distance", lambda one, *_: F.raise_error(one).cast("int"))
+    pairs = [(prose(1, 9000)[:size], prose(2, 9000)[:size]) for size in (500, 2000, 5000)]
+    unspaced = "".join(chr(0x4E00 + n * n % 5003) for n in range(2000))
+    frame = small_frame(spark, [*pairs, (unspaced, unspaced[::-1])], "one string, other string")
+    verdicts = frame.select(fuzzy_lines.are_similar(F.col("one"), F.col("other")))
+    assert_same_rows(verdicts, [(False,)] * 4)
+
+
+def test_long_lines_stay_similar_when_every_edit_spoils_or_shifts_pieces(spark):
+    # A made-up line of 1,000 different letters, deliberately corrupted with 150 and 151 edits.
+    line, pairs = "".join(chr(0x4E00 + n) for n in range(1000)), []
+    for edits, letter in product((150, 151), "x𠀀"):
+        others = [
+            re.sub("(...).", rf"\1{letter}", line, count=edits),
+            re.sub("(...).", r"\1", line, count=edits),
+            letter * (edits // 2) + line[: edits // 2 - edits],
+            line[edits:],
+        ]
+        pairs += [(*two, edits == 150) for other in others for two in permutations([line, other])]
+    frame = small_frame(spark, pairs, "one string, other string, expected boolean")
+    verdicts = frame.select(fuzzy_lines.are_similar(F.col("one"), F.col("other")), "expected")
+    assert all(found == expected for found, expected in verdicts.collect())
+
+
 def test_odd_rows(spark):
     more = [(9, f"top\n{edited(LONG_TEXT, 1)}"), (10, "Hi, you!\n\n--\nhi you\r\n\n--\n数据 😀  ÜNÏ")]
     untouched = [(row[0], [], row[1]) for row in ODD_ROWS if row != (None, prose(5))]
