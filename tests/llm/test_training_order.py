@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from blotter.errors import ConfigurationError
-from blotter.llm import queries
+from blotter.llm import queries, training_order
 from blotter.llm.training_order import (
     iterate_sequences,
     permute,
@@ -77,6 +77,17 @@ def test_the_files_do_not_depend_on_the_plan(spark, tmp_path, request):
         write_training_order(corpus(spark, ROWS), f"{tmp_path}/a")
 
 
+def test_each_text_is_encoded_once(spark, tmp_path, monkeypatch):
+    map_texts, texts = training_order.map_texts, spark.sparkContext.accumulator(0)
+
+    def counting(rows, work, schema):
+        return map_texts(rows, lambda batch: texts.add(batch.num_rows) or work(batch), schema)
+
+    monkeypatch.setattr(training_order, "map_texts", counting)
+    write_training_order(corpus(spark, ROWS), str(tmp_path), **SMALL)
+    assert texts.value == len(ROWS)
+
+
 def test_odd_rows(spark, library, tmp_path):
     index = write_training_order(corpus(spark, ODD_ROWS), str(tmp_path))
     stream = np.array(unshuffled(index, tmp_path))
