@@ -3,14 +3,14 @@
 import re
 from array import array
 from collections import Counter, defaultdict
-from itertools import permutations, product
+from itertools import combinations, permutations, product
 
 import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
 from blotter import session
-from blotter.llm import fuzzy_lines, queries
+from blotter.llm import buckets, fuzzy_lines, queries
 from blotter.llm.fuzzy_lines import LineMatching, deduplicate_lines
 from blotter.llm.passes import Passes
 from blotter.session import small_frame, through_table
@@ -106,6 +106,22 @@ def test_lines_that_meet_by_chance_have_no_text_fetched(spark, monkeypatch):
     assert sum(fetched) < len(rows) / 10
 
 
+def test_lines_that_meet_by_chance_reach_no_tile(spark, monkeypatch):
+    # Made-up lines that have one long word in common, and so share many keys. Ten get a copy.
+    lines = [f"announcement {prose(n, 5)}" for n in range(600)]
+    rows = list(enumerate(lines + [f"{line} a" for line in lines[::60]]))
+    deal, dealt = buckets.dealt_into_tiles, []
+
+    def counting(members, node):
+        dealt.append(members.count())
+        return deal(members, node)
+
+    monkeypatch.setattr(buckets, "dealt_into_tiles", counting)
+    repeated = fuzzy_lines.repeated_lines(corpus(spark, rows))
+    assert_same_rows(repeated.drop("text_hash"), [(n, [0]) for n in range(600, 610)])
+    assert sum(dealt) < len(rows)
+
+
 def test_lines_that_share_a_passage_are_compared_without_listing_their_pairs(spark, monkeypatch):
     # Made-up lines that are all alike but not similar, and edited copies of some.
     lines = [f"{prose(0, 14)} {prose(n, 9)}" for n in range(1, 301)]
@@ -123,6 +139,25 @@ def test_lines_that_share_a_passage_are_compared_without_listing_their_pairs(spa
     assert max(sizes) <= len(rows) * (matching.tables + matching.blocks)
 
 
+def test_lines_meet_in_one_tile_and_skip_parts_of_other_lengths(spark):
+    rows = [(7, n, n % 4 > 0, 40 + n * 37 % 300) for n in range(400)]
+    members = small_frame(spark, rows, "bucket long, node long, is_stray boolean, length int")
+    dealt = fuzzy_lines._tiles_by_length(members, LineMatching(part_lines=40)).collect()
+    tiles = defaultdict(list)
+    for row in sorted(dealt, key=lambda row: row.node):
+        tiles[row.tile].append(row)
+    meetings = Counter(
+        (one.node, other.node)
+        for tile in tiles.values()
+        for one, other in combinations(tile, 2)
+        if one.partner != other.partner or one.partner == one.stray_parts
+    )
+    for (_, one, one_strays, a), (_, other, other_strays, b) in combinations(rows, 2):
+        if (one_strays or other_strays) and 100 * min(a, b) >= 85 * max(a, b):
+            assert meetings[one, other] == 1
+    assert len(dealt) < len(rows) * dealt[0].stray_parts / 2
+
+
 def test_a_pass_moves_only_the_texts_that_it_compares(spark, monkeypatch):
     texts = [(n, prose(n // 2, 30)[:100], 100) for n in range(200)]
     lines = small_frame(spark, texts, "node long, line string, length int")
