@@ -204,6 +204,27 @@ def test_unrelated_long_lines_are_told_apart_without_their_edit_distance(spark,
     assert_same_rows(verdicts, [(False,)] * 4)
 
 
+def test_lines_with_replaced_words_are_matched_without_their_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_distance", lambda one, *_: F.raise_error(one).cast("int"))
+    # Made-up lines, deliberately corrupted for the test.
+    pairs = [(prose(n, n), edited(prose(n, n), n, n // 15)) for n in (15, 60, 900)]
+    frame = small_frame(spark, pairs, "one string, other string")
+    verdicts = frame.select(fuzzy_lines.are_similar(F.col("one"), F.col("other")))
+    assert_same_rows(verdicts, [(True,)] * 3)
+
+
+def test_the_similarity_limit_is_exact_for_replaced_words(spark):
+    endings = [("b", "ééé", 3), ("b", "éééé", 4), ("b c", "dd e", 3), ("b c", "d eee", 4)]
+    pairs = [
+        (*two, edits == 3)
+        for *ends, edits in endings
+        for two in permutations(f"{'a' * 16} {end}" for end in ends)
+    ]
+    frame = small_frame(spark, pairs, "one string, other string, expected boolean")
+    verdicts = frame.select(fuzzy_lines.are_similar(F.col("one"), F.col("other")), "expected")
+    assert all(found == expected for found, expected in verdicts.collect())
+
+
 def test_long_lines_stay_similar_when_every_edit_spoils_or_shifts_pieces(spark):
     # A made-up line of 1,000 different letters, deliberately corrupted with 150 and 151 edits.
     line, pairs = "".join(chr(0x4E00 + n) for n in range(1000)), []
