@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from blotter import session
-from blotter.llm import buckets, fuzzy_lines, queries
+from blotter.llm import buckets, fuzzy_lines, line_tables, queries
 from blotter.llm.fuzzy_lines import LineMatching, deduplicate_lines
 from blotter.llm.passes import Passes
 from blotter.session import small_frame, through_table
@@ -106,6 +106,31 @@ def test_lines_that_meet_by_chance_have_no_text_fetched(spark, monkeypatch):
     assert sum(fetched) < len(rows) / 10
 
 
+def test_lines_that_meet_in_many_tables_are_screened_once(spark, monkeypatch):
+    # Made-up lines, and copies that are deliberately corrupted for the test.
+    lines = [prose(n, 40) for n in range(30)]
+    rows = list(enumerate(lines + [edited(line, n) for n, line in enumerate(lines)]))
+    screen, screened = fuzzy_lines._candidates, []
+
+    def counting(members, *others):
+        screened.append(members.count())
+        return screen(members, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_candidates", counting)
+    repeated = fuzzy_lines.repeated_lines(corpus(spark, rows), LineMatching(pass_bytes=30_000))
+    assert_same_rows(repeated.drop("text_hash"), [(n, [0]) for n in range(30, 60)])
+    assert screened == [len(rows)]
+
+
+def test_every_distinct_word_counts_once_wherever_it_stands(spark):
+    texts = [prose(size, size).split() for size in range(1, 10)]
+    rows = list(enumerate(" ".join(order) for text in texts for order in (text, text[::-1] * 2)))
+    lines = small_frame(spark, rows, "node long, line string")
+    samples = sorted(line_tables.word_samples(lines, {"words": "1"}).collect())
+    assert [row.words for row in samples[::2]] == [len(set(text)) for text in texts]
+    assert [row[1:] for row in samples[::2]] == [row[1:] for row in samples[1::2]]
+
+
 def test_lines_that_meet_by_chance_reach_no_tile(spark, monkeypatch):
     # Made-up lines that have one long word in common, and so share many keys. Ten get a copy.
     lines = [f"announcement {prose(n, 5)}" for n in range(600)]
@@ -204,6 +229,31 @@ def test_unrelated_long_lines_are_told_apart_without_their_edit_distance(spark,
     assert_same_rows(verdicts, [(False,)] * 4)
 
 
+def test_lines_that_part_after_a_passage_are_told_apart_by_their_endings(spark, monkeypatch):
+    distance = fuzzy_lines._distance
+
+    def of_endings_only(one, other, most):
+        return distance(F.when(F.length(one) < 250, one).otherwise(F.raise_error(one)), other, most)
+
+    monkeypatch.setattr(fuzzy_lines, "_distance", of_endings_only)
+    lines = [prose(0, 200)[:750] + prose(n, 200)[:250] for n in range(1, 5)]
+    frame = small_frame(spark, list(combinations(lines, 2)), "one string, other string")
+    is_similar = fuzzy_lines.are_similar(F.col("one"), F.col("other"), anchors_above=1000)
+    assert_same_rows(frame.select(is_similar), [(False,)] * 6)
+
+
+def test_the_similarity_limit_is_exact_when_all_edits_are_in_the_ending(spark):
+    # A made-up line of 200 different letters, deliberately corrupted with 30 and 31 edits.
+    line, pairs = "".join(chr(0x4E00 + n) for n in range(200)), []
+    for edits, spared in product((30, 31), (0, 10, 25)):
+        start, end = line[: 200 - spared - edits], line[200 - spared :]
+        others = [start + "𠀀" * replaced + end for replaced in (0, 15, edits)]
+        pairs += [(*two, edits == 30) for other in others for two in permutations([line, other])]
+    frame = small_frame(spark, pairs, "one string, other string, expected boolean")
+    verdicts = frame.select(fuzzy_lines.are_similar(F.col("one"), F.col("other")), "expected")
+    assert all(found == expected for found, expected in verdicts.collect())
+
+
 def test_lines_with_replaced_words_are_matched_without_their_edit_distance(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_distance", lambda one, *_: F.raise_error(one).cast("int"))
     # Made-up lines, deliberately corrupted for the test.
